@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.operators import trends
-from walletscope.session import read_table
+from walletscope.session import read_table, run_dir
 from walletscope.sources.reports import current_reports, monthly_series
 
 
@@ -23,10 +23,14 @@ def category_series(spark: SparkSession, tables: str) -> DataFrame:
                          F.round("txn_amount", 2).alias("txn_amount"), "merchants")
 
 
-def _series(spark: SparkSession, tables: str) -> DataFrame:
+def monthly_category_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The unrounded monthly series the trend jobs work on."""
     return monthly_series(current_reports(read_table(spark, tables, "category_reports")))
 
 
+_series = monthly_category_series
+
+
 def category_growth(spark: SparkSession, tables: str) -> DataFrame:
     return trends.category_growth(_series(spark, tables))
 
@@ -66,3 +70,61 @@ def next_month_projection(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_volume_pivot(spark: SparkSession, tables: str) -> DataFrame:
     return trends.volume_pivot(_series(spark, tables), vocab.SPEND_CATEGORIES)
+
+
+def write_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition).parquet(path))
+
+
+def category_series_build(spark: SparkSession, tables: str, out_dir: str | None = None,
+                          since: str | None = None) -> DataFrame:
+    """Build (or refresh) the stored monthly category series and return it.
+
+    The table is partitioned by report month.  With ``since`` (a reported_at
+    timestamp) only the months touched by reports that arrived after it are
+    recomputed, from all current reports of those months, and only their
+    partitions are replaced; other months are left as stored.
+    """
+    out_dir = out_dir or run_dir(spark, "category-series")
+    reports = read_table(spark, tables, "category_reports")
+    if since is not None:
+        touched = reports.where(F.col("reported_at") > F.to_timestamp(F.lit(since))).select("report_month").distinct()
+        reports = reports.join(F.broadcast(touched), "report_month", "left_semi")
+    series = monthly_series(current_reports(reports)).select(
+        "category", "report_month", "txn_count", F.round("txn_amount", 2).alias("txn_amount"), "merchants"
+    )
+    write_partitions(series, f"{out_dir}/series", "report_month")
+    return spark.read.parquet(f"{out_dir}/series").select(
+        "category", "report_month", "txn_count", "txn_amount", "merchants"
+    )
+
+
+def forecast_run(spark: SparkSession, tables: str, run_date: str | None = None, out_dir: str | None = None,
+                 horizon: int = vocab.DEFAULT_HORIZON) -> DataFrame:
+    """Forecast every (city, category) series, counts and amounts, and store them by run date.
+
+    One shuffle by (city, category) serves the position window and both
+    regressions; the forecasts are a narrow explode of the fits.  Writing
+    with dynamic partition overwrite makes a re-run for the same run date
+    replace exactly its own forecasts.
+    """
+    import datetime
+
+    run_date = run_date or datetime.date.today().isoformat()
+    out_dir = out_dir or run_dir(spark, "forecasts")
+    keys = ["city", "category"]
+    series = monthly_series(current_reports(read_table(spark, tables, "category_reports")), keys)
+    fits = trends.fits_with_last(series, keys, ["txn_count", "txn_amount"])
+    parts = [
+        trends.forecast_rows(fits, keys, m, horizon).select(*keys, F.lit(m).alias("measure"), "step", "step_date",
+                                                            "forecast", "lo", "hi")
+        for m in ("txn_count", "txn_amount")
+    ]
+    rows = parts[0].unionByName(parts[1]).withColumn("run_date", F.to_date(F.lit(run_date)))
+    write_partitions(rows, f"{out_dir}/forecasts", "run_date")
+    stored = spark.read.parquet(f"{out_dir}/forecasts")
+    return stored.where(F.col("run_date") == F.to_date(F.lit(run_date))).select(
+        "city", "category", "measure", "step", "step_date", "forecast", "lo", "hi"
+    )
