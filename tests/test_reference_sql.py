@@ -1,0 +1,18 @@
+"""Each job with reference SQL returns exactly what DuckDB computes over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import assert_same_rows
+from walletscope.plans import advisor, customers, trends
+
+CASES = [(customers, name) for name in customers.REFERENCE_SQL] + \
+        [(trends, name) for name in trends.REFERENCE_SQL] + \
+        [(advisor, name) for name in advisor.REFERENCE_SQL]
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_job_matches_reference_sql(spark, tables, module, name):
+    df = getattr(module, name)(spark, tables)
+    assert_same_rows(df, module.REFERENCE_SQL[name], tables)

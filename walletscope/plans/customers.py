@@ -105,3 +105,95 @@ def region_device_rollup(spark: SparkSession, tables: str) -> DataFrame:
 def region_income_pivot(spark: SparkSession, tables: str) -> DataFrame:
     customers, _ = cleaned_customers(spark, tables)
     return crosstabs.region_income_pivot(customers)
+
+
+# -- DuckDB reference SQL over the same tables, for testing the jobs above ----
+
+LATEST_CUSTOMERS_CTE = """
+WITH latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn
+        FROM wallet_customers) WHERE rn = 1
+),
+geo_regions AS (SELECT DISTINCT region FROM region_cities),
+clean AS (
+    SELECT l.customer_id, l.age,
+        CASE lower(trim(l.gender)) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female'
+            WHEN 'non-binary' THEN 'Non-binary' ELSE trim(l.gender) END AS gender,
+        coalesce(gr.region, trim(l.region)) AS region,
+        coalesce(gc.city, trim(l.city)) AS city,
+        trim(l.income_class) AS income_class, l.monthly_income, l.monthly_transactions,
+        l.avg_transaction_amount, l.wallet_balance, trim(l.lifestyle) AS lifestyle, l.app_usage_days,
+        CASE lower(trim(l.device)) WHEN 'android' THEN 'Android' WHEN 'ios' THEN 'iOS'
+            WHEN 'kaios' THEN 'KaiOS' ELSE trim(l.device) END AS device,
+        l.churn_risk, trim(l.top_category) AS top_category, l.referral_note, l.updated_at, l.ingested_at
+    FROM latest l
+    LEFT JOIN geo_regions gr ON lower(gr.region) = lower(trim(l.region))
+    LEFT JOIN region_cities gc ON lower(gc.city) = lower(trim(l.city))
+)
+"""
+
+INCOME_CLASS_SQL = """CASE WHEN monthly_income > 0 AND monthly_income <= 8000 THEN 'E'
+    WHEN monthly_income > 8000 AND monthly_income <= 20000 THEN 'D'
+    WHEN monthly_income > 20000 AND monthly_income <= 60000 THEN 'C'
+    WHEN monthly_income > 60000 AND monthly_income <= 150000 THEN 'B'
+    WHEN monthly_income > 150000 AND monthly_income <= 1000000000 THEN 'A' END"""
+
+INCOME_CLASS_BINS_SQL = LATEST_CUSTOMERS_CTE + f"SELECT customer_id, {INCOME_CLASS_SQL} AS income_class FROM latest"
+
+DERIVE_WALLET_BALANCE_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT customer_id, coalesce(monthly_income, 0) * 0.08 AS wallet_balance FROM latest WHERE wallet_balance IS NULL"""
+
+DERIVE_CHURN_RISK_SQL = LATEST_CUSTOMERS_CTE + """,
+peak AS (SELECT max(coalesce(monthly_transactions, 0)) AS m FROM latest)
+SELECT customer_id,
+    1 - coalesce(monthly_transactions, 0) / (CASE WHEN m = 0 THEN 1 ELSE m END)::DOUBLE * 0.7 AS churn_risk
+FROM latest, peak"""
+
+CLIP_AGE_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT customer_id, CASE WHEN age IS NULL THEN NULL ELSE least(greatest(age, 18), 90) END AS age FROM latest"""
+
+FILTER_REGIONS_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT customer_id FROM clean WHERE region IN ('Southern Reach', 'Northern Hills')"""
+
+FILTER_AGE_RANGE_SQL = LATEST_CUSTOMERS_CTE + "SELECT customer_id FROM latest WHERE age BETWEEN 25 AND 45"
+
+TOP_CITIES_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT city, customers, row_number() OVER (ORDER BY customers DESC, city) AS rank_no FROM (
+    SELECT city, count(*) AS customers FROM clean WHERE city IS NOT NULL GROUP BY city
+) ORDER BY customers DESC, city LIMIT 10"""
+
+MOST_ACTIVE_REGION_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT region, avg(monthly_transactions) AS avg_transactions FROM clean WHERE region IS NOT NULL
+GROUP BY region ORDER BY avg_transactions DESC, region LIMIT 1"""
+
+OVERALL_TOP_CATEGORY_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT top_category, count(*) AS customers FROM clean WHERE top_category IS NOT NULL
+GROUP BY top_category ORDER BY customers DESC, top_category LIMIT 1"""
+
+REGION_DEVICE_ROLLUP_SQL = LATEST_CUSTOMERS_CTE + """,
+kept AS (SELECT region, device FROM clean WHERE region IS NOT NULL AND device IS NOT NULL)
+SELECT 'detail' AS grain, region, device, count(*) AS customers FROM kept GROUP BY region, device
+UNION ALL SELECT 'region', region, NULL, count(*) FROM kept GROUP BY region
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM kept"""
+
+REGION_INCOME_PIVOT_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT region,
+    count(*) FILTER (WHERE income_class = 'A') AS a, count(*) FILTER (WHERE income_class = 'B') AS b,
+    count(*) FILTER (WHERE income_class = 'C') AS c, count(*) FILTER (WHERE income_class = 'D') AS d,
+    count(*) FILTER (WHERE income_class = 'E') AS e
+FROM clean WHERE region IS NOT NULL GROUP BY region"""
+
+REFERENCE_SQL = {
+    "income_class_bins": INCOME_CLASS_BINS_SQL,
+    "derive_wallet_balance": DERIVE_WALLET_BALANCE_SQL,
+    "derive_churn_risk": DERIVE_CHURN_RISK_SQL,
+    "clip_age": CLIP_AGE_SQL,
+    "filter_regions": FILTER_REGIONS_SQL,
+    "filter_age_range": FILTER_AGE_RANGE_SQL,
+    "top_cities": TOP_CITIES_SQL,
+    "most_active_region": MOST_ACTIVE_REGION_SQL,
+    "overall_top_category": OVERALL_TOP_CATEGORY_SQL,
+    "region_device_rollup": REGION_DEVICE_ROLLUP_SQL,
+    "region_income_pivot": REGION_INCOME_PIVOT_SQL,
+}

@@ -128,3 +128,180 @@ def forecast_run(spark: SparkSession, tables: str, run_date: str | None = None,
     return stored.where(F.col("run_date") == F.to_date(F.lit(run_date))).select(
         "city", "category", "measure", "step", "step_date", "forecast", "lo", "hi"
     )
+
+
+# -- DuckDB reference SQL over the same tables, for testing the jobs above ----
+
+CURRENT_REPORTS_CTE = """
+WITH canon AS (
+    SELECT * EXCLUDE (category),
+        CASE lower(trim(category))
+            WHEN 'dining' THEN 'Dining' WHEN 'utilities' THEN 'Utilities'
+            WHEN 'online shopping' THEN 'Online Shopping' WHEN 'transit' THEN 'Transit'
+            WHEN 'health' THEN 'Health' WHEN 'leisure' THEN 'Leisure' WHEN 'trips' THEN 'Trips'
+            WHEN 'apparel' THEN 'Apparel' WHEN 'gadgets' THEN 'Gadgets'
+            WHEN 'money transfer' THEN 'Money Transfer' END AS category
+    FROM category_reports
+),
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY merchant_id, category, report_month
+                                     ORDER BY reported_at DESC, report_id DESC) AS rn
+        FROM canon WHERE category IS NOT NULL) WHERE rn = 1
+),
+series AS (
+    SELECT category, report_month, coalesce(sum(txn_count), 0) AS txn_count,
+        coalesce(sum(txn_amount), 0.0) AS txn_amount, count(DISTINCT merchant_id) AS merchants
+    FROM cur GROUP BY category, report_month
+),
+pos AS (
+    SELECT *, (row_number() OVER (PARTITION BY category ORDER BY report_month) - 1)::DOUBLE AS x,
+        count(*) OVER (PARTITION BY category) AS n
+    FROM series
+),
+fit AS (
+    SELECT category, count(*) AS n, max(report_month) AS last_date,
+        coalesce(regr_slope(txn_count, x), 0) AS c_slope,
+        coalesce(regr_intercept(txn_count, x), avg(txn_count)) AS c_intercept,
+        sqrt(greatest(coalesce(regr_syy(txn_count, x) - coalesce(regr_slope(txn_count, x), 0) * regr_sxy(txn_count, x), 0), 0) / count(*)) AS c_sigma,
+        coalesce(regr_slope(txn_amount, x), 0) AS a_slope,
+        coalesce(regr_intercept(txn_amount, x), avg(txn_amount)) AS a_intercept,
+        arg_max(txn_count, x) AS last_count
+    FROM pos GROUP BY category
+),
+growth AS (
+    SELECT category,
+        CASE WHEN count(*) < 6 OR avg(txn_count) FILTER (WHERE n - x > 3 AND n - x <= 6) <= 0 THEN 0.0
+            ELSE round_even((avg(txn_count) FILTER (WHERE n - x <= 3) - avg(txn_count) FILTER (WHERE n - x > 3 AND n - x <= 6))
+                 / avg(txn_count) FILTER (WHERE n - x > 3 AND n - x <= 6) * 100, 1) END AS growth_pct
+    FROM pos GROUP BY category
+)
+"""
+
+CATEGORY_SERIES_BUILD_SQL = CURRENT_REPORTS_CTE + """
+SELECT category, report_month, txn_count, round(txn_amount, 2) AS txn_amount, merchants FROM series"""
+
+CATEGORY_VOLUME_PIVOT_SQL = CURRENT_REPORTS_CTE + """
+SELECT report_month,
+    max(txn_count) FILTER (WHERE category = 'Dining') AS dining,
+    max(txn_count) FILTER (WHERE category = 'Utilities') AS utilities,
+    max(txn_count) FILTER (WHERE category = 'Online Shopping') AS online_shopping,
+    max(txn_count) FILTER (WHERE category = 'Transit') AS transit,
+    max(txn_count) FILTER (WHERE category = 'Health') AS health,
+    max(txn_count) FILTER (WHERE category = 'Leisure') AS leisure,
+    max(txn_count) FILTER (WHERE category = 'Trips') AS trips,
+    max(txn_count) FILTER (WHERE category = 'Apparel') AS apparel,
+    max(txn_count) FILTER (WHERE category = 'Gadgets') AS gadgets,
+    max(txn_count) FILTER (WHERE category = 'Money Transfer') AS money_transfer
+FROM series GROUP BY report_month"""
+
+CATEGORY_GROWTH_SQL = CURRENT_REPORTS_CTE + "SELECT category, growth_pct FROM growth"
+
+LINEAR_TREND_FIT_SQL = CURRENT_REPORTS_CTE + """,
+long AS (SELECT category, x, 'txn_count' AS measure, txn_count::DOUBLE AS y FROM pos
+         UNION ALL SELECT category, x, 'txn_amount', txn_amount FROM pos)
+SELECT category, measure, count(*) AS n,
+    coalesce(regr_slope(y, x), 0) AS slope,
+    coalesce(regr_intercept(y, x), avg(y)) AS intercept,
+    sqrt(greatest(coalesce(regr_syy(y, x) - coalesce(regr_slope(y, x), 0) * regr_sxy(y, x), 0), 0) / count(*)) AS sigma
+FROM long GROUP BY category, measure"""
+
+LINEAR_FORECAST_SQL = CURRENT_REPORTS_CTE + """
+SELECT category, h AS step, (last_date + INTERVAL (30 * h) DAY)::DATE AS step_date,
+    c_intercept + c_slope * (n - 1 + h) AS forecast,
+    c_intercept + c_slope * (n - 1 + h) - 1.96 * 0.4 * c_sigma AS lo,
+    c_intercept + c_slope * (n - 1 + h) + 1.96 * 0.4 * c_sigma AS hi
+FROM fit, range(1, 7) t(h)"""
+
+RECENT_POINT_GROWTH_SQL = CURRENT_REPORTS_CTE + """
+SELECT category,
+    CASE WHEN count(*) < 3 THEN 0.0
+        ELSE (max(txn_count) FILTER (WHERE n - x = 1)::DOUBLE / nullif(max(txn_count) FILTER (WHERE n - x = 3), 0) - 1) * 100 END AS pct
+FROM pos GROUP BY category"""
+
+FORECAST_GROWTH_SQL = CURRENT_REPORTS_CTE + """
+SELECT category, ((c_intercept + c_slope * (n - 1 + 6)) / nullif(last_count, 0)::DOUBLE - 1) * 100 AS pct FROM fit"""
+
+FORECAST_SUMMARY_SQL = CURRENT_REPORTS_CTE + """
+SELECT category, last_count, trunc(c_intercept + c_slope * (n - 1 + 6))::BIGINT AS forecast_count,
+    a_intercept + a_slope * (n - 1 + 6) AS forecast_amount,
+    6 * a_intercept + a_slope * (6 * (n - 1) + 21) AS amount_total,
+    CASE WHEN c_intercept + c_slope * (n - 1 + 6) > last_count THEN 'Rising' ELSE 'Falling' END AS trend
+FROM fit"""
+
+GROWTH_RANKING_SQL = CURRENT_REPORTS_CTE + """
+SELECT category, growth_pct, row_number() OVER (ORDER BY growth_pct DESC, category) AS rank_no,
+    growth_pct >= 0 AS growing FROM growth"""
+
+RISING_AND_DECLINING_SQL = CURRENT_REPORTS_CTE + """
+SELECT * FROM (SELECT 'rising' AS side, row_number() OVER (ORDER BY growth_pct DESC, category) AS place,
+    category, growth_pct FROM growth) WHERE place <= 3
+UNION ALL
+SELECT * FROM (SELECT 'declining' AS side, row_number() OVER (ORDER BY growth_pct, category) AS place,
+    category, growth_pct FROM growth) WHERE place <= 2"""
+
+NEXT_MONTH_PROJECTION_SQL = CURRENT_REPORTS_CTE + """
+SELECT g.category, f.last_count, g.growth_pct,
+    trunc(f.last_count * (1 + g.growth_pct / 100 / 3))::BIGINT AS projected, g.growth_pct / 3 AS mom_pct
+FROM growth g JOIN fit f USING (category)
+ORDER BY g.growth_pct DESC, g.category LIMIT 1"""
+
+FORECAST_RUN_SQL = """
+WITH canon AS (
+    SELECT * EXCLUDE (category),
+        CASE lower(trim(category))
+            WHEN 'dining' THEN 'Dining' WHEN 'utilities' THEN 'Utilities'
+            WHEN 'online shopping' THEN 'Online Shopping' WHEN 'transit' THEN 'Transit'
+            WHEN 'health' THEN 'Health' WHEN 'leisure' THEN 'Leisure' WHEN 'trips' THEN 'Trips'
+            WHEN 'apparel' THEN 'Apparel' WHEN 'gadgets' THEN 'Gadgets'
+            WHEN 'money transfer' THEN 'Money Transfer' END AS category
+    FROM category_reports
+),
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY merchant_id, category, report_month
+                                     ORDER BY reported_at DESC, report_id DESC) AS rn
+        FROM canon WHERE category IS NOT NULL) WHERE rn = 1
+),
+series AS (
+    SELECT city, category, report_month, coalesce(sum(txn_count), 0)::DOUBLE AS txn_count,
+        coalesce(sum(txn_amount), 0.0) AS txn_amount
+    FROM cur GROUP BY city, category, report_month
+),
+pos AS (
+    SELECT *, (row_number() OVER (PARTITION BY city, category ORDER BY report_month) - 1)::DOUBLE AS x
+    FROM series
+),
+long AS (
+    SELECT city, category, report_month, x, 'txn_count' AS measure, txn_count AS y FROM pos
+    UNION ALL SELECT city, category, report_month, x, 'txn_amount', txn_amount FROM pos
+),
+fit AS (
+    SELECT city, category, measure, count(*) AS n, max(report_month) AS last_date,
+        coalesce(regr_slope(y, x), 0) AS slope, coalesce(regr_intercept(y, x), avg(y)) AS intercept,
+        sqrt(greatest(coalesce(regr_syy(y, x) - coalesce(regr_slope(y, x), 0) * regr_sxy(y, x), 0), 0) / count(*)) AS sigma
+    FROM long GROUP BY city, category, measure
+)
+SELECT city, category, measure, h AS step, (last_date + INTERVAL (30 * h) DAY)::DATE AS step_date,
+    intercept + slope * (n - 1 + h) AS forecast,
+    intercept + slope * (n - 1 + h) - 1.96 * 0.4 * sigma AS lo,
+    intercept + slope * (n - 1 + h) + 1.96 * 0.4 * sigma AS hi
+FROM fit, range(1, 7) t(h)"""
+
+CURRENT_REPORTS_SQL = CURRENT_REPORTS_CTE + """
+SELECT merchant_id, category, report_month, city, txn_count, txn_amount, reported_at, report_id FROM cur"""
+
+REFERENCE_SQL = {
+    "category_series_build": CATEGORY_SERIES_BUILD_SQL,
+    "category_volume_pivot": CATEGORY_VOLUME_PIVOT_SQL,
+    "category_growth": CATEGORY_GROWTH_SQL,
+    "linear_trend_fit": LINEAR_TREND_FIT_SQL,
+    "linear_forecast": LINEAR_FORECAST_SQL,
+    "recent_point_growth": RECENT_POINT_GROWTH_SQL,
+    "forecast_growth": FORECAST_GROWTH_SQL,
+    "forecast_summary": FORECAST_SUMMARY_SQL,
+    "growth_ranking": GROWTH_RANKING_SQL,
+    "rising_and_declining": RISING_AND_DECLINING_SQL,
+    "next_month_projection": NEXT_MONTH_PROJECTION_SQL,
+    "forecast_run": FORECAST_RUN_SQL,
+}
