@@ -28,11 +28,12 @@ CURRENT_COLUMNS = ["merchant_id", "category", "report_month", "city", "txn_count
 def _process(batch: DataFrame, batch_id: int, out_dir: str, categories: list[str]) -> None:
     canon = with_canonical_category(batch, categories)
     raw = batch.select("report_id", F.col("category").alias("raw_category"))
-    bad = canon.where(F.col("category").isNull()).select("report_id").join(raw, "report_id")
-    (bad.withColumn("reason", F.when(F.col("raw_category").isNull(), "null_category").otherwise("unknown_category"))
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-        .parquet(f"{out_dir}/quarantine"))
+    bad = canon.where(F.col("category").isNull()).select("report_id", "report_month", "reported_at").join(
+        raw, "report_id"
+    ).withColumn("reason", F.when(F.col("raw_category").isNull(), "null_category").otherwise("unknown_category"))
+    # Quarantine is keyed by report_id too, so a re-delivered file does not add copies.
+    upsert_partitions(bad, f"{out_dir}/quarantine", ["report_id"], ["reported_at"], "report_month",
+                      f"{out_dir}/_staging_quarantine", batch_id)
     good = canon.where(F.col("category").isNotNull()).select(*CURRENT_COLUMNS)
     upsert_partitions(good, f"{out_dir}/current", REPORT_KEY, ["reported_at", "report_id"], "report_month",
                       f"{out_dir}/_staging", batch_id)

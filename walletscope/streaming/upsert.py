@@ -42,6 +42,8 @@ def upsert_partitions(batch: DataFrame, table: str, keys: list[str], order: list
                       staging: str, batch_id: int) -> None:
     """Merge ``batch`` into ``table`` keeping the latest row per key; rewrite touched partitions only."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     incoming = latest_per_key(batch, keys, order)
     if table_exists(spark, table):
         stored = spark.read.parquet(table)
