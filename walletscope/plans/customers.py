@@ -14,58 +14,58 @@ from walletscope.session import read_table
 from walletscope.sources.customers import Geography, clean_text_columns, latest_customers, load_geography
 
 
-def current_customers(spark: SparkSession, tables: str) -> DataFrame:
-    """The latest stored version of every customer, values unchanged."""
-    return latest_customers(read_table(spark, tables, "wallet_customers"))
+def current_customers(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest stored version of every customer, values unchanged (optionally only ``columns``)."""
+    return latest_customers(read_table(spark, tables, "wallet_customers"), columns=columns)
 
 
 def geography(spark: SparkSession, tables: str) -> Geography:
     return load_geography(read_table(spark, tables, "region_cities"))
 
 
-def cleaned_customers(spark: SparkSession, tables: str) -> tuple[DataFrame, Geography]:
+def cleaned_customers(spark: SparkSession, tables: str, columns: list[str] | None = None) -> tuple[DataFrame, Geography]:
     """Current customers with trimmed text and canonical gender, region, city and device."""
     geo = geography(spark, tables)
-    return clean_text_columns(current_customers(spark, tables), geo), geo
+    return clean_text_columns(current_customers(spark, tables, columns), geo), geo
 
 
 def income_class_bins(spark: SparkSession, tables: str) -> DataFrame:
-    return derive.income_class_bins(current_customers(spark, tables))
+    return derive.income_class_bins(current_customers(spark, tables, ["monthly_income"]))
 
 
 def derive_wallet_balance(spark: SparkSession, tables: str) -> DataFrame:
-    return derive.derive_wallet_balance(current_customers(spark, tables))
+    return derive.derive_wallet_balance(current_customers(spark, tables, ["monthly_income", "wallet_balance"]))
 
 
 def derive_churn_risk(spark: SparkSession, tables: str) -> DataFrame:
-    return derive.derive_churn_risk(current_customers(spark, tables))
+    return derive.derive_churn_risk(current_customers(spark, tables, ["monthly_transactions"]))
 
 
 def clip_age(spark: SparkSession, tables: str) -> DataFrame:
-    return derive.clip_age(current_customers(spark, tables))
+    return derive.clip_age(current_customers(spark, tables, ["age"]))
 
 
 def customer_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Customers breaking at least one domain rule, with sorted reason codes."""
-    customers, geo = cleaned_customers(spark, tables)
+    customers, geo = cleaned_customers(spark, tables, ["age", "monthly_income", "region", "city", "income_class"])
     _, bad = derive.validate_customers(customers, geo)
     return bad.select("customer_id", "reasons")
 
 
 def filter_domains(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["region", "age"])
     return selection.filter_domains(customers)
 
 
 def filter_regions(spark: SparkSession, tables: str, regions: list[str] | None = None) -> DataFrame:
     """Customers of the chosen regions (default the two rural ones); empty keeps all."""
-    customers, geo = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["region"])
     chosen = ["Southern Reach", "Northern Hills"] if regions is None else regions
     return selection.filter_regions(customers, chosen).select("customer_id")
 
 
 def filter_age_range(spark: SparkSession, tables: str, lo: float = 25, hi: float = 45) -> DataFrame:
-    return selection.filter_age_range(current_customers(spark, tables), lo, hi).select("customer_id")
+    return selection.filter_age_range(current_customers(spark, tables, ["age"]), lo, hi).select("customer_id")
 
 
 def select_features(spark: SparkSession, tables: str, groups: list[str] | None = None) -> DataFrame:
@@ -83,27 +83,27 @@ def correlation_matrix(spark: SparkSession, tables: str, cap: int = 12) -> DataF
 
 
 def top_cities(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["city"])
     return ranking.top_cities(customers, n).select("city", "customers", "rank_no")
 
 
 def most_active_region(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["region", "monthly_transactions"])
     return ranking.most_active_region(customers)
 
 
 def overall_top_category(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["top_category"])
     return ranking.overall_top_category(customers)
 
 
 def region_device_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["region", "device"])
     return crosstabs.region_device_rollup(customers)
 
 
 def region_income_pivot(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = cleaned_customers(spark, tables, ["region", "income_class"])
     return crosstabs.region_income_pivot(customers)
 
 
