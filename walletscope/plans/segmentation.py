@@ -38,12 +38,17 @@ def segmentation_input(
     regions: list[str] | None = None,
     age_range: tuple[float, float] | None = None,
 ) -> tuple[DataFrame, object]:
-    """Cleaned current customers after the optional region and age filters."""
+    """Cleaned current customers after the optional region and age filters.
+
+    The result is persisted: feature choice, the feature model and the
+    vectors each read it, and recomputing the latest-version aggregate for
+    each would triple the scan.
+    """
     customers, geo = cleaned_customers(spark, tables)
     customers = selection.filter_regions(customers, regions)
     if age_range is not None:
         customers = selection.filter_age_range(customers, *age_range)
-    return customers, geo
+    return customers.persist(StorageLevel.MEMORY_AND_DISK), geo
 
 
 def fitted_vectors(customers: DataFrame, groups: list[str] | None = None) -> tuple[feat.FeatureModel, DataFrame]:
@@ -138,9 +143,13 @@ def run_segmentation(
     age_range: tuple[float, float] | None = None,
     out_dir: str | None = None,
     customers: DataFrame | None = None,
-    exact_silhouette: bool = True,
+    exact_silhouette: bool = False,
 ) -> SegmentationRun:
-    """Segment the customers and store the segmented table, metrics and model under ``out_dir``."""
+    """Segment the customers and store the segmented table, metrics and model under ``out_dir``.
+
+    The run's silhouette is the anchor-sampled estimate unless
+    ``exact_silhouette`` is set; the exact score is quadratic in customers.
+    """
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
     geo = None
