@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from walletscope.plans import advisor, customers, trends
+from walletscope.plans import advisor, customers, segmentation, trends
 
 CASES = [(customers, name) for name in customers.REFERENCE_SQL] + \
         [(trends, name) for name in trends.REFERENCE_SQL] + \
-        [(advisor, name) for name in advisor.REFERENCE_SQL]
+        [(advisor, name) for name in advisor.REFERENCE_SQL] + \
+        [(segmentation, name) for name in segmentation.REFERENCE_SQL]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])

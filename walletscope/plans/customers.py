@@ -197,3 +197,71 @@ REFERENCE_SQL = {
     "region_device_rollup": REGION_DEVICE_ROLLUP_SQL,
     "region_income_pivot": REGION_INCOME_PIVOT_SQL,
 }
+
+CUSTOMER_VALIDATION_SQL = LATEST_CUSTOMERS_CTE + f""",
+home AS (SELECT lower(city) AS city_key, min(region) AS home_region FROM region_cities GROUP BY 1),
+checked AS (
+    SELECT c.customer_id, list_sort(list_filter([
+        CASE WHEN c.age IS NULL OR c.age < 18 OR c.age > 90 THEN 'age_range' END,
+        CASE WHEN c.monthly_income IS NULL OR c.monthly_income <= 0 THEN 'income' END,
+        CASE WHEN c.region IS NULL OR c.region NOT IN (SELECT region FROM geo_regions) THEN 'region' END,
+        CASE WHEN c.city IS NULL OR h.city_key IS NULL THEN 'city' END,
+        CASE WHEN c.region IN (SELECT region FROM geo_regions) AND h.city_key IS NOT NULL
+             AND h.home_region <> c.region THEN 'city_region' END,
+        CASE WHEN c.income_class IS NULL OR ({INCOME_CLASS_SQL}) IS NULL
+             OR upper(c.income_class) <> ({INCOME_CLASS_SQL}) THEN 'income_class' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+    FROM clean c LEFT JOIN home h ON h.city_key = lower(c.city)
+)
+SELECT customer_id, reasons FROM checked WHERE len(reasons) > 0"""
+
+FILTER_DOMAINS_SQL = LATEST_CUSTOMERS_CTE + """
+SELECT list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)) AS regions,
+    min(age) AS min_age, max(age) AS max_age FROM clean"""
+
+# Numeric customer columns in table order; a column varies when its non-null values differ.
+VARYING_NUMERIC_COLUMNS_SQL = LATEST_CUSTOMERS_CTE + """,
+flags AS (
+    SELECT 'age' AS column_name, 0 AS pos, coalesce(min(age) <> max(age), false) AS varies FROM latest
+    UNION ALL SELECT 'monthly_income', 1, coalesce(min(monthly_income) <> max(monthly_income), false) FROM latest
+    UNION ALL SELECT 'monthly_transactions', 2, coalesce(min(monthly_transactions) <> max(monthly_transactions), false) FROM latest
+    UNION ALL SELECT 'avg_transaction_amount', 3, coalesce(min(avg_transaction_amount) <> max(avg_transaction_amount), false) FROM latest
+    UNION ALL SELECT 'wallet_balance', 4, coalesce(min(wallet_balance) <> max(wallet_balance), false) FROM latest
+    UNION ALL SELECT 'app_usage_days', 5, coalesce(min(app_usage_days) <> max(app_usage_days), false) FROM latest
+    UNION ALL SELECT 'churn_risk', 6, coalesce(min(churn_risk) <> max(churn_risk), false) FROM latest
+)
+SELECT column_name, (row_number() OVER (ORDER BY pos) - 1)::INT AS ordinal FROM flags WHERE varies"""
+
+# The 11 features of all groups; region, lifestyle and device only when they vary.
+SELECT_FEATURES_SQL = LATEST_CUSTOMERS_CTE + """,
+v AS (
+    SELECT coalesce(min(region) <> max(region), false) AS rv, coalesce(min(lifestyle) <> max(lifestyle), false) AS lv,
+        coalesce(min(device) <> max(device), false) AS dv
+    FROM clean
+),
+candidates AS (
+    SELECT * FROM (VALUES ('age', 0), ('gender', 1), ('income_class', 2), ('monthly_income', 3), ('region', 4),
+        ('monthly_transactions', 5), ('avg_transaction_amount', 6), ('wallet_balance', 7), ('app_usage_days', 8),
+        ('lifestyle', 9), ('device', 10)) t(feature, pos)
+)
+SELECT feature, (row_number() OVER (ORDER BY pos) - 1)::INT AS ordinal FROM candidates, v
+WHERE (feature <> 'region' OR rv) AND (feature <> 'lifestyle' OR lv) AND (feature <> 'device' OR dv)"""
+
+_NUMERIC = ["age", "monthly_income", "monthly_transactions", "avg_transaction_amount", "wallet_balance",
+            "app_usage_days", "churn_risk"]
+
+# Pearson r for every ordered pair of the numeric columns over pairwise non-null rows.
+CORRELATION_MATRIX_SQL = LATEST_CUSTOMERS_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+    CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0
+         THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS r FROM latest"""
+    for a in _NUMERIC for b in _NUMERIC
+)
+
+REFERENCE_SQL.update({
+    "customer_validation": CUSTOMER_VALIDATION_SQL,
+    "filter_domains": FILTER_DOMAINS_SQL,
+    "varying_numeric_columns": VARYING_NUMERIC_COLUMNS_SQL,
+    "select_features": SELECT_FEATURES_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+})

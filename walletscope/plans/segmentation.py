@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from walletscope.operators import features as feat
 from walletscope.operators import kmeans as km
 from walletscope.operators import naming, pca, selection, silhouette
+from walletscope.plans import customers as customer_sql
 from walletscope.plans.customers import cleaned_customers
 from walletscope.session import run_dir
 
@@ -222,3 +223,38 @@ def segment_scoring(spark: SparkSession, tables: str, cutoff: str = "2025-07-01"
     version = run.out_dir.rsplit("/", 1)[-1]
     scored.withColumn("model_version", F.lit(version)).write.mode("overwrite").parquet(f"{run.out_dir}/scored")
     return spark.read.parquet(f"{run.out_dir}/scored").select("customer_id", "cluster", "segment_name")
+
+
+# -- DuckDB reference SQL for the encoding and scaling jobs --------------------
+
+_TEXT = ["gender", "income_class", "region", "lifestyle", "device"]
+_FEATURES = ["age", "gender", "income_class", "monthly_income", "region", "monthly_transactions",
+             "avg_transaction_amount", "wallet_balance", "app_usage_days", "lifestyle", "device"]
+
+_ENCODED_CTE = customer_sql.LATEST_CUSTOMERS_CTE + """,
+texts AS (SELECT customer_id, """ + ", ".join(f"coalesce({c}, 'nan') AS {c}" for c in _TEXT) + """ FROM clean),
+codes AS (SELECT customer_id, """ + ", ".join(
+    f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" for c in _TEXT) + """ FROM texts),
+medians AS (SELECT """ + ", ".join(
+    f"median({c}::DOUBLE) AS {c}" for c in _FEATURES if c not in _TEXT) + """ FROM clean),
+raw AS (
+    SELECT c.customer_id, """ + ", ".join(
+        f"coalesce(c.{f}::DOUBLE, m.{f}) AS {f}" if f not in _TEXT else f"k.{f} AS {f}" for f in _FEATURES) + """
+    FROM clean c JOIN codes k USING (customer_id), medians m
+),
+moments AS (SELECT """ + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in _FEATURES) + """ FROM raw)
+"""
+
+LABEL_ENCODE_SQL = _ENCODED_CTE + "\nUNION ALL\n".join(
+    f"SELECT customer_id, '{c}' AS feature, {c}::INT AS code FROM codes" for c in _TEXT
+)
+
+STANDARDIZE_FEATURES_SQL = _ENCODED_CTE + "\nUNION ALL\n".join(
+    f"SELECT customer_id, '{f}' AS feature, CASE WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z "
+    f"FROM raw, moments" for f in _FEATURES
+)
+
+REFERENCE_SQL = {
+    "label_encode": LABEL_ENCODE_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+}
