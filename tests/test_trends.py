@@ -57,3 +57,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(trends.category_growth(s.repartition(1)).collect())
     many = sorted(trends.category_growth(s.repartition(7)).collect())
     assert one == many
+
+
+def test_incremental_series_refresh_equals_full_build(spark, tables):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from walletscope.plans import trends as plans
+
+    out = tempfile.mkdtemp(prefix="series-")
+    full = sorted(map(tuple, plans.category_series_build(spark, tables, out_dir=out).collect()))
+    reports = spark.read.parquet(f"{tables}/category_reports.parquet")
+    late = reports.agg(F.expr("max(reported_at) - INTERVAL 60 DAYS").alias("t")).first()["t"]
+    refreshed = plans.category_series_build(spark, tables, out_dir=out, since=str(late))
+    assert sorted(map(tuple, refreshed.collect())) == full
