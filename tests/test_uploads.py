@@ -103,3 +103,15 @@ def test_junk_age_becomes_zero_then_eighteen(spark, aliases):
     coerced = {(r["line_no"], r["column_name"]): r["field_value"]
                for r in up.coerce_impute_long(steps["coerced"], steps["layout"]).collect()}
     assert coerced[(1, "age")] == 0.0
+
+
+def test_csv_scan_detects_semicolons(spark, tmp_path):
+    from walletscope.sources.uploads import csv_scan
+
+    # A made-up semicolon file with a quoted field holding the delimiter.
+    path = tmp_path / "customers.csv"
+    path.write_text('age;region;monthly_income\n30;"Coast; North";1000.5\n41;Hills;2000\n', encoding="utf-8")
+    df = csv_scan(spark, str(path))
+    assert df.columns == ["age", "region", "monthly_income"]
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [(30, "Coast; North", 1000.5), (41, "Hills", 2000.0)]

@@ -8,9 +8,10 @@ starts from the current version of each customer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletscope.operators import crosstabs, derive, ranking, selection
-from walletscope.session import read_table
+from walletscope.session import cut_lineage, read_table, run_dir
 from walletscope.sources.customers import Geography, clean_text_columns, latest_customers, load_geography
 
 
@@ -45,11 +46,22 @@ def clip_age(spark: SparkSession, tables: str) -> DataFrame:
     return derive.clip_age(current_customers(spark, tables, ["age"]))
 
 
+def validate_and_store(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
+    """Split the current customers into a clean table and a quarantine table with reasons.
+
+    Both tables are written under ``out_dir`` from one checkpointed check, so
+    the rules are evaluated once; the quarantine is returned.
+    """
+    customers, geo = cleaned_customers(spark, tables)
+    checked = cut_lineage(derive.validation_reasons(customers, geo))
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
 def customer_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Customers breaking at least one domain rule, with sorted reason codes."""
-    customers, geo = cleaned_customers(spark, tables, ["age", "monthly_income", "region", "city", "income_class"])
-    _, bad = derive.validate_customers(customers, geo)
-    return bad.select("customer_id", "reasons")
+    """Customers breaking at least one domain rule, with sorted reason codes (stored with the clean rest)."""
+    return validate_and_store(spark, tables, run_dir(spark, "customer-validation")).select("customer_id", "reasons")
 
 
 def filter_domains(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,6 +42,12 @@ def report_tables(clustered: DataFrame, names: DataFrame, catalogue: DataFrame,
     }
 
 
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write one report table and return it as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_segment_report(spark: SparkSession, clustered: DataFrame, names: DataFrame, catalogue: DataFrame,
                          silhouette: float | None, out_dir: str) -> DataFrame:
     """Write every report table under ``out_dir``; returns (table_name, rows, path) per table."""
