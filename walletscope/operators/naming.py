@@ -41,10 +41,12 @@ def name_segments(
     young_income: float = 30000.0,
     rural_income: float = 25000.0,
     senior_age: float = 50.0,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Base segment name per cluster from ordered rules over its medians.
 
     First match wins; every bound is strict and a NULL median fails its test.
+    ``within`` names extra key columns (for example an upload id) kept in front.
     """
     age, income, txns = F.col("median_age"), F.col("median_income"), F.col("median_transactions")
     rural = F.col("modal_region").isin(rural_regions)
@@ -56,16 +58,19 @@ def name_segments(
         .otherwise(vocab.DEFAULT_SEGMENT)
     )
     # A NULL comparison inside WHEN is not true, so it falls through as required.
-    return medians.select("cluster", base.alias("base_name"))
+    return medians.select(*within, "cluster", base.alias("base_name"))
 
 
-def dedupe_segment_names(named: DataFrame) -> DataFrame:
-    """The lowest cluster keeps a repeated base name; later ones get ``' #<cluster>'``."""
-    first = F.min("cluster").over(Window.partitionBy("base_name"))
+def dedupe_segment_names(named: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The lowest cluster keeps a repeated base name; later ones get ``' #<cluster>'``.
+
+    With ``within`` the names are made unique inside each group of those columns.
+    """
+    first = F.min("cluster").over(Window.partitionBy(*within, "base_name"))
     name = F.when(F.col("cluster") == first, F.col("base_name")).otherwise(
         F.concat(F.col("base_name"), F.lit(" #"), F.col("cluster").cast("string"))
     )
-    return named.select("cluster", name.alias("segment_name"))
+    return named.select(*within, "cluster", name.alias("segment_name"))
 
 
 def segment_names(clustered: DataFrame, rural_regions: list[str], exact: bool = True) -> DataFrame:

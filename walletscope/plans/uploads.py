@@ -118,3 +118,24 @@ def normalize_upload_tables(spark: SparkSession, tables: str, out_dir: str) -> D
 
 def upload_normalize(spark: SparkSession, tables: str) -> DataFrame:
     return normalize_upload_tables(spark, tables, run_dir(spark, "upload-normalize"))
+
+
+def segment_upload_customers(spark: SparkSession, tables: str, out_dir: str, k: int = 5,
+                             rounds: int = 20) -> DataFrame:
+    """Normalise every upload, then segment each segmentable upload on its own records.
+
+    Writes the segmented records and the per-upload feature plan (with the
+    reason an upload was not segmented) under ``out_dir``.
+    """
+    from walletscope.operators import grouped_kmeans
+    from walletscope.plans.customers import geography
+
+    customers = normalize_upload_tables(spark, tables, f"{out_dir}/normalized")
+    result = grouped_kmeans.segment_uploads(customers, geography(spark, tables).rural_regions, k, rounds)
+    result["plan"].write.mode("overwrite").parquet(f"{out_dir}/plan")
+    result["segmented"].write.mode("overwrite").parquet(f"{out_dir}/segmented")
+    return spark.read.parquet(f"{out_dir}/segmented")
+
+
+def upload_segmentation(spark: SparkSession, tables: str) -> DataFrame:
+    return segment_upload_customers(spark, tables, run_dir(spark, "upload-segmentation"))
