@@ -119,7 +119,7 @@ def region_income_pivot(spark: SparkSession, tables: str) -> DataFrame:
     return crosstabs.region_income_pivot(customers)
 
 
-# -- DuckDB reference SQL over the same tables, for testing the jobs above ----
+# -- DuckDB SQL stating the same results over the same tables, for tests ------
 
 LATEST_CUSTOMERS_CTE = """
 WITH latest AS (
@@ -196,7 +196,7 @@ SELECT region,
     count(*) FILTER (WHERE income_class = 'E') AS e
 FROM clean WHERE region IS NOT NULL GROUP BY region"""
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "income_class_bins": INCOME_CLASS_BINS_SQL,
     "derive_wallet_balance": DERIVE_WALLET_BALANCE_SQL,
     "derive_churn_risk": DERIVE_CHURN_RISK_SQL,
@@ -270,7 +270,7 @@ CORRELATION_MATRIX_SQL = LATEST_CUSTOMERS_CTE + "\n" + "\nUNION ALL\n".join(
     for a in _NUMERIC for b in _NUMERIC
 )
 
-REFERENCE_SQL.update({
+DUCKDB_SQL.update({
     "customer_validation": CUSTOMER_VALIDATION_SQL,
     "filter_domains": FILTER_DOMAINS_SQL,
     "varying_numeric_columns": VARYING_NUMERIC_COLUMNS_SQL,

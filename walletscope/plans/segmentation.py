@@ -225,7 +225,7 @@ def segment_scoring(spark: SparkSession, tables: str, cutoff: str = "2025-07-01"
     return spark.read.parquet(f"{run.out_dir}/scored").select("customer_id", "cluster", "segment_name")
 
 
-# -- DuckDB reference SQL for the encoding and scaling jobs --------------------
+# -- DuckDB SQL stating the encoding and scaling results, for tests ----------
 
 _TEXT = ["gender", "income_class", "region", "lifestyle", "device"]
 _FEATURES = ["age", "gender", "income_class", "monthly_income", "region", "monthly_transactions",
@@ -254,7 +254,7 @@ STANDARDIZE_FEATURES_SQL = _ENCODED_CTE + "\nUNION ALL\n".join(
     f"FROM raw, moments" for f in _FEATURES
 )
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "label_encode": LABEL_ENCODE_SQL,
     "standardize_features": STANDARDIZE_FEATURES_SQL,
 }

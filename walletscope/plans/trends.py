@@ -130,7 +130,7 @@ def forecast_run(spark: SparkSession, tables: str, run_date: str | None = None,
     )
 
 
-# -- DuckDB reference SQL over the same tables, for testing the jobs above ----
+# -- DuckDB SQL stating the same results over the same tables, for tests ------
 
 CURRENT_REPORTS_CTE = """
 WITH canon AS (
@@ -291,7 +291,7 @@ FROM fit, range(1, 7) t(h)"""
 CURRENT_REPORTS_SQL = CURRENT_REPORTS_CTE + """
 SELECT merchant_id, category, report_month, city, txn_count, txn_amount, reported_at, report_id FROM cur"""
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "category_series_build": CATEGORY_SERIES_BUILD_SQL,
     "category_volume_pivot": CATEGORY_VOLUME_PIVOT_SQL,
     "category_growth": CATEGORY_GROWTH_SQL,
