@@ -7,7 +7,7 @@ import tempfile
 
 from walletscope.operators import explorer
 from walletscope.streaming import category_reports_stream, customer_upsert
-from walletscope.streaming.upsert import upsert_partitions
+from walletscope.streaming.upsert import MergeOnReadTable
 
 T = datetime.datetime
 D = datetime.date
@@ -20,10 +20,13 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     schema = "k long, part int, v string, ts timestamp"
     first = spark.createDataFrame([(1, 0, "a", T(2024, 1, 2)), (2, 1, "b", T(2024, 1, 1))], schema)
     late_old = spark.createDataFrame([(1, 0, "old", T(2023, 1, 1)), (3, 0, "c", T(2024, 1, 1))], schema)
-    for batch_id, batch in enumerate([first, late_old, late_old]):  # the last is a replay
-        upsert_partitions(batch, f"{out}/t", ["k"], ["ts"], "part", f"{out}/stage", batch_id)
-    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(f"{out}/t").collect())
+    table = MergeOnReadTable(f"{out}/t", ["k"], ["ts"], compact_every=2)
+    for batch_id, batch in [(0, first), (1, late_old), (1, late_old), (2, late_old)]:  # replays included
+        table.upsert(batch, batch_id)
+    got = sorted((r["k"], r["v"]) for r in table.read(spark).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+    table.compact(spark, 2)  # compacting again changes nothing
+    assert sorted((r["k"], r["v"]) for r in table.read(spark).collect()) == got
 
 
 def _write_files(spark, rows_per_file, schema, folder):
@@ -42,13 +45,15 @@ def test_report_stream_restatements_and_restart(spark):
     ]
     schema = spark.createDataFrame(files[0], REPORT_SCHEMA).schema
     _write_files(spark, files[:2], REPORT_SCHEMA, f"{base}/landing")
-    category_reports_stream.run_report_stream(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck")
+    category_reports_stream.run_report_stream(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck",
+                                              compact_every=2)
     _write_files(spark, files, REPORT_SCHEMA, f"{base}/landing")  # restart with one more file
-    category_reports_stream.run_report_stream(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck")
+    category_reports_stream.run_report_stream(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck",
+                                              compact_every=2)
     got = sorted((r["merchant_id"], r["category"], r["txn_count"], r["report_id"])
                  for r in category_reports_stream.current_reports_table(spark, f"{base}/out").collect())
     assert got == [(7, "Dining", 12, 3), (8, "Trips", 5, 4)]
-    assert spark.read.parquet(f"{base}/out/quarantine").count() == 1
+    assert category_reports_stream.quarantined_reports_table(spark, f"{base}/out").count() == 1
 
 
 def test_customer_stream_late_version_never_wins(spark):
@@ -61,7 +66,8 @@ def test_customer_stream_late_version_never_wins(spark):
     ]
     _write_files(spark, files, schema, f"{base}/landing")
     st = spark.createDataFrame(files[0], schema).schema
-    customer_upsert.run_customer_stream(spark, f"{base}/landing/*", st, f"{base}/out", f"{base}/ck", buckets=4)
+    customer_upsert.run_customer_stream(spark, f"{base}/landing/*", st, f"{base}/out", f"{base}/ck",
+                                        compact_every=2)
     got = sorted((r["customer_id"], r["age"]) for r in
                  customer_upsert.current_customers_table(spark, f"{base}/out", ["customer_id", "age"]).collect())
     assert got == [(1, 31), (2, 40)]
@@ -78,3 +84,14 @@ def test_export_round_trip_keeps_odd_text(spark):
     df = spark.createDataFrame(rows, "customer_id long, note string, amount double, updated_at timestamp")
     back = explorer.export_csv(df, tempfile.mkdtemp(prefix="export-") + "/out")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
+
+
+def test_replayed_compaction_rewrites_the_same_base(spark):
+    out = tempfile.mkdtemp(prefix="compact-")
+    schema = "k long, v string, ts timestamp"
+    table = MergeOnReadTable(f"{out}/t", ["k"], ["ts"], compact_every=2)
+    table.upsert(spark.createDataFrame([(1, "a", T(2024, 1, 1))], schema), 0)
+    batch = spark.createDataFrame([(1, "b", T(2024, 2, 1)), (2, "c", T(2024, 1, 1))], schema)
+    table.upsert(batch, 1)  # compacts into base version 1
+    table.upsert(batch, 1)  # the same batch replayed after a crash
+    assert sorted((r["k"], r["v"]) for r in table.read(spark).collect()) == [(1, "b"), (2, "c")]

@@ -4,33 +4,29 @@ Record versions arrive as Parquet files in arrival (ingested_at) order.
 Each micro-batch is merged into a table holding one row per customer: the
 version with the largest ``updated_at`` wins whatever its arrival order, so
 a late version never replaces a newer one, and exact re-sends change
-nothing.  The table is bucketed by a hash of customer_id into partitions so
-a batch rewrites only the buckets it touches; replays are idempotent and
-the stream restarts from its last committed batch.
+nothing.  The table is merge-on-read (see :mod:`walletscope.streaming.upsert`):
+a batch writes only its own delta and periodic compaction folds deltas into
+a new base, so replays are idempotent and the stream restarts from its last
+committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from walletscope.streaming.upsert import upsert_partitions
+from walletscope.streaming.upsert import MergeOnReadTable
 
-DEFAULT_BUCKETS = 64
 
-
-def _process(batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -> None:
-    keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
-    upsert_partitions(keyed, f"{out_dir}/current", ["customer_id"], ["updated_at"], "bucket",
-                      f"{out_dir}/_staging", batch_id)
+def _current(out_dir: str, compact_every: int = 8) -> MergeOnReadTable:
+    return MergeOnReadTable(f"{out_dir}/current", ["customer_id"], ["updated_at"], compact_every)
 
 
 def run_customer_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS) -> None:
+                        files_per_batch: int = 1, compact_every: int = 8) -> None:
     """Merge every customer file available in ``landing`` and stop (restartable)."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _process(df, bid, out_dir, buckets))
+        stream.writeStream.foreachBatch(lambda df, bid: _current(out_dir, compact_every).upsert(df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -39,4 +35,4 @@ def run_customer_stream(spark: SparkSession, landing: str, schema, out_dir: str,
 
 
 def current_customers_table(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/current").select(*columns)
+    return _current(out_dir).read(spark).select(*columns)

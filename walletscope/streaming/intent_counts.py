@@ -3,7 +3,7 @@
 Questions arrive as Parquet files.  A streaming aggregation keeps the
 running count per (ask_date, intent) in Spark's checkpointed state store;
 every micro-batch emits the keys it changed (update mode) and the sink
-upserts those totals into a table partitioned by day.  Because the emitted
+upserts those totals into a merge-on-read table keyed by (day, intent).  Because the emitted
 counts are cumulative and the upsert keeps one row per key, a replayed
 batch writes the same totals again: each question counts once however the
 stream is split or restarted.
@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.operators.insights import intent_of
-from walletscope.streaming.upsert import upsert_partitions
+from walletscope.streaming.upsert import MergeOnReadTable
 
 
-def _process(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    # Month partitions keep the file count low while a batch still rewrites only the months it touched.
-    rows = batch.select("ask_date", "intent", "questions", F.lit(batch_id).cast("long").alias("batch_id"),
-                        F.trunc("ask_date", "month").alias("ask_month"))
-    upsert_partitions(rows, f"{out_dir}/counts", ["ask_date", "intent"], ["batch_id", "questions"], "ask_month",
-                      f"{out_dir}/_staging", batch_id)
+def _counts_table(out_dir: str, compact_every: int = 8) -> MergeOnReadTable:
+    return MergeOnReadTable(f"{out_dir}/counts", ["ask_date", "intent"], ["batch_id", "questions"], compact_every)
+
+
+def _process(batch: DataFrame, batch_id: int, out_dir: str, compact_every: int) -> None:
+    rows = batch.select("ask_date", "intent", "questions", F.lit(batch_id).cast("long").alias("batch_id"))
+    _counts_table(out_dir, compact_every).upsert(rows, batch_id)
 
 
 def run_intent_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = 1, compact_every: int = 8) -> None:
     """Process every question file available in ``landing`` and stop (restartable)."""
     questions = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     counts = questions.select(
@@ -35,7 +36,7 @@ def run_intent_stream(spark: SparkSession, landing: str, schema, out_dir: str, c
     ).groupBy("ask_date", "intent").agg(F.count(F.lit(1)).alias("questions"))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _process(df, bid, out_dir))
+        .foreachBatch(lambda df, bid: _process(df, bid, out_dir, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -44,5 +45,5 @@ def run_intent_stream(spark: SparkSession, landing: str, schema, out_dir: str, c
 
 
 def intent_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/counts")
-    return df.select(F.col("ask_date").cast("date").alias("ask_date"), "intent", "questions")
+    df = _counts_table(out_dir).read(spark, "ask_date date, intent string, questions long, batch_id long")
+    return df.select("ask_date", "intent", "questions")

@@ -1,11 +1,20 @@
-"""Idempotent keyed upserts into a partitioned Parquet table from micro-batches.
-
-Plain Parquet has no MERGE, so an upsert is done partition-wise: the batch is
-reduced to its latest row per key, merged with the stored rows of only the
-partitions it touches, and those partitions are replaced with dynamic
-partition overwrite.  Replaying a batch (after a restart, before its commit
-was recorded) recomputes the same partitions from the same rows, and taking
-the latest row per key is idempotent, so the table ends up the same.
+"""Keyed upserts into Parquet from micro-batches, idempotent under replay.
+
+Plain Parquet has no MERGE, and rewriting every touched partition per batch
+costs as much as the table when keys arrive in random order.  The current
+table is therefore kept merge-on-read:
+
+* each micro-batch, reduced to its latest row per key, is written as its own
+  delta folder ``deltas/batch=<id>`` (overwritten on replay, so a replayed
+  batch leaves the same files);
+* every ``compact_every`` batches the newest base and the deltas after it
+  are merged into a new base ``base/version=<id>``;
+* readers take the newest complete base plus the deltas after it and keep
+  the latest row per key.
+
+A batch therefore costs work proportional to its own size, and compaction
+amortises the merge.  Taking the latest row per key is idempotent, so
+replays and restarts give the same table.
 """
 
 from __future__ import annotations
@@ -15,46 +24,73 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the row with the largest ``order`` tuple (a map-side-combined aggregate)."""
+    """One row per key: the row with the largest ``order`` tuple (partially aggregated map-side)."""
     others = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_r")
     ).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    # Partition-overwrite commits move whole partitions into place, so the
-    # folder only exists once a first batch has been committed.
-    return bool(fs.exists(hpath))
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process wrote in the same run."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def upsert_partitions(batch: DataFrame, table: str, keys: list[str], order: list[str], partition: str,
-                      staging: str, batch_id: int) -> None:
-    """Merge ``batch`` into ``table`` keeping the latest row per key; rewrite touched partitions only."""
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    incoming = latest_per_key(batch, keys, order)
-    if table_exists(spark, table):
-        stored = spark.read.parquet(table)
-        touched = incoming.select(partition).distinct()
-        stored = stored.join(F.broadcast(touched), partition, "left_semi").select(*incoming.columns)
-        merged = latest_per_key(stored.unionByName(incoming), keys, order)
-    else:
-        merged = incoming
-    # Stage first: a query may not overwrite partitions it is reading from.
-    stage = f"{staging}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table))
-    delete_own_folder(spark, stage)
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the complete (``_SUCCESS``-marked) ``<prefix>=<n>`` sub-folders of ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(prefix + "=") and fs.exists(marker):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+class MergeOnReadTable:
+    """A keyed table under ``path`` maintained from micro-batches."""
+
+    def __init__(self, path: str, keys: list[str], order: list[str], compact_every: int = 8):
+        self.path, self.keys, self.order, self.compact_every = path.rstrip("/"), keys, order, compact_every
+
+    def _merged(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        # Compaction up to batch n never reads base n itself, so a replayed
+        # compaction can overwrite it without reading what it replaces.
+        bases = [b for b in _numbered(spark, f"{self.path}/base", "version") if upto is None or b < upto]
+        base = max(bases) if bases else None
+        deltas = [d for d in _numbered(spark, f"{self.path}/deltas", "batch")
+                  if (base is None or d > base) and (upto is None or d <= upto)]
+        paths = ([f"{self.path}/base/version={base}"] if base is not None else []) + \
+                [f"{self.path}/deltas/batch={d}" for d in deltas]
+        if not paths:
+            return None
+        return latest_per_key(spark.read.parquet(*paths), self.keys, self.order)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch; compact every ``compact_every`` batches."""
+        spark = batch.sparkSession
+        if not batch.isEmpty():
+            latest_per_key(batch, self.keys, self.order).write.mode("overwrite").parquet(
+                f"{self.path}/deltas/batch={batch_id}"
+            )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Merge the newest base and the deltas up to batch ``upto`` into base version ``upto``."""
+        merged = self._merged(spark, upto)
+        if merged is not None:
+            merged.write.mode("overwrite").parquet(f"{self.path}/base/version={upto}")
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The current table: one row per key, latest version (empty with ``schema`` if nothing arrived)."""
+        merged = self._merged(spark)
+        if merged is None:
+            if schema is None:
+                raise FileNotFoundError(f"no data under {self.path}")
+            return spark.createDataFrame([], schema)
+        return merged
