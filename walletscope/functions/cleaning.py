@@ -48,10 +48,6 @@ def clip(col: Column, lo, hi) -> Column:
     return F.when(col.isNull(), col).otherwise(F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))
 
 
-def round_half_even(col: Column, digits: int = 1) -> Column:
-    return F.bround(col, digits)
-
-
 def is_decimal_text(col: Column) -> Column:
     """True when trimmed text is a decimal number: optional sign, fraction, exponent."""
     return F.trim(col).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")

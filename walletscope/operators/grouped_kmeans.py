@@ -28,6 +28,7 @@ from walletscope.operators import naming
 from walletscope.session import cut_lineage
 
 FEATURES = [c for _, cols in vocab.FEATURE_GROUPS for c in cols]
+BROADCAST_CENTRE_ROWS = 2_000_000
 KEY = ["upload_id", "line_no"]
 
 
@@ -90,9 +91,20 @@ def start_centres(z: DataFrame, k: int) -> DataFrame:
     return firsts.join(z, KEY).select("upload_id", "cluster", "feature", F.col("z").alias("c"))
 
 
+def _small(centres: DataFrame, max_rows: int = BROADCAST_CENTRE_ROWS) -> DataFrame:
+    """Broadcast the centre table when its (checked) size allows.
+
+    Centres are uploads x k x features rows.  Broadcasting them keeps a hot
+    upload's records spread over all tasks instead of landing on the few
+    tasks that own its (upload, feature) keys; past the bound the join is an
+    ordinary shuffle join, which adaptive execution splits if skewed.
+    """
+    return F.broadcast(centres) if centres.limit(max_rows + 1).count() <= max_rows else centres
+
+
 def assign(z: DataFrame, centres: DataFrame) -> DataFrame:
     """Nearest centre per record (lowest cluster id on ties)."""
-    d2 = z.join(centres, ["upload_id", "feature"]).groupBy(*KEY, "cluster").agg(
+    d2 = z.join(_small(centres), ["upload_id", "feature"]).groupBy(*KEY, "cluster").agg(
         F.sum((F.col("z") - F.col("c")) * (F.col("z") - F.col("c"))).alias("d2")
     )
     return d2.groupBy(*KEY).agg(F.min(F.struct("d2", "cluster"))["cluster"].alias("cluster"))

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
-
-# A cluster table has at most this many rows; anything bigger is not a clustering.
-MAX_CLUSTERS = 10_000
-
+from walletscope.session import checked_broadcast
 
 def cluster_medians(clustered: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Per cluster: median age, income and transactions, and the modal region.
@@ -90,7 +87,8 @@ def attach_segment_names(clustered: DataFrame, names: DataFrame) -> DataFrame:
 def campaign_lookup(names: DataFrame, catalogue: DataFrame, order: list[str] = vocab.CAMPAIGN_ORDER) -> DataFrame:
     """Campaign per cluster: match the name without its ``' #i'`` suffix, else position ``cluster mod n``.
 
-    Both sides are tiny (clusters and catalogue rows), so this is two broadcast joins.
+    The names have one row per cluster and the catalogue is a short list
+    (size-checked before it is broadcast), so the names never shuffle.
     """
     cat = catalogue.select(
         "segment", "channel", "message", "cta", "budget_pct",
@@ -102,8 +100,8 @@ def campaign_lookup(names: DataFrame, catalogue: DataFrame, order: list[str] = v
         F.substring_index(F.col("segment_name"), " #", 1).alias("_base"),
         F.pmod(F.col("cluster"), size).alias("_pos"),
     )
-    by_name = F.broadcast(cat.alias("n"))
-    by_pos = F.broadcast(cat.alias("p"))
+    by_name = checked_broadcast(cat).alias("n")
+    by_pos = checked_broadcast(cat).alias("p")
     joined = base.join(by_name, F.col("_base") == F.col("n.segment"), "left").join(
         by_pos, F.col("_pos") == F.col("p.position"), "left"
     )

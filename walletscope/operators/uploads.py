@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.functions.cleaning import clip, income_class, is_decimal_text, parse_number
+from walletscope.session import checked_broadcast
 
 CANONICAL = [
     "age", "gender", "region", "city", "income_class", "monthly_income", "monthly_transactions",
@@ -64,11 +65,13 @@ def field_catalog(headers: DataFrame, records: DataFrame, aliases: DataFrame) ->
     fields = headers.join(kinds, ["upload_id", "field_no"], "left").select(
         "upload_id", "field_no", "header", F.coalesce(F.col("numeric"), F.lit(True)).alias("numeric")
     )
-    al = aliases.select("header_name", "target", "alias_rule")
-    canonical = aliases.where(F.col("header_name") == F.col("target")).select(F.col("target").alias("_canon"))
+    al = checked_broadcast(aliases.select("header_name", "target", "alias_rule"))
+    canonical = checked_broadcast(
+        aliases.where(F.col("header_name") == F.col("target")).select(F.col("target").alias("_canon"))
+    )
     fields = fields.withColumn("normalised", normalise_header(F.col("header")))
-    fields = fields.join(F.broadcast(al), fields["normalised"] == al["header_name"], "left").drop("header_name")
-    fields = fields.join(F.broadcast(canonical), fields["normalised"] == F.col("_canon"), "left")
+    fields = fields.join(al, fields["normalised"] == al["header_name"], "left").drop("header_name")
+    fields = fields.join(canonical, fields["normalised"] == F.col("_canon"), "left")
     rename_target = F.when(F.col("alias_rule") == "rename", F.col("target"))
     fields = fields.select(
         "upload_id", "field_no", "header", "normalised", "numeric",

@@ -27,7 +27,7 @@ from walletscope.operators import features as feat
 from walletscope.operators import kmeans as km
 from walletscope.operators import naming, pca, selection, silhouette
 from walletscope.plans import customers as customer_sql
-from walletscope.plans.customers import cleaned_customers
+from walletscope.plans.customers import cleaned_customers, geography
 from walletscope.session import run_dir
 
 DEFAULT_SEEDS = [42 + i for i in range(10)]
@@ -153,11 +153,9 @@ def run_segmentation(
     """
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
-    geo = None
     if customers is None:
         customers, geo = segmentation_input(spark, tables, regions, age_range)
     else:
-        from walletscope.plans.customers import geography
         geo = geography(spark, tables)
     out_dir = out_dir or run_dir(spark, "segmentation")
     model, vectors = fitted_vectors(customers, groups)
