@@ -79,16 +79,18 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``walletscope`` importable in Python workers (needed by pandas UDFs).
+    """Make ``walletscope`` importable in local Python workers (needed by pandas UDFs).
 
-    Zips the installed package once per Spark context and adds it with
-    ``addPyFile``, which distributes it to every executor.
+    On a cluster the package is deployed with the job (installed on the
+    executors or passed with ``--py-files``), so nothing is done.  In local
+    mode the package is zipped once per Spark context and added with
+    ``addPyFile``.
     """
     import os
     import zipfile
 
     key = id(spark.sparkContext)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
