@@ -16,6 +16,7 @@ The pipeline mirrors what an analyst does when segmenting the base:
 
 from __future__ import annotations
 
+import datetime
 import json
 from dataclasses import dataclass
 
@@ -214,8 +215,11 @@ def segment_scoring(spark: SparkSession, tables: str, cutoff: str = "2025-07-01"
                     starts: int = 10) -> DataFrame:
     """Fit on customers last updated before ``cutoff``; score those updated on or after it."""
     customers, _ = cleaned_customers(spark, tables)
-    before = customers.where(F.col("updated_at") < F.to_timestamp(F.lit(cutoff)))
-    after = customers.where(F.col("updated_at") >= F.to_timestamp(F.lit(cutoff)))
+    # The cutoff is a UTC date; compare as an instant so the session time zone does not move it.
+    instant = datetime.datetime.fromisoformat(cutoff).replace(tzinfo=datetime.timezone.utc).timestamp()
+    boundary = F.timestamp_seconds(F.lit(int(instant)))
+    before = customers.where(F.col("updated_at") < boundary)
+    after = customers.where(F.col("updated_at") >= boundary)
     run = run_segmentation(spark, tables, k=k, starts=starts, customers=before, exact_silhouette=False)
     scored = score_customers(spark, after, f"{run.out_dir}/model")
     version = run.out_dir.rsplit("/", 1)[-1]

@@ -18,6 +18,11 @@ from walletscope.operators.insights import intent_of
 from walletscope.streaming.upsert import MergeOnReadTable
 
 
+def utc_date(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _counts_table(out_dir: str, compact_every: int = 8) -> MergeOnReadTable:
     return MergeOnReadTable(f"{out_dir}/counts", ["ask_date", "intent"], ["batch_id", "questions"], compact_every)
 
@@ -32,7 +37,7 @@ def run_intent_stream(spark: SparkSession, landing: str, schema, out_dir: str, c
     """Process every question file available in ``landing`` and stop (restartable)."""
     questions = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     counts = questions.select(
-        F.to_date(F.col("asked_at")).alias("ask_date"), intent_of(F.col("text")).alias("intent")
+        utc_date(F.col("asked_at")).alias("ask_date"), intent_of(F.col("text")).alias("intent")
     ).groupBy("ask_date", "intent").agg(F.count(F.lit(1)).alias("questions"))
     query = (
         counts.writeStream.outputMode("update")
