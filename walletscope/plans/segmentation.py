@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -29,7 +30,7 @@ from walletscope.operators import kmeans as km
 from walletscope.operators import naming, pca, selection, silhouette
 from walletscope.plans import customers as customer_sql
 from walletscope.plans.customers import cleaned_customers, geography
-from walletscope.session import run_dir
+from walletscope.session import run_dir, ship_package
 
 DEFAULT_SEEDS = [42 + i for i in range(10)]
 
@@ -96,16 +97,23 @@ def kmeans_fixed_start(spark: SparkSession, tables: str, k: int = 5, rounds: int
 
 
 def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), starts: int = 10,
-                   exact_silhouette: bool = True) -> DataFrame:
-    """Cost and silhouette for each k, to choose the number of segments."""
+                   exact_silhouette: bool = True, parallel_ks: int = 4) -> DataFrame:
+    """Cost and silhouette for each k, to choose the number of segments.
+
+    The fits for different k are independent jobs over the same persisted
+    vectors, so a few run at once to overlap their scheduling latency.
+    """
     customers, _ = segmentation_input(spark, tables)
     _, vectors = fitted_vectors(customers)
-    rows = []
-    for k in ks:
-        result = km.kmeans_best_of(vectors, k, DEFAULT_SEEDS[:starts])
+    ship_package(spark)
+
+    def evaluate(k: int) -> tuple[int, float, float]:
+        result = km.kmeans_best_of(vectors, k, DEFAULT_SEEDS[:starts], parallel_starts=max(1, 8 // parallel_ks))
         assigned = km.assign(vectors, result.centres)
-        score = silhouette.silhouette_value(assigned, exact=exact_silhouette)
-        rows.append((int(k), float(result.cost), score))
+        return int(k), float(result.cost), silhouette.silhouette_value(assigned, exact=exact_silhouette)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_ks)) as pool:
+        rows = list(pool.map(evaluate, ks))
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
 
 
