@@ -115,3 +115,12 @@ def test_csv_scan_detects_semicolons(spark, tmp_path):
     assert df.columns == ["age", "region", "monthly_income"]
     rows = sorted(map(tuple, df.collect()))
     assert rows == [(30, "Coast; North", 1000.5), (41, "Hills", 2000.0)]
+
+
+def test_ingest_restart_skips_uploads_already_written(spark, tables_small, tmp_path):
+    from walletscope.plans import uploads
+
+    out = str(tmp_path / "ingest")
+    first = uploads.ingest_uploads(spark, tables_small, out).count()
+    again = uploads.ingest_uploads(spark, tables_small, out).count()
+    assert first > 0 and again == first
