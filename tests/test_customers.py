@@ -1,4 +1,4 @@
-"""Hand-worked cases for customer cleaning, derivations, validation and rankings."""
+"""Hand-worked cases for customer cleaning, derivations, validation and rankings (rows made up for the test)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Model invariants: encoding, scaling, k-means, PCA, silhouette, segment naming."""
+"""Model invariants: encoding, scaling, k-means, PCA, silhouette, segment naming (points made up for the test)."""
 
 from __future__ import annotations
 

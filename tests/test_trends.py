@@ -1,4 +1,4 @@
-"""Hand-worked cases for growth, trend fits and forecasts, and the no-partition-dependence law."""
+"""Hand-worked cases for growth, trend fits and forecasts (series made up for the test), and partition independence."""
 
 from __future__ import annotations
 
