@@ -27,8 +27,9 @@ def test_income_class_bins_are_right_closed(spark):
 def test_churn_risk_relative_to_most_active(spark):
     df = spark.createDataFrame([(1, 0), (2, 5), (3, 10), (4, None)], "customer_id long, monthly_transactions long")
     got = {r[0]: r[1] for r in derive.derive_churn_risk(df).collect()}
-    assert got == {1: 1.0, 2: 0.65, 3: 0.30000000000000004, 4: 1.0} or all(
-        abs(got[k] - v) < 1e-12 for k, v in {1: 1.0, 2: 0.65, 3: 0.3, 4: 1.0}.items())
+    expected = {1: 1.0, 2: 0.65, 3: 0.3, 4: 1.0}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - v) < 1e-12 for k, v in expected.items())
     zeros = spark.createDataFrame([(1, 0), (2, 0)], "customer_id long, monthly_transactions long")
     assert [r[1] for r in derive.derive_churn_risk(zeros).collect()] == [1.0, 1.0]
 
