@@ -237,31 +237,31 @@ def segment_scoring(spark: SparkSession, tables: str, cutoff: str = "2025-07-01"
 
 # -- DuckDB SQL stating the encoding and scaling results, for tests ----------
 
-_TEXT = ["gender", "income_class", "region", "lifestyle", "device"]
-_FEATURES = ["age", "gender", "income_class", "monthly_income", "region", "monthly_transactions",
+TEXT_ORDER = ["gender", "income_class", "region", "lifestyle", "device"]
+FEATURE_ORDER = ["age", "gender", "income_class", "monthly_income", "region", "monthly_transactions",
              "avg_transaction_amount", "wallet_balance", "app_usage_days", "lifestyle", "device"]
 
 _ENCODED_CTE = customer_sql.LATEST_CUSTOMERS_CTE + """,
-texts AS (SELECT customer_id, """ + ", ".join(f"coalesce({c}, 'nan') AS {c}" for c in _TEXT) + """ FROM clean),
+texts AS (SELECT customer_id, """ + ", ".join(f"coalesce({c}, 'nan') AS {c}" for c in TEXT_ORDER) + """ FROM clean),
 codes AS (SELECT customer_id, """ + ", ".join(
-    f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" for c in _TEXT) + """ FROM texts),
+    f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" for c in TEXT_ORDER) + """ FROM texts),
 medians AS (SELECT """ + ", ".join(
-    f"median({c}::DOUBLE) AS {c}" for c in _FEATURES if c not in _TEXT) + """ FROM clean),
+    f"median({c}::DOUBLE) AS {c}" for c in FEATURE_ORDER if c not in TEXT_ORDER) + """ FROM clean),
 raw AS (
     SELECT c.customer_id, """ + ", ".join(
-        f"coalesce(c.{f}::DOUBLE, m.{f}) AS {f}" if f not in _TEXT else f"k.{f} AS {f}" for f in _FEATURES) + """
+        f"coalesce(c.{f}::DOUBLE, m.{f}) AS {f}" if f not in TEXT_ORDER else f"k.{f} AS {f}" for f in FEATURE_ORDER) + """
     FROM clean c JOIN codes k USING (customer_id), medians m
 ),
-moments AS (SELECT """ + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in _FEATURES) + """ FROM raw)
+moments AS (SELECT """ + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURE_ORDER) + """ FROM raw)
 """
 
 LABEL_ENCODE_SQL = _ENCODED_CTE + "\nUNION ALL\n".join(
-    f"SELECT customer_id, '{c}' AS feature, {c}::INT AS code FROM codes" for c in _TEXT
+    f"SELECT customer_id, '{c}' AS feature, {c}::INT AS code FROM codes" for c in TEXT_ORDER
 )
 
 STANDARDIZE_FEATURES_SQL = _ENCODED_CTE + "\nUNION ALL\n".join(
     f"SELECT customer_id, '{f}' AS feature, CASE WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z "
-    f"FROM raw, moments" for f in _FEATURES
+    f"FROM raw, moments" for f in FEATURE_ORDER
 )
 
 DUCKDB_SQL = {
