@@ -82,3 +82,15 @@ def test_exact_silhouette_matches_numpy_on_small_tables(spark, tables_small):
                                   "customer_id long, cluster int, features array<double>")
     assert abs(silhouette.silhouette_value(frame) - float(np.mean(scores))) < 1e-9
     assert abs(silhouette.silhouette_value(frame, exact=False) - float(np.mean(scores))) <= 0.05 * abs(np.mean(scores))
+
+
+def test_kmeans_cluster_laws_on_tables(spark, tables, standardised):
+    ids, z = standardised
+    got = segmentation.kmeans_cluster(spark, tables, k=5, starts=3).toPandas().sort_values("customer_id")
+    assert (got["customer_id"].to_numpy() == ids).all()
+    labels = got["cluster"].to_numpy()
+    assert sorted(set(labels)) == [0, 1, 2, 3, 4]  # every cluster non-empty
+    means = np.array([z[labels == c].mean(0) for c in range(5)])
+    d = ((z[:, None, :] - means[None, :, :]) ** 2).sum(-1)
+    assert (d[np.arange(len(z)), labels] <= d.min(1) + 1e-9).mean() > 0.999  # nearest own mean
+    assert [list(m) for m in means] == sorted(list(m) for m in means)  # numbered by sorted means
