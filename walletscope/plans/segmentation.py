@@ -58,8 +58,12 @@ def fitted_vectors(customers: DataFrame, groups: list[str] | None = None) -> tup
     """Fit the feature model and return it with the persisted standardised vectors."""
     features = selection.choose_features(customers, groups)
     model = feat.fit_feature_model(customers, features)
-    vectors = feat.feature_vectors(customers, model=model).persist(StorageLevel.MEMORY_AND_DISK)
-    return model, vectors
+    # Iterative fits pass over the vectors many times; one partition per core
+    # keeps per-round task overhead low whatever the session's shuffle width.
+    # (coalesce never raises the count, so narrower inputs are left alone).
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    vectors = feat.feature_vectors(customers, model=model).coalesce(cores)
+    return model, vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # -- single-step jobs -------------------------------------------------------
