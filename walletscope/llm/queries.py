@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.llm.exact_duplicates import exact_duplicates
+from walletscope.llm.near_duplicates import near_duplicates
 from walletscope.llm.packing import pack_documents
 from walletscope.llm.quality import score_quality, train_quality
 from walletscope.llm.secret_scan import RULES, scan_secrets
@@ -53,3 +54,9 @@ def duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     found = exact_duplicates(read_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates of every document, and which one stays."""
+    found = near_duplicates(read_table(spark, tables, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
