@@ -4,21 +4,20 @@ Every document gets 48 MinHash values over its word shingles, each cut to 8
 bits and stored as six chunks of eight.  Two signatures that differ in at most
 11 values have, by the pigeonhole principle, a chunk with at most one
 difference.  So each chunk is indexed once for each value that may be wrong,
-and every such pair meets under some key; most pairs up to ``max_distance``
-differences do as well.  Candidates within that distance are confirmed on their
-whole shingle sets.
-
-Groups are resolved without listing all their pairs: documents with equal sets
-count as one, and in a key with many members, these are first compared with
-one of them.  Only pairs that are still in different groups are then listed.
+and every such pair meets under some key.  Candidates whose sizes and profiles
+allow the similarity are confirmed on their whole shingle sets.
+
+Groups are resolved without listing all their pairs.  Documents with equal sets
+count as one.  The members of a key are first compared with its smallest one.
+Where that leaves different components, every pair across them is compared: one
+by one in small keys, and block against block in large ones, which yields no
+more links than it takes to connect the members.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import reduce
-from itertools import count
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from walletscope.llm.blocks import paired_blocks, spanning_labels
 from walletscope.llm.components import connected_components
 from walletscope.llm.storage import Workspace, join_by_key, text_slices, without_ids
 from walletscope.llm.words import mix, shingle_hashes
 
 CHUNKS = [f"chunk{i}" for i in range(6)]
+_RANGES = np.append(np.arange(256, dtype=np.uint64) << np.uint64(56), np.uint64((1 << 64) - 1))
 _SEEDS = mix(np.arange(1, 97, dtype=np.uint64))
 
 
@@ -43,20 +44,32 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return values.view("<i8")
 
 
+def profile(distinct: np.ndarray) -> np.ndarray:
+    """The smallest of a text's sorted shingles in each of 256 ranges, as 4 bits (0: none there), in 16 signed 64-bit numbers."""
+    at = distinct.searchsorted(_RANGES)
+    found = np.append(distinct, np.uint64(0))[at[:-1]]
+    short = np.where(at[:-1] < at[1:], (found & np.uint64(0xFFFFFFFF)) % np.uint64(15) + np.uint64(1), 0).astype(np.uint8)
+    return (short[::2] | short[1::2] << 4).view("<i8")
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, 1):
             shingles, before = shingle_hashes(part.column(1))
             sizes = np.zeros(part.num_rows, np.int64)
             digests: list[bytes | None] = [None] * part.num_rows
+            profiles: list[np.ndarray | None] = [None] * part.num_rows
             full = np.flatnonzero(np.diff(before))
             for i in full:
                 distinct = np.unique(shingles[before[i] : before[i + 1]])
-                sizes[i], digests[i] = len(distinct), hashlib.blake2b(distinct, digest_size=16).digest()
+                sizes[i], digests[i], profiles[i] = len(distinct), hashlib.blake2b(distinct, digest_size=16).digest(), profile(distinct)
             chunks = np.zeros((part.num_rows, 6), np.int64)
             if len(full):
                 chunks[full] = signatures(shingles, before[full])
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(digests, pa.binary()), *map(pa.array, chunks.T.copy())], ["id", "n_shingles", "digest", *CHUNKS])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(profiles, pa.list_(pa.int64())), *map(pa.array, chunks.T.copy())],
+                ["id", "n_shingles", "digest", "profile", *CHUNKS],
+            )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,75 +92,112 @@ def _keys() -> Column:
     ))
 
 
-def _distance(a: str, b: str) -> Column:
-    """How many of the 48 values differ."""
-
-    def differing(chunk: str) -> Column:
-        bits = F.col(f"{a}.{chunk}").bitwiseXOR(F.col(f"{b}.{chunk}"))
-        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift)).bitwiseAND(mask)
-        return F.bit_count(bits)
-
-    return reduce(Column.__add__, map(differing, CHUNKS))
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes of ``x`` and ``y`` allow the similarity and their profiles are at most 4 standard deviations short of it."""
+
+    def filled(bits: Column) -> Column:
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x1111111111111111))
+
+    share = percent / 100
+
+    def enough(total: Column) -> Column:
+        either, differing = F.shiftright(total, 16), total.bitwiseAND(0xFFFF)
+        return either - differing >= share * either - 4 * F.sqrt(share * (1 - share) * either)
+
+    # Both counts in one number: ranges filled on either side, and those that differ.
+    counts = F.zip_with("x.profile", "y.profile", lambda a, b: filled(a.bitwiseOR(b)) * 65536 + filled(a.bitwiseXOR(b)))
+    sizes = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    return sizes & F.aggregate(counts, F.lit(0).cast("int"), lambda total, n: total + n, enough)
+
+
+def _shingle_sets(ws: Workspace, texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole shingle set of each text whose id is listed."""
+    schema = T.StructType([texts.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return ws.save(join_by_key(texts, ws.save(ids.distinct()), "id", "left_semi").mapInArrow(_sets, schema))
+
+
+def _confirmed(ws: Workspace, texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough on whole sets."""
+    sets = _shingle_sets(ws, texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    first = join_by_key(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), pairs, "a", "inner")
+    both = first.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return ws.save(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+
+
+def _block_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that connect the similar members of two blocks of a key."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, component = rows["id"].combine_chunks(), rows["component"].to_numpy()
+        lists = rows["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        _, shingle, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        common = times[shingle] > 1
+        owner, shingle = owner[common], (np.cumsum(times > 1) - 1)[shingle[common]]
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        low = rows["block"].to_numpy() == rows["low"].to_numpy()
+        left = np.flatnonzero(low)
+        right = left if rows["low"][0] == rows["high"][0] else np.flatnonzero(~low)
+        shared = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+            i, j = shingle.searchsorted([start, start + 4096])
+            held = np.zeros((len(sizes), 4096), np.float32)
+            held[owner[i:j], shingle[i:j] - start] = 1
+            shared += held[left] @ held[right].T
+        linked = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+        # Members that are connected already count as linked, so that only new connections come out.
+        linked |= component[left][:, None] == component[right]
+        of_rows, of_columns = spanning_labels(linked)
+        member, centre = np.concatenate([left, right]), np.concatenate([of_rows, of_columns])
+        new = centre < len(left)
+        member, centre = member[new], left[centre[new]]
+        new = component[member] != component[centre]
+        _, once = np.unique(np.stack([component[member[new]], component[centre[new]]]), axis=1, return_index=True)
+        return pa.table({"a": ids.take(pa.array(member[new][once])), "b": ids.take(pa.array(centre[new][once]))})
+
+    return compare
+
+
+def _link(ws: Workspace, classes: DataFrame, texts: DataFrame, percent: int, small: int = 16, block: int = 512) -> DataFrame:
+    """The component of each class that is linked with a smaller one.
+
+    Keys of up to ``small`` members are compared pair by pair, others in blocks
+    of about ``block`` members.
+    """
+    sketches = classes.select("id", "n_shingles", "profile")
+    postings = classes.select(F.explode(_keys()).alias("key"), "id")
+    keys = ws.save(postings.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("centre")).where("members > 1"))
+    members = ws.save(postings.join(keys, "key"))
 
+    pairs = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id")).where(_may_be_similar(percent))
+    tested = ws.save(near.select("a", "b"))
+    links = _confirmed(ws, texts, tested, percent)
+    components = connected_components(ws, links)
 
-class _Confirmation:
-    """Tells which pairs of classes are similar enough, on whole sets."""
+    labelled = members.select("key", "id", "members").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    divided = ws.save(labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("key"))
+    rest = ws.save(labelled.join(divided, "key"))
 
-    def __init__(self, ws: Workspace, texts: DataFrame, classes: DataFrame, percent: int, max_distance: int):
-        self.ws, self.texts, self.classes, self.percent, self.max_distance = ws, texts, classes, percent, max_distance
+    few = ws.save(rest.where(F.col("members") <= small).join(sketches, "id"))
+    x, y = few.alias("x"), few.alias("y")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar(percent))
+    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    links = links.union(_confirmed(ws, texts, ws.save(pairs.join(tested, ["a", "b"], "left_anti")), percent))
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
-        a, b = self.classes.alias("x"), self.classes.alias("y")
-        near = self.ws.save(
-            pairs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id"))
-            .where(_distance("x", "y") <= self.max_distance).select("a", "b")
-        )
-        ids = self.ws.save(near.select(F.col("a").alias("id")).union(near.select("b")).distinct())
-        schema = T.StructType([self.texts.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
-        sets = self.ws.save(join_by_key(self.texts, ids, "id", "left_semi").mapInArrow(_sets, schema))
-        first = join_by_key(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), near, "a", "inner")
-        both = first.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return self.ws.save(both.where(100 * common >= self.percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    many = rest.where(F.col("members") > small)
+    many = paired_blocks(many.join(_shingle_sets(ws, texts, many.select("id")), "id"), "id", F.ceil(F.col("members") / block))
+    schema = T.StructType([T.StructField(c, texts.schema["id"].dataType) for c in "ab"])
+    links = links.union(ws.save(many.groupBy("key", "low", "high").applyInArrow(_block_links(percent), schema)))
+    return connected_components(ws, links)
 
 
-def _link(ws: Workspace, classes: DataFrame, confirm: _Confirmation, star_rounds: int = 6) -> DataFrame | None:
-    """The component of each class that is linked with a smaller one; None if no two are linked."""
-    postings = classes.select(F.explode(_keys()).alias("key"), "id")
-    shared = ws.save(postings.groupBy("key").count().where("count > 1").select("key"))
-    members = ws.save(postings.join(shared, "key").select("key", "id", F.col("id").alias("component")))
-    links = tested = components = None
-    for turn in count():
-        sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-        keys = ws.save(
-            sizes.groupBy("key").agg(F.sum("n").alias("members"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-            .where("pairs > 0")
-        )
-        total = keys.agg(F.sum("pairs").alias("pairs"), F.sum("members").alias("members")).first()
-        if not total.pairs:
-            return components
-        members = ws.save(members.join(keys.select("key"), "key"))
-        last = total.pairs <= 4 * total.members or turn == star_rounds
-        x, y = members.alias("x"), members.alias("y")
-        if last:  # every pair that is still in different components
-            pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")))
-        else:  # every member with one of its key, another one each turn
-            rank = F.xxhash64("id", F.lit(turn))
-            centres = ws.save(members.groupBy("key").agg(F.min_by(F.struct("id", "component"), rank).alias("centre")).select("key", "centre.*"))
-            pairs = x.join(centres.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")))
-        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        pairs = ws.save(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
-        tested = tested.union(pairs) if tested else pairs
-        found = confirm(pairs)
-        links = links.union(found) if links else found
-        components = connected_components(ws, links)
-        if last:
-            return components
-        members = ws.save(members.drop("component").join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")))
-
-
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, max_distance: int = 16) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85) -> DataFrame:
     """The group of near-duplicates of every row of ``docs``.
 
     A text's set is its distinct 5-word shingles (A-Z as a-z), or its whole word
@@ -160,16 +210,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = T.StructType([texts.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in CHUNKS)])
+    schema = T.StructType([texts.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("profile", T.ArrayType(T.LongType())), *(T.StructField(c, T.LongType()) for c in CHUNKS)])
     sketches = ws.save(texts.mapInArrow(_sketch, schema))
     classes = ws.save(
-        sketches.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in CHUNKS))
+        sketches.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "profile", *CHUNKS)))
     )
-    components = _link(ws, classes, _Confirmation(ws, texts, classes, percent, max_distance))
-    same = classes.select("digest", F.col("id").alias("component"))
-    if components:
-        found = components.select(F.col("id").alias("component"), F.col("component").alias("smallest"))
-        same = ws.save(same.join(found, "component", "left").select("digest", F.coalesce("smallest", "component").alias("component")))
+    components = _link(ws, classes, texts, percent)
+    smallest = components.select("id", F.col("component").alias("smallest"))
+    same = ws.save(classes.join(smallest, "id", "left").select("digest", F.coalesce("smallest", "id").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return ws.finish(
         sketches.select("id", "n_shingles", "digest").join(same, "digest", "left")
