@@ -16,9 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from walletscope.llm.storage import Workspace, text_slices, without_ids
+from walletscope.llm.storage import Workspace, keyed_schema, text_slices, without_ids
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +65,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     ``2 / counters`` of the rows hold is resolved by broadcast.
     """
     ws = Workspace(docs.sparkSession, "exact-duplicates")
-    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), T.StructField("digest", T.BinaryType())])
+    schema = keyed_schema(docs, id_column, "digest binary")
     digests = ws.save(docs.select(id_column, text_column).mapInArrow(_digests, schema))
     candidates = (
         digests.select("digest").mapInArrow(_summary(counters), "digest binary, n long")

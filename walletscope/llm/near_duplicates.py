@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from walletscope.llm.blocks import paired_blocks, spanning_labels
 from walletscope.llm.components import connected_components
-from walletscope.llm.storage import Workspace, join_by_key, text_slices, without_ids
+from walletscope.llm.storage import Workspace, join_by_key, keyed_schema, text_slices, without_ids
 from walletscope.llm.words import mix, shingle_hashes
 
 CHUNKS = [f"chunk{i}" for i in range(6)]
@@ -114,7 +114,7 @@ def _may_be_similar(percent: int) -> Column:
 
 def _shingle_sets(ws: Workspace, texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The whole shingle set of each text whose id is listed."""
-    schema = T.StructType([texts.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    schema = keyed_schema(texts, "id", "shingles array<long>")
     return ws.save(join_by_key(texts, ws.save(ids.distinct()), "id", "left_semi").mapInArrow(_sets, schema))
 
 
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = T.StructType([texts.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("profile", T.ArrayType(T.LongType())), *(T.StructField(c, T.LongType()) for c in CHUNKS)])
+    schema = keyed_schema(texts, "id", ", ".join(["n_shingles long, digest binary, profile array<long>", *(f"{c} long" for c in CHUNKS)]))
     sketches = ws.save(texts.mapInArrow(_sketch, schema))
     classes = ws.save(
         sketches.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "profile", *CHUNKS)))

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
+from walletscope.llm.storage import keyed_schema
 from walletscope.session import ship_package
 
 #: How a byte-level BPE tokenizer splits text before it merges bytes.
@@ -163,5 +163,5 @@ def pack_documents(
     """
     ship_package(docs.sparkSession)
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType)]).add("start", "long").add("length", "long").add("tokens", "binary").add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
+    schema = keyed_schema(docs, id_column, "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
     return docs.select(id_column, text_column).mapInArrow(_packer(ranks, capacity, least, group, end_id), schema)

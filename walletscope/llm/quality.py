@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from walletscope.llm.storage import text_slices, without_ids
+from walletscope.llm.storage import keyed_schema, text_slices, without_ids
 from walletscope.llm.words import text_bytes, word_hashes
 from walletscope.session import ship_package
 
@@ -160,7 +159,7 @@ def score_quality(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     with the tasks.
     """
     ship_package(docs.sparkSession)
-    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), T.StructField("score", T.DoubleType())])
+    schema = keyed_schema(docs, id_column, "score double")
     return docs.select(id_column, text_column, *metadata).mapInArrow(_scorer(model), schema)
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.llm.exact_duplicates import exact_duplicates
+from walletscope.llm.licenses import scan_licenses
+from walletscope.llm.line_chunks import remove_repeated_chunks
 from walletscope.llm.near_duplicates import near_duplicates
+from walletscope.llm.near_vectors import near_vectors
 from walletscope.llm.packing import pack_documents
 from walletscope.llm.quality import score_quality, train_quality
 from walletscope.llm.secret_scan import RULES, scan_secrets
+from walletscope.llm.subwords import encode_subwords
 from walletscope.llm.warc import read_archives, write_archives
 from walletscope.session import read_table, run_dir
 
@@ -60,3 +66,27 @@ def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one stays."""
     found = near_duplicates(read_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The links and the group of every embedding, and which one stays."""
+    found = near_vectors(read_table(spark, tables, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"), "kept")
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document names or quotes, and where."""
+    found = scan_licenses(read_table(spark, tables, "documents"))
+    licenses = F.array_sort(F.array_distinct("matches.license"))
+    return found.select(F.col("id").alias("doc_id"), licenses.alias("licenses"), "matches")
+
+
+def subword_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document in subword ids, and whether these decode to the same text."""
+    found = encode_subwords(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_ids"), "ids", "restored")
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return remove_repeated_chunks(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from walletscope.session import run_dir, ship_package
 
@@ -15,6 +16,11 @@ from walletscope.session import run_dir, ship_package
 BROADCAST_KEYS = 2_000_000
 
 
+def keyed_schema(df: DataFrame, id_column: str, rest: str) -> T.StructType:
+    """A column ``id`` of the type that ``id_column`` has, then the columns of ``rest``."""
+    return T.StructType([T.StructField("id", df.schema[id_column].dataType), *T.StructType.fromDDL(rest).fields])
+
+
 class Workspace:
     """Tables that one run writes below the shared folder.
 
