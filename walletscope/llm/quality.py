@@ -80,17 +80,17 @@ def scores(model: Model, found: np.ndarray, values: np.ndarray, starts: np.ndarr
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit(found: np.ndarray, values: np.ndarray, starts: np.ndarray, labels: np.ndarray, size: int, rank: int = 4, steps: int = 120, rate: float = 0.05, decay: float = 1e-4) -> Model:
+def fit(found: np.ndarray, values: np.ndarray, starts: np.ndarray, labels: np.ndarray, size: int, rank: int = 4, steps: int = 100, rate: float = 0.05, decay: float = 1e-4) -> Model:
     """Fit the machine to labelled texts by gradient steps on the mean logistic loss."""
     rng = np.random.default_rng(7)
-    theta = np.concatenate([np.zeros((size, 1)), rng.normal(0, 0.05, (size, rank))], 1)  # weight, then vector
+    theta = np.concatenate([np.zeros((size, 1)), rng.normal(0, 0.05, (size, rank))], 1).astype(np.float32)  # weight, then vector
     bias, moment, spread = 0.0, np.zeros_like(theta), np.zeros_like(theta)
     row = np.repeat(np.arange(len(labels)), np.diff(starts))
     order = np.argsort(found, kind="stable")
     used, first = np.unique(found[order], return_index=True)
     for step in range(1, steps + 1):
         model = Model(bias, theta[:, 0], theta[:, 1:])
-        error = (scores(model, found, values, starts) - labels) / len(labels)
+        error = ((scores(model, found, values, starts) - labels) / len(labels)).astype(np.float32)
         weighted = model.vectors[found] * values[:, None]
         sums = np.add.reduceat(weighted, starts[:-1])
         scale = (error[row] * values)[:, None]
@@ -100,7 +100,7 @@ def fit(found: np.ndarray, values: np.ndarray, starts: np.ndarray, labels: np.nd
         spread[used] = 0.99 * spread[used] + 0.01 * gradient**2
         theta[used] -= rate * (moment[used] / (1 - 0.9**step)) / (np.sqrt(spread[used] / (1 - 0.99**step)) + 1e-8)
         bias -= rate * 10 * error.sum()
-    return Model(float(bias), theta[:, 0].astype(np.float32), theta[:, 1:].astype(np.float32))
+    return Model(float(bias), theta[:, 0].copy(), theta[:, 1:].copy())
 
 
 def _featuriser(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def _featuriser(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_quality(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
-    metadata: tuple[str, ...] = ("n_chars",), max_rows: int = 4000,
+    metadata: tuple[str, ...] = ("n_chars",), max_rows: int = 3000,
 ) -> Model:
     """Fit the classifier on at most ``max_rows`` labelled texts, chosen by a hash of their id.
 
@@ -138,7 +138,7 @@ def train_quality(
     lists = rows["found"].combine_chunks()
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     found, values = lists.flatten().to_numpy(), rows["weights"].combine_chunks().flatten().to_numpy()
-    return fit(found.astype(np.int64), values.astype(float), starts, rows["label"].to_numpy(), WORD_BUCKETS + (STATISTICS + len(metadata)) * BINS)
+    return fit(found.astype(np.int64), values, starts, rows["label"].to_numpy(), WORD_BUCKETS + (STATISTICS + len(metadata)) * BINS)
 
 
 def _scorer(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

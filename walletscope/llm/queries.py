@@ -88,5 +88,6 @@ def subword_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds."""
-    return remove_repeated_chunks(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+    """How many lines every document loses to passages that an earlier one holds, and a digest of what stays."""
+    found = remove_repeated_chunks(read_table(spark, tables, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "removed_lines", F.length("text").alias("kept_chars"), F.sha2("text", 256).alias("text_sha256"))

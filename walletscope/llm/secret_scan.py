@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletscope.llm.storage import Workspace, join_by_key
+from walletscope.llm.storage import Workspace, join_by_key, text_slices
 from walletscope.session import ship_package
 
 
@@ -61,8 +61,9 @@ def _scanner(rules: tuple[Rule, ...]) -> Callable[[Iterator[pa.RecordBatch]], It
         compiled = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
         version = rules_version(rules)
         for batch in batches:
-            found = pa.array([find_secrets(text.as_py() or "", compiled) for text in batch.column(1)], _FINDINGS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([version] * batch.num_rows), found], ["blob", "rules", "findings"])
+            for part in text_slices(batch, 1):
+                found = pa.array([find_secrets(text or "", compiled) for text in part.column(1).to_pylist()], _FINDINGS)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([version] * part.num_rows), found], ["blob", "rules", "findings"])
 
     return scan
 

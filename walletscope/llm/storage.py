@@ -71,11 +71,15 @@ def without_ids(docs: DataFrame, removed: DataFrame, id_column: str = "doc_id")
     return join_by_key(docs, removed.select(id_column), id_column, "left_anti")
 
 
-def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold about ``max_bytes`` of text, a longer text alone."""
+def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows that hold about ``max_bytes`` of text, a longer text alone.
+
+    Freed memory goes back to the system at the end, as workers live on between tasks.
+    """
     ends = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column(column)), 0).cast(pa.int64())).to_numpy(zero_copy_only=False)
     start, base = 0, 0
     while start < batch.num_rows:
         stop = max(start + 1, int(ends.searchsorted(base + max_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start, base = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()
