@@ -23,7 +23,8 @@ def paired_blocks(members: DataFrame, id_column: str, blocks: Column) -> DataFra
 def spanning_labels(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label the rows and columns of a link matrix by connected component.
 
-    A component's label is its first row.  Columns without a link get the label ``len(linked)``.
+    Where rows and columns are the same members, the diagonal must be set.  A
+    component's label is its first row.  Columns without a link get the label ``len(linked)``.
     """
     none = len(linked)
     rows, columns = np.arange(none), np.full(linked.shape[1], none)

@@ -57,13 +57,13 @@ def remove_repeated_chunks(
     place = F.struct("id", "version", "start")
     hashes = ws.save(chunks.select("id", "version", "start", F.xxhash64("chunk").alias("hash")))
     repeated = ws.save(hashes.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash", "first"))
-    texts = ws.save(join_by_key(chunks.withColumn("hash", F.xxhash64("chunk")), repeated, "hash", "inner"))
+    texts = ws.save(join_by_key(chunks.withColumn("hash", F.xxhash64("chunk")), repeated, "hash", "inner", 500_000))
     first = texts.where(F.col("first") == place).select("hash", F.col("chunk").alias("original")).distinct()
     copies = texts.where(F.col("first") != place).join(first, "hash").where(F.col("chunk") == F.col("original"))
     removed = ws.save(copies.select("version", "start", "end").distinct().groupBy("version").agg(F.collect_list(F.struct("start", "end")).alias("removed")))
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("version"))
-    rows = join_by_key(rows, removed, "version", "left", 500_000)
+    rows = join_by_key(rows, removed, "version", "left", 200_000)
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("removed", lambda r: (i >= r.start) & (i <= r.end)))
     lines = F.aggregate("removed", F.lit(0), lambda total, r: total + r.end - r.start + 1)
     return rows.select("id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), F.coalesce(lines, F.lit(0)).alias("removed_lines"))

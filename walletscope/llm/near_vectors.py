@@ -31,14 +31,21 @@ def unit_vectors(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at[usable], values / np.linalg.norm(values, axis=1)[:, None]
 
 
-def choose_pivots(vectors: DataFrame, number: int) -> np.ndarray:
-    """Up to ``number`` distinct usable vectors, by a hash of their id; of those sampled, the commonest length counts."""
+def choose_pivots(vectors: DataFrame, number: int, apart: float = 0.7) -> np.ndarray:
+    """Up to ``number`` usable vectors from the ``2 * number`` with the smallest hash of their id.
+
+    No two have a cosine of ``apart`` or more: pivots within a large group of
+    near-duplicates would be in another order for each of its members.  The
+    commonest length of the sample counts.
+    """
     rows = vectors.where(F.size("vector") > 0).orderBy(F.xxhash64("id"), "id").limit(2 * number).select("vector").toArrow()["vector"].combine_chunks()
     lengths = pc.list_value_length(rows).to_numpy(zero_copy_only=False)
-    if not len(lengths):
-        return np.zeros((0, 1))
-    size = int(np.bincount(lengths).argmax())
-    return np.unique(unit_vectors(rows, size)[1], axis=0)[:number]
+    size = int(np.bincount(lengths).argmax()) if len(lengths) else 1
+    pivots, count = np.zeros((number, size)), 0
+    for vector in unit_vectors(rows, size)[1]:
+        if count < number and (pivots[:count] @ vector < apart).all():
+            pivots[count], count = vector, count + 1
+    return pivots[:count]
 
 
 def _describer(pivots: np.ndarray, nearest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -65,11 +72,11 @@ def _list_links(number: int, least: float, shared: int) -> Callable[[pa.Table],
         same = rows["low"][0] == rows["high"][0]
         right = left if same else np.flatnonzero(~low)
         linked = (held[left] @ held[right].T >= shared) & (vectors[left] @ vectors[right].T >= least)
+        of_rows, of_columns = spanning_labels(linked | np.eye(len(left), dtype=bool) if same else linked)
         if same:
             np.fill_diagonal(linked, False)
         # A pair meets in the list of every pivot it shares; the first of these counts it.
         first = linked & (held[left][:, :pivot] @ held[right][:, :pivot].T == 0)
-        of_rows, of_columns = spanning_labels(linked)
         member, centre, links = left, of_rows, first.sum(1)
         if not same:
             member, centre, links = np.concatenate([left, right]), np.concatenate([of_rows, of_columns]), np.concatenate([links, first.sum(0)])

@@ -121,7 +121,8 @@ def train_quality(
     """Fit the classifier on at most ``max_rows`` labelled texts, chosen by a hash of their id.
 
     ``labels`` holds ids and 0/1 labels; null labels are skipped.  The sample's
-    features, some 2 kB a text, are fitted in the driver.
+    features, some 2 kB a text, are fitted in the driver.  Without any labelled
+    text, every score is 0.5.
     """
     ship_package(docs.sparkSession)
     sample = (
@@ -133,12 +134,13 @@ def train_quality(
         docs.join(F.broadcast(sample), id_column).select("__label", text_column, *metadata)
         .mapInArrow(_featuriser, "label int, found array<int>, weights array<float>").toArrow().combine_chunks()
     )
+    size = WORD_BUCKETS + (STATISTICS + len(metadata)) * BINS
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn from")
+        return Model(0.0, np.zeros(size, np.float32), np.zeros((size, 1), np.float32))
     lists = rows["found"].combine_chunks()
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     found, values = lists.flatten().to_numpy(), rows["weights"].combine_chunks().flatten().to_numpy()
-    return fit(found.astype(np.int64), values, starts, rows["label"].to_numpy(), WORD_BUCKETS + (STATISTICS + len(metadata)) * BINS)
+    return fit(found.astype(np.int64), values, starts, rows["label"].to_numpy(), size)
 
 
 def _scorer(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
