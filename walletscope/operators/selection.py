@@ -29,10 +29,10 @@ def filter_domains(customers: DataFrame) -> DataFrame:
 
 
 def filter_regions(customers: DataFrame, regions: list[str] | None) -> DataFrame:
-    """Customers in ``regions``; an empty or missing list keeps everyone."""
+    """Customers in ``regions``, whatever the case and outer spaces; an empty or missing list keeps everyone."""
     if not regions:
         return customers
-    return customers.where(F.col("region").isin(list(regions)))
+    return customers.where(F.lower(F.trim("region")).isin([r.strip().lower() for r in regions]))
 
 
 def filter_age_range(customers: DataFrame, lo: float | None = None, hi: float | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def varying_numeric_list(
     if not numeric:
         return []
     stats = column_stats(df, numeric)
-    return [c for c in numeric[:cap] if stats[c]]
+    return [c for c in numeric if stats[c]][:cap]
 
 
 def varying_numeric_columns(df: DataFrame, cap: int = 12) -> DataFrame:

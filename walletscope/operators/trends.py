@@ -80,8 +80,8 @@ def linear_forecast(
     order: str = MONTH,
 ) -> DataFrame:
     """Per key and step h = 1..horizon: step_date, forecast and a +/- z * band_scale * sigma band."""
-    if not 1 <= horizon <= 120:
-        raise ValueError("horizon must be a positive number of steps")
+    if not 1 <= horizon <= 12:
+        raise ValueError("horizon must be 1 to 12 steps")
     fits = fits_with_last(series, keys, [measure], order)
     return forecast_rows(fits, keys, measure, horizon, step_days, band_scale, z)
 

@@ -30,14 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting points at storage every executor can reach, and
-    all intermediate tables and stream checkpoints go below it.  Only when it
-    is unset (a laptop or a test run) do we create a private folder and
-    register it as the checkpoint directory.
+    all intermediate tables and stream checkpoints go below it.  Only in local
+    mode may it be unset; a private folder is then made and registered as the
+    checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="walletscope-")
         spark.conf.set("spark.checkpoint.dir", configured)
     jsc_dir = spark.sparkContext.getCheckpointDir()

@@ -22,21 +22,16 @@ def latest_customers(versions: DataFrame, key: str = CUSTOMER_KEY, version: str
     """One row per customer: the version with the largest ``updated_at``.
 
     Rows sharing key and version are identical copies, so any of them may be
-    kept.  Written as a hash aggregate (``max_by`` over a struct of the other
-    columns) rather than a ranking window: the aggregate combines map-side, so
-    a customer with many versions never lands whole in one sort buffer.
-    ``columns`` limits the carried columns; the optimizer cannot prune fields
-    inside the aggregated struct, so naming them keeps the Parquet scan narrow.
+    kept.  Written as an aggregate (``max_by`` for each column) rather than a
+    ranking window: it combines map-side, so a customer with many versions never
+    lands whole in one sort buffer, and the optimizer drops the columns that
+    nobody reads, down to the Parquet scan.  ``columns`` limits them by name.
     """
     if columns is not None:
         versions = versions.select(key, version, *[c for c in columns if c not in (key, version)])
-    others = [c for c in versions.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        versions.groupBy(key)
-        .agg(F.max_by(packed, F.col(version)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    return versions.groupBy(key).agg(*[
+        (F.max(version) if c == version else F.max_by(c, version)).alias(c) for c in versions.columns if c != key
+    ])
 
 
 @dataclass(frozen=True)
