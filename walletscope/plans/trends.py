@@ -7,7 +7,7 @@ category series built from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
@@ -35,6 +35,14 @@ def category_growth(spark: SparkSession, tables: str) -> DataFrame:
     return trends.category_growth(_series(spark, tables))
 
 
+def city_category_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Three-month growth per city and category, with each city's place within the category."""
+    keys = ["city", "category"]
+    growth = trends.category_growth(monthly_series(current_reports(read_table(spark, tables, "category_reports")), keys), keys)
+    place = Window.partitionBy("category").orderBy(F.desc("growth_pct"), "city")
+    return growth.select(*keys, "growth_pct", F.row_number().over(place).cast("int").alias("rank_no"))
+
+
 def linear_trend_fit(spark: SparkSession, tables: str) -> DataFrame:
     return trends.linear_trend_fit(_series(spark, tables), ["category"], ["txn_count", "txn_amount"])
 
