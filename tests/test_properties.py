@@ -36,7 +36,8 @@ def test_stored_model_scores_unseen_values_and_missing_numbers(spark, tmp_path):
     path = str(tmp_path / "model")
     feat.save_model(spark, model, path, {"centres": [[0.0, 0.0]]})
     loaded, extra = feat.load_model(spark, path)
-    assert loaded == model and extra == {"centres": [[0.0, 0.0]]}
+    assert sorted(map(tuple, loaded.codes.collect())) == [("device", "Android", 0), ("device", "iOS", 1)]
+    assert (loaded.medians, loaded.means, loaded.sds) == (model.medians, model.means, model.sds) and extra == {"centres": [[0.0, 0.0]]}
     new = spark.createDataFrame([(9, "KaiOS", None)], "customer_id long, device string, x double")
-    row = new.select(loaded.code("device").alias("code"), loaded.raw("x").alias("x")).first()
+    row = loaded.encoded(new).select(loaded.raw("device").alias("code"), loaded.raw("x").alias("x")).first()
     assert row["code"] == -1.0 and row["x"] == loaded.medians["x"] == 2.0

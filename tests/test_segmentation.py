@@ -48,6 +48,16 @@ def test_tiled_silhouette_matches_brute_force(spark):
     assert abs(got - brute_silhouette(pts, lab)) < 1e-9
 
 
+def test_sampled_silhouette_goes_on_beyond_the_broadcast(spark):
+    """Clusters that hardly differ need nearly all customers as anchors."""
+    rng = np.random.default_rng(8)
+    pts, lab = rng.normal(size=(300, 2)), rng.integers(0, 3, 300)
+    df = vectors_frame(spark, pts, lab)
+    got = silhouette.silhouette_sampled(df, pilot=20, max_broadcast=50).first()["silhouette"]
+    exact = brute_silhouette(pts, lab)
+    assert abs(got - exact) <= 0.05 * abs(exact)
+
+
 def test_label_codes_follow_code_point_order(spark):
     df = spark.createDataFrame([(1, "iOS"), (2, "KaiOS"), (3, "Android"), (4, None)], "customer_id long, device string")
     model = feat.fit_feature_model(df, ["device"])

@@ -121,6 +121,10 @@ def test_ingest_restart_skips_uploads_already_written(spark, tables_small, tmp_p
     from walletscope.plans import uploads
 
     out = str(tmp_path / "ingest")
-    first = uploads.ingest_uploads(spark, tables_small, out).count()
-    again = uploads.ingest_uploads(spark, tables_small, out).count()
-    assert first > 0 and again == first
+    first = uploads.ingest_uploads(spark, tables_small, out)
+    rows, refused = first.count(), uploads.ingested(spark, out, "quarantine").count()
+    # A run that stopped after it wrote its records, before its quarantined lines.
+    first.write.parquet(f"{out}/records/run=stopped")
+    for _ in range(2):
+        assert uploads.ingest_uploads(spark, tables_small, out).count() == rows > 0
+        assert uploads.ingested(spark, out, "quarantine").count() == refused > 0

@@ -2,57 +2,51 @@
 
 A :class:`FeatureModel` holds what a fit learned: the ordinal code of every
 text value, the median used for missing numbers, and each feature's mean and
-population standard deviation.  It is model-sized (a few values per
-feature), so it lives on the Spark driver, is applied as column expressions,
-and can be stored as JSON to score new customers later.
+population standard deviation.  The codes are a stored table that is joined to
+the customers, as text features may have any number of values; the rest is a
+few numbers per feature.  A model can be stored to score new customers later.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
+from walletscope.operators.quantiles import exact_medians
 from walletscope.operators.selection import choose_features
+from walletscope.session import stored
 
 MISSING_TEXT = "nan"
 UNSEEN_CODE = -1
-# Text features are categorical; refuse to inline an encoding bigger than this.
-MAX_DISTINCT_TEXT = 100_000
 
 
 @dataclass
 class FeatureModel:
     features: list[str]
-    text_codes: dict[str, dict[str, int]] = field(default_factory=dict)
+    text: list[str] = field(default_factory=list)
+    codes: DataFrame | None = None  # feature, value, code
     medians: dict[str, float | None] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     sds: dict[str, float] = field(default_factory=dict)
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
-
-    @staticmethod
-    def from_json(text: str) -> "FeatureModel":
-        return FeatureModel(**json.loads(text))
-
-    # -- column expressions -------------------------------------------------
-    def code(self, name: str) -> Column:
-        """0-based rank of the text value among the fitted values; unseen -> -1."""
-        codes = self.text_codes[name]
-        value = F.coalesce(F.col(name).cast("string"), F.lit(MISSING_TEXT))
-        lookup = F.create_map(*[x for k, v in sorted(codes.items()) for x in (F.lit(k), F.lit(v))])
-        return F.coalesce(F.try_element_at(lookup, value), F.lit(UNSEEN_CODE)).cast("double")
-
+    def encoded(self, customers: DataFrame) -> DataFrame:
+        """``customers`` with each text feature as the 0-based rank of its value among the fitted ones; unseen -> -1."""
+        for c in self.text:
+            codes = self.codes.where(F.col("feature") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+            customers = (
+                customers.join(codes, F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)) == F.col("_value"), "left")
+                .withColumn(c, F.coalesce("_code", F.lit(UNSEEN_CODE)).cast("double")).drop("_value", "_code")
+            )
+        return customers
+
+    # -- expressions over encoded customers ----------------------------------
     def raw(self, name: str) -> Column:
-        """The encoded (text) or imputed (numeric) value before standardising."""
-        if name in self.text_codes:
-            return self.code(name)
-        med = self.medians.get(name)
-        return F.coalesce(F.col(name).cast("double"), F.lit(med).cast("double"))
+        """The code (text) or imputed value (numeric) before standardising."""
+        return F.coalesce(F.col(name).cast("double"), F.lit(self.medians.get(name)).cast("double"))
 
     def z(self, name: str) -> Column:
         sd = self.sds.get(name) or 0.0
@@ -64,23 +58,24 @@ class FeatureModel:
         return F.array(*[self.z(c) for c in self.features])
 
 
+def text_codes(customers: DataFrame, text: list[str]) -> DataFrame:
+    """feature, value and code: the ordinal codes of all values of the text features."""
+    values = F.array(*(F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)).alias("value")) for c in text))
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1
+    return customers.select(F.explode(values).alias("v")).select("v.*").distinct().withColumn("code", rank)
+
+
 def fit_feature_model(customers: DataFrame, features: list[str]) -> FeatureModel:
-    """Learn codes, medians, means and deviations in two aggregate jobs."""
+    """Learn codes, medians, means and deviations."""
     text = [c for c in features if c in vocab.TEXT_FEATURES or dict(customers.dtypes)[c] == "string"]
     numeric = [c for c in features if c not in text]
-    first = customers.agg(
-        *[F.collect_set(F.coalesce(F.col(c), F.lit(MISSING_TEXT))).alias(c) for c in text],
-        *[F.median(F.col(c).cast("double")).alias(c) for c in numeric],
-    ).first()
-    model = FeatureModel(list(features))
-    for c in text:
-        values = sorted(first[c])
-        if len(values) > MAX_DISTINCT_TEXT:
-            raise ValueError(f"text feature {c} has {len(values)} distinct values; too many to encode")
-        model.text_codes[c] = {v: i for i, v in enumerate(values)}
-    for c in numeric:
-        model.medians[c] = first[c]
-    moments = customers.agg(
+    model = FeatureModel(list(features), text)
+    if text:
+        model.codes = stored(text_codes(customers, text), "text-codes")
+    if numeric:
+        found = exact_medians(customers, [], {c: c for c in numeric}).first()
+        model.medians = {c: found[c] for c in numeric}
+    moments = model.encoded(customers).agg(
         *[F.avg(model.raw(c)).alias(f"m_{c}") for c in features],
         *[F.stddev_pop(model.raw(c)).alias(f"s_{c}") for c in features],
     ).first()
@@ -104,14 +99,13 @@ def feature_vectors(
             features = choose_features(customers)
         model = fit_feature_model(customers, features)
     kept = [c for c in keep if c in customers.columns]
-    return customers.select(*kept, model.vector().alias("features"))
+    return model.encoded(customers).select(*kept, model.vector().alias("features"))
 
 
 def label_codes(customers: DataFrame, model: FeatureModel) -> DataFrame:
     """One row per customer and text feature: the ordinal code before standardising."""
-    text = [c for c in model.features if c in model.text_codes]
-    entries = [F.struct(F.lit(c).alias("feature"), model.code(c).cast("int").alias("code")) for c in text]
-    return customers.select("customer_id", F.explode(F.array(*entries)).alias("e")).select(
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in model.text]
+    return model.encoded(customers).select("customer_id", F.explode(F.array(*entries)).alias("e")).select(
         "customer_id", "e.feature", "e.code"
     )
 
@@ -119,18 +113,21 @@ def label_codes(customers: DataFrame, model: FeatureModel) -> DataFrame:
 def standardized_long(customers: DataFrame, model: FeatureModel) -> DataFrame:
     """One row per customer and feature with its z-score."""
     entries = [F.struct(F.lit(c).alias("feature"), model.z(c).alias("z")) for c in model.features]
-    return customers.select("customer_id", F.explode(F.array(*entries)).alias("e")).select(
+    return model.encoded(customers).select("customer_id", F.explode(F.array(*entries)).alias("e")).select(
         "customer_id", "e.feature", "e.z"
     )
 
 
 def save_model(spark: SparkSession, model: FeatureModel, path: str, extra: dict | None = None) -> None:
-    """Store the model (and any extra fitted state) as one JSON text file."""
-    payload = json.dumps({"features": json.loads(model.to_json()), "extra": extra or {}}, sort_keys=True)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Store the model below ``path``: the text codes as a table, the rest (and any extra fitted state) as JSON."""
+    numbers = {"features": model.features, "text": model.text, "medians": model.medians, "means": model.means, "sds": model.sds}
+    payload = json.dumps({"model": numbers, "extra": extra or {}}, sort_keys=True)
+    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/parameters")
+    if model.text:
+        model.codes.write.mode("overwrite").parquet(f"{path}/codes")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[FeatureModel, dict]:
-    text = spark.read.text(path).first()["value"]
-    payload = json.loads(text)
-    return FeatureModel(**payload["features"]), payload["extra"]
+    payload = json.loads(spark.read.text(f"{path}/parameters").first()["value"])
+    codes = spark.read.parquet(f"{path}/codes") if payload["model"]["text"] else None
+    return FeatureModel(**payload["model"], codes=codes), payload["extra"]

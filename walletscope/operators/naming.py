@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
+from walletscope.operators.quantiles import exact_medians
 from walletscope.session import checked_broadcast
 
+MEDIANS = {"age": "median_age", "monthly_income": "median_income", "monthly_transactions": "median_transactions"}
+
+
 def cluster_medians(clustered: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Per cluster: median age, income and transactions, and the modal region.
 
-    ``exact`` uses ``median`` (mean of the two middle values for an even
-    count).  The exact form keeps a value-count map per cluster, which is
-    bounded by the distinct values of each column; for very large segments
-    with many distinct values ``exact=False`` uses ``percentile_approx`` whose
-    rank error is at most ``1 / accuracy`` of the count.
+    An exact median is the mean of the two middle values for an even count.
+    ``exact=False`` saves a pass over the customers; its rank error is at most
+    ``1 / accuracy`` of the count.
     """
-    def med(c: str):
-        value = F.col(c).cast("double")
-        return F.median(value) if exact else F.percentile_approx(value, 0.5, accuracy)
-
+    region = F.mode("region", deterministic=True).alias("modal_region")
+    if exact:
+        medians = exact_medians(clustered, ["cluster"], MEDIANS)
+        return clustered.groupBy("cluster").agg(region).join(medians, "cluster", "left").select("cluster", *MEDIANS.values(), "modal_region")
     return clustered.groupBy("cluster").agg(
-        med("age").alias("median_age"),
-        med("monthly_income").alias("median_income"),
-        med("monthly_transactions").alias("median_transactions"),
-        F.mode("region", deterministic=True).alias("modal_region"),
+        *(F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(name) for c, name in MEDIANS.items()), region
     )
 
 

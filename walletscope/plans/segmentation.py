@@ -21,18 +21,19 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletscope.functions import vocab
 from walletscope.operators import features as feat
 from walletscope.operators import kmeans as km
 from walletscope.operators import naming, pca, selection, silhouette
 from walletscope.plans import customers as customer_sql
 from walletscope.plans.customers import cleaned_customers, geography
-from walletscope.session import run_dir, ship_package
+from walletscope.session import run_dir, ship_package, stored
 
 DEFAULT_SEEDS = [42 + i for i in range(10)]
+FEATURE_COLUMNS = [c for _, columns in vocab.FEATURE_GROUPS for c in columns]
 
 
 def segmentation_input(
@@ -40,48 +41,44 @@ def segmentation_input(
     tables: str,
     regions: list[str] | None = None,
     age_range: tuple[float, float] | None = None,
+    columns: list[str] | None = None,
 ) -> tuple[DataFrame, object]:
     """Cleaned current customers after the optional region and age filters.
 
-    The result is persisted: feature choice, the feature model and the
-    vectors each read it, and recomputing the latest-version aggregate for
-    each would triple the scan.
+    The result is stored: feature choice, the feature model and the vectors
+    each read it, and recomputing the latest-version aggregate for each would
+    triple the scan.  Jobs that only need vectors pass ``FEATURE_COLUMNS``.
     """
-    customers, geo = cleaned_customers(spark, tables)
+    customers, geo = cleaned_customers(spark, tables, columns)
     customers = selection.filter_regions(customers, regions)
     if age_range is not None:
         customers = selection.filter_age_range(customers, *age_range)
-    return customers.persist(StorageLevel.MEMORY_AND_DISK), geo
+    return stored(customers, "segmentation-input"), geo
 
 
 def fitted_vectors(customers: DataFrame, groups: list[str] | None = None) -> tuple[feat.FeatureModel, DataFrame]:
-    """Fit the feature model and return it with the persisted standardised vectors."""
+    """Fit the feature model and return it with the stored standardised vectors."""
     features = selection.choose_features(customers, groups)
     model = feat.fit_feature_model(customers, features)
-    # Iterative fits pass over the vectors many times; one partition per core
-    # keeps per-round task overhead low whatever the session's shuffle width.
-    # (coalesce never raises the count, so narrower inputs are left alone).
-    cores = customers.sparkSession.sparkContext.defaultParallelism
-    vectors = feat.feature_vectors(customers, model=model).coalesce(cores)
-    return model, vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    return model, stored(feat.feature_vectors(customers, model=model), "feature-vectors")
 
 
 # -- single-step jobs -------------------------------------------------------
 
 def label_encode(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     model = feat.fit_feature_model(customers, selection.choose_features(customers))
     return feat.label_codes(customers, model)
 
 
 def standardize_features(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     model = feat.fit_feature_model(customers, selection.choose_features(customers))
     return feat.standardized_long(customers, model)
 
 
 def kmeans_cluster(spark: SparkSession, tables: str, k: int = 5, starts: int = 10) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
     result = km.kmeans_best_of(vectors, k, DEFAULT_SEEDS[:starts])
     return km.assign(vectors, result.centres).select("customer_id", "cluster")
@@ -94,9 +91,9 @@ def first_customers_as_centres(vectors: DataFrame, k: int) -> list[list[float]]:
 
 
 def kmeans_fixed_start(spark: SparkSession, tables: str, k: int = 5, rounds: int = 20) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
-    result = km.lloyd(vectors, first_customers_as_centres(vectors, k), rounds)
+    result = km.lloyd(vectors, first_customers_as_centres(vectors, k), rounds, with_cost=False)
     return km.assign(vectors, result.centres).select("customer_id", "cluster")
 
 
@@ -104,10 +101,10 @@ def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), st
                    exact_silhouette: bool = True, parallel_ks: int = 4) -> DataFrame:
     """Cost and silhouette for each k, to choose the number of segments.
 
-    The fits for different k are independent jobs over the same persisted
+    The fits for different k are independent jobs over the same stored
     vectors, so a few run at once to overlap their scheduling latency.
     """
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
     ship_package(spark)
 
@@ -122,13 +119,13 @@ def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), st
 
 
 def pca_project(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
     return pca.pca_project(vectors, pca.fit_pca(vectors))
 
 
 def pca_explained_variance(spark: SparkSession, tables: str) -> DataFrame:
-    customers, _ = segmentation_input(spark, tables)
+    customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
     model = pca.fit_pca(vectors)
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(model.ratios[:2])], "component int, ratio double")
@@ -202,7 +199,6 @@ def run_segmentation(
     names_map = {r["cluster"]: r["segment_name"] for r in names.collect()}
     feat.save_model(spark, model, f"{out_dir}/model", {"centres": result.centres, "names": names_map,
                                                        "pca": pca_model.components})
-    vectors.unpersist()
     seg = spark.read.parquet(f"{out_dir}/segmented")
     return SegmentationRun(seg, customers.join(seg.select("customer_id", "cluster", "segment_name"), "customer_id"),
                            names, metrics, model, result.centres, out_dir)
@@ -226,7 +222,7 @@ def score_customers(spark: SparkSession, customers: DataFrame, model_dir: str) -
 def segment_scoring(spark: SparkSession, tables: str, cutoff: str = "2025-07-01", k: int = 5,
                     starts: int = 10) -> DataFrame:
     """Fit on customers last updated before ``cutoff``; score those updated on or after it."""
-    customers, _ = cleaned_customers(spark, tables)
+    customers, _ = segmentation_input(spark, tables)
     # The cutoff is a UTC date; compare as an instant so the session time zone does not move it.
     instant = datetime.datetime.fromisoformat(cutoff).replace(tzinfo=datetime.timezone.utc).timestamp()
     boundary = F.timestamp_seconds(F.lit(int(instant)))

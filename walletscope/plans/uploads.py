@@ -9,6 +9,8 @@ intermediate tables for inspection.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -28,20 +30,31 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def ingest_uploads(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
-    """Parse every upload not yet written under ``out_dir`` and append its records.
+    """Parse every upload not yet finished under ``out_dir`` and return all stored records.
 
-    Records and quarantined lines of each run are appended in one job; on a
-    restart, uploads whose records are already stored are skipped (an
-    anti join on upload_id), so a rerun neither loses nor duplicates files.
+    Each run writes its records and quarantined lines to folders of its own and
+    only then lists its uploads as finished.  Readers take finished runs alone,
+    so a run that stopped halfway leaves nothing behind that counts, and its
+    uploads are parsed by the next one.  An upload's records lie together and
+    in order, so that reading one upload skips the others.
     """
     lines = read_table(spark, tables, "upload_lines")
-    done = _read_or_none(spark, f"{out_dir}/records")
-    if done is not None:
-        lines = lines.join(done.select("upload_id").distinct(), "upload_id", "left_anti")
+    finished = _read_or_none(spark, f"{out_dir}/finished")
+    if finished is not None:
+        lines = lines.join(finished.select("upload_id"), "upload_id", "left_anti")
+    run = f"r{uuid.uuid4().hex[:12]}"
     records, quarantine = parse_uploads(lines)
-    records.write.mode("append").parquet(f"{out_dir}/records")
-    quarantine.write.mode("append").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/records")
+    together = records.hint("rebalance", "upload_id").sortWithinPartitions("upload_id", "line_no", "field_no")
+    together.write.parquet(f"{out_dir}/records/run={run}")
+    quarantine.write.parquet(f"{out_dir}/quarantine/run={run}")
+    lines.select("upload_id", F.lit(run).alias("run")).distinct().write.mode("append").parquet(f"{out_dir}/finished")
+    return ingested(spark, out_dir, "records")
+
+
+def ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """``records`` or ``quarantine`` of all finished runs below ``out_dir``."""
+    runs = [row["run"] for row in spark.read.parquet(f"{out_dir}/finished").select("run").distinct().collect()]
+    return spark.read.parquet(f"{out_dir}/{table}").where(F.col("run").isin(runs)).drop("run")
 
 
 def upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
