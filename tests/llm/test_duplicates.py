@@ -10,9 +10,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from walletscope.llm.exact_duplicates import exact_duplicates
+from walletscope.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from walletscope.llm.line_chunks import remove_repeated_chunks
-from walletscope.llm.near_duplicates import near_duplicates
+from walletscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from walletscope.llm.near_vectors import near_vectors
 
 # "digest", "component" and "key" clash with names that the operators use inside.
@@ -84,6 +84,17 @@ def test_near_duplicates(spark, monkeypatch, small):
     assert {r.id: (r.n_shingles, r.component, r.kept) for r in rows} == {i: (len(sets[i]), c, c == i) for i, c in expected.items()}
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, drop):
+    """Made-up rows whose ids are null or occur more than once, with equal and with different texts."""
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (3, c), (None, d), (None, d), (None, e), (4, e), (5, None), (5, None)]
+    kept = [(r.doc_id, r.text) for r in drop(table(spark, rows)).collect()]
+    texts = [text for _, text in kept if text]
+    assert sorted(texts) == [a, b, c, d, e]
+    assert {(1, a), (2, b), (None, d), (4, e)} <= set(kept) and kept.count((5, None)) == 1
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))

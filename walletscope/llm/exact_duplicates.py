@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscope.llm.storage import Workspace, keyed_schema, text_slices, without_ids
+from walletscope.llm.storage import Workspace, keep_rows, keyed_schema, row_key, text_slices
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +83,6 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with one document of each group of equal texts."""
-    found = exact_duplicates(docs)
-    return without_ids(docs, found.where(~F.col("kept")).select(F.col("id").alias("doc_id")))
+    """``docs`` (doc_id, text, ...) with one row of each group of equal texts: one with the largest id."""
+    rows = docs.select(F.struct("doc_id", row_key().alias("row")).alias("doc_id"), "text")
+    return keep_rows(docs, Workspace(docs.sparkSession, "distinct-texts"), exact_duplicates(rows).select("id.row", "kept"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from walletscope.llm.blocks import paired_blocks, spanning_labels
 from walletscope.llm.components import connected_components
-from walletscope.llm.storage import Workspace, join_by_key, keyed_schema, text_slices, without_ids
+from walletscope.llm.storage import Workspace, join_by_key, keep_rows, keyed_schema, row_key, text_slices
 from walletscope.llm.words import mix, shingle_hashes
 
 CHUNKS = [f"chunk{i}" for i in range(6)]
@@ -226,6 +226,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with one document of each group of near-duplicates."""
-    found = near_duplicates(docs)
-    return without_ids(docs, found.where(~F.col("kept")).select(F.col("id").alias("doc_id")))
+    """``docs`` (doc_id, text, ...) with one row of each group of near-duplicates: one with the smallest id, or a null id if there is no other."""
+    ws = Workspace(docs.sparkSession, "dissimilar-texts")
+    ids = ws.save(docs.select(row_key().alias("row"), "doc_id"))
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("id").alias("row"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    chosen = ws.save(ids.distinct().join(groups.distinct(), "row").groupBy("component").agg(first).select("first.row", F.lit(True).alias("kept")))
+    return keep_rows(docs, ws, ids.join(chosen, "row", "left").select("row", F.coalesce("kept", F.lit(False)).alias("kept")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletscope.llm.storage import keyed_schema, text_slices, without_ids
+from walletscope.llm.storage import keyed_schema, text_slices
 from walletscope.llm.words import text_bytes, word_hashes
 from walletscope.session import ship_package
 
@@ -165,7 +165,17 @@ def score_quality(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     return docs.select(id_column, text_column, *metadata).mapInArrow(_scorer(model), schema)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without the documents that score below ``least``."""
-    scored = score_quality(docs, train_quality(docs, labels))
-    return without_ids(docs, scored.where(F.col("score") < least).select(F.col("id").alias("doc_id")))
+def _filter(model: Model, least: float, text_column: str, metadata: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, batch.schema.get_field_index(text_column)):
+                found = scores(model, *features(part.column(text_column), [part.column(c) for c in metadata]))
+                yield part.filter(pa.array(found >= least))
+
+    return keep
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+    """``docs`` (doc_id, text, ...) without the rows that score below ``least``, each judged by itself whatever its id."""
+    model = train_quality(docs, labels, metadata=metadata)
+    return docs.mapInArrow(_filter(model, least, "text", metadata), docs.schema)

@@ -1,4 +1,4 @@
-"""Intermediate tables of a corpus job and filters by id lists."""
+"""Intermediate tables of a corpus job and filters by row keys."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,9 +66,25 @@ def join_by_key(df: DataFrame, keys: DataFrame, column: str, how: str, max_broad
     return df.join(F.broadcast(keys) if small else keys.hint("merge"), column, how)
 
 
-def without_ids(docs: DataFrame, removed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is listed; rows with a null id stay."""
-    return join_by_key(docs, removed.select(id_column), id_column, "left_anti")
+def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """Tells rows apart by id and text, as ids may be null or occur more than once; a null text counts as empty."""
+    return F.xxhash64(F.col(id_column), F.coalesce(text_column, F.lit("")))
+
+
+def keep_rows(docs: DataFrame, ws: Workspace, decided: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...) that are to stay, and only one of those with equal id and text.
+
+    ``decided`` has ``row`` (the row key) and ``kept`` for every row of ``docs``.
+    """
+    key = "__row"
+    listed = ws.save(decided.groupBy(F.col("row").alias(key)).agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
+    repeated = listed.where("kept").select(key)
+    keyed = docs.withColumn(key, row_key())
+    rest = join_by_key(keyed, listed.select(key), key, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return rest
+    one = join_by_key(keyed, repeated, key, "left_semi").groupBy(key).agg(F.max(F.struct(*docs.columns)).alias("one"))
+    return rest.unionByName(one.select("one.*"))
 
 
 def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
