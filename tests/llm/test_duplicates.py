@@ -12,7 +12,7 @@ import pytest
 
 from walletscope.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from walletscope.llm.line_chunks import remove_repeated_chunks
-from walletscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from walletscope.llm.near_duplicates import chunk_width, drop_near_duplicates, near_duplicates
 from walletscope.llm.near_vectors import near_vectors
 
 # "digest", "component" and "key" clash with names that the operators use inside.
@@ -95,6 +95,19 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, drop):
     assert {(1, a), (2, b), (None, d), (4, e)} <= set(kept) and kept.count((5, None)) == 1
 
 
+def test_texts_that_are_four_fifths_alike_are_dropped(spark):
+    """Made-up pairs of 405 shingles each, of which 9 edits change 45: a similarity of just 80 %."""
+    assert (chunk_width(85), chunk_width(80)) == (8, 6)
+    texts = []
+    for pair in range(40):
+        words = [f"p{pair}w{i}" for i in range(409)]
+        edited = [f"new{i}" if i % 40 == 20 and i < 360 else word for i, word in enumerate(words)]
+        texts += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(edited))]
+    frame = table(spark, texts)
+    assert sorted(r.doc_id for r in drop_near_duplicates(frame).collect()) == list(range(0, 80, 2))
+    assert near_duplicates(frame).where("kept").count() == 80
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))

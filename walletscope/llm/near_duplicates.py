@@ -1,10 +1,11 @@
 """Near-duplicate documents by a Hamming join over MinHash signatures.
 
 Every document gets 48 MinHash values over its word shingles, each cut to 8
-bits and stored as six chunks of eight.  Two signatures that differ in at most
-11 values have, by the pigeonhole principle, a chunk with at most one
-difference.  So each chunk is indexed once for each value that may be wrong,
-and every such pair meets under some key.  Candidates whose sizes and profiles
+bits and stored in chunks: six of eight values, or more and shorter ones for
+lower similarities.  Two signatures with fewer than two differences a chunk
+(at most 11 in six chunks, 15 in eight) have, by the pigeonhole principle, a
+chunk with at most one.  So each chunk is indexed once for each value that may
+be wrong, and every such pair meets under some key.  Candidates whose sizes and profiles
 allow the similarity are confirmed on their whole shingle sets.
 
 Groups are resolved without listing all their pairs.  Documents with equal sets
@@ -30,18 +31,32 @@ from walletscope.llm.components import connected_components
 from walletscope.llm.storage import Workspace, join_by_key, keep_rows, keyed_schema, row_key, text_slices
 from walletscope.llm.words import mix, shingle_hashes
 
-CHUNKS = [f"chunk{i}" for i in range(6)]
+VALUES = 48
 _RANGES = np.append(np.arange(256, dtype=np.uint64) << np.uint64(56), np.uint64((1 << 64) - 1))
 _SEEDS = mix(np.arange(1, 97, dtype=np.uint64))
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """48 MinHash values of 8 bits for each run of shingles, as six signed 64-bit chunks; no run may be empty."""
-    values = np.empty((len(starts), 48), np.uint8)
-    for i in range(48):
+def chunk_width(percent: int, missed: float = 0.002) -> int:
+    """The most values a chunk may have for pairs of just this similarity to meet but for a share of ``missed``."""
+    equal = percent / 100 + (1 - percent / 100) / 256
+
+    def apart(width: int) -> float:
+        return (1 - equal**width - width * equal ** (width - 1) * (1 - equal)) ** (VALUES // width)
+
+    return next((width for width in (8, 6, 4) if apart(width) <= missed), 3)
+
+
+def chunk_names(width: int) -> list[str]:
+    return [f"chunk{i}" for i in range(VALUES // width)]
+
+
+def signatures(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """48 MinHash values of 8 bits for each run of shingles, as signed 64-bit chunks of ``width`` values; no run may be empty."""
+    values = np.zeros((len(starts), VALUES // width, 8), np.uint8)
+    for i in range(VALUES):
         least = np.minimum.reduceat((shingles ^ _SEEDS[i]) * (_SEEDS[48 + i] | np.uint64(1)), starts)
-        values[:, i] = mix(least) >> np.uint64(56)
-    return values.view("<i8")
+        values[:, i // width, i % width] = mix(least) >> np.uint64(56)
+    return values.view("<i8")[:, :, 0]
 
 
 def profile(distinct: np.ndarray) -> np.ndarray:
@@ -52,24 +67,29 @@ def profile(distinct: np.ndarray) -> np.ndarray:
     return (short[::2] | short[1::2] << 4).view("<i8")
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, 1):
-            shingles, before = shingle_hashes(part.column(1))
-            sizes = np.zeros(part.num_rows, np.int64)
-            digests: list[bytes | None] = [None] * part.num_rows
-            profiles: list[np.ndarray | None] = [None] * part.num_rows
-            full = np.flatnonzero(np.diff(before))
-            for i in full:
-                distinct = np.unique(shingles[before[i] : before[i + 1]])
-                sizes[i], digests[i], profiles[i] = len(distinct), hashlib.blake2b(distinct, digest_size=16).digest(), profile(distinct)
-            chunks = np.zeros((part.num_rows, 6), np.int64)
-            if len(full):
-                chunks[full] = signatures(shingles, before[full])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(profiles, pa.list_(pa.int64())), *map(pa.array, chunks.T.copy())],
-                ["id", "n_shingles", "digest", "profile", *CHUNKS],
-            )
+def _sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    names = chunk_names(width)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1):
+                shingles, before = shingle_hashes(part.column(1))
+                sizes = np.zeros(part.num_rows, np.int64)
+                digests: list[bytes | None] = [None] * part.num_rows
+                profiles: list[np.ndarray | None] = [None] * part.num_rows
+                full = np.flatnonzero(np.diff(before))
+                for i in full:
+                    distinct = np.unique(shingles[before[i] : before[i + 1]])
+                    sizes[i], digests[i], profiles[i] = len(distinct), hashlib.blake2b(distinct, digest_size=16).digest(), profile(distinct)
+                chunks = np.zeros((part.num_rows, len(names)), np.int64)
+                if len(full):
+                    chunks[full] = signatures(shingles, before[full], width)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(profiles, pa.list_(pa.int64())), *map(pa.array, chunks.T.copy())],
+                    ["id", "n_shingles", "digest", "profile", *names],
+                )
+
+    return sketch
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,11 +104,11 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _keys() -> Column:
+def _keys(width: int) -> Column:
     """Each chunk with each of its values replaced by the number of that place."""
     return F.array(*(
-        F.col(chunk).bitwiseAND(_signed(~(255 << 8 * i) & (1 << 64) - 1)).bitwiseOR(_signed(8 * c + i << 8 * i))
-        for c, chunk in enumerate(CHUNKS) for i in range(8)
+        F.col(chunk).bitwiseAND(_signed(~(255 << 8 * i) & (1 << 64) - 1)).bitwiseOR(_signed(width * c + i << 8 * i))
+        for c, chunk in enumerate(chunk_names(width)) for i in range(width)
     ))
 
 
@@ -163,14 +183,14 @@ def _block_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def _link(ws: Workspace, classes: DataFrame, texts: DataFrame, percent: int, small: int = 16, block: int = 512) -> DataFrame:
+def _link(ws: Workspace, classes: DataFrame, texts: DataFrame, percent: int, width: int, small: int = 16, block: int = 512) -> DataFrame:
     """The component of each class that is linked with a smaller one.
 
     Keys of up to ``small`` members are compared pair by pair, others in blocks
     of about ``block`` members.
     """
     sketches = classes.select("id", "n_shingles", "profile")
-    postings = classes.select(F.explode(_keys()).alias("key"), "id")
+    postings = classes.select(F.explode(_keys(width)).alias("key"), "id")
     keys = ws.save(postings.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("centre")).where("members > 1"))
     members = ws.save(postings.join(keys, "key"))
 
@@ -209,13 +229,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null id is linked with nothing and stays.  Other columns are not read.
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
+    width = chunk_width(percent)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = keyed_schema(texts, "id", ", ".join(["n_shingles long, digest binary, profile array<long>", *(f"{c} long" for c in CHUNKS)]))
-    sketches = ws.save(texts.mapInArrow(_sketch, schema))
+    schema = keyed_schema(texts, "id", ", ".join(["n_shingles long, digest binary, profile array<long>", *(f"{c} long" for c in chunk_names(width))]))
+    sketches = ws.save(texts.mapInArrow(_sketcher(width), schema))
     classes = ws.save(
-        sketches.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "profile", *CHUNKS)))
+        sketches.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "profile", *chunk_names(width))))
     )
-    components = _link(ws, classes, texts, percent)
+    components = _link(ws, classes, texts, percent, width)
     smallest = components.select("id", F.col("component").alias("smallest"))
     same = ws.save(classes.join(smallest, "id", "left").select("digest", F.coalesce("smallest", "id").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
@@ -225,11 +246,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with one row of each group of near-duplicates: one with the smallest id, or a null id if there is no other."""
     ws = Workspace(docs.sparkSession, "dissimilar-texts")
     ids = ws.save(docs.select(row_key().alias("row"), "doc_id"))
-    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("id").alias("row"), "component")
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), percent=percent).select(F.col("id").alias("row"), "component")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     chosen = ws.save(ids.distinct().join(groups.distinct(), "row").groupBy("component").agg(first).select("first.row", F.lit(True).alias("kept")))
     return keep_rows(docs, ws, ids.join(chosen, "row", "left").select("row", F.coalesce("kept", F.lit(False)).alias("kept")))
