@@ -125,6 +125,14 @@ def test_near_vectors(spark):
     assert all(rows[i].links == 0 and rows[i].kept for i in range(usable, len(vectors)))
 
 
+def test_vectors_of_one_tight_group_are_linked(spark):
+    """All vectors alike, alone and among many that cannot be used."""
+    for unusable in (0, 200):
+        vectors = [[1.0, 2.0, 3.0]] * 5 + [[0.0] * 3, [float("nan"), 1.0, 1.0]] * (unusable // 2)
+        rows = near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).where("id < 5").collect()
+        assert [(r.links, r.component) for r in rows] == [(4, 0)] * 5
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     passage = "\n".join(f"shared line {i} of the passage" for i in range(40))
     long_line = " ".join(f"word{i}" for i in range(60))

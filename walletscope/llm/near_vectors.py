@@ -38,7 +38,8 @@ def choose_pivots(vectors: DataFrame, number: int, apart: float = 0.7) -> np.nda
     near-duplicates would be in another order for each of its members.  The
     commonest length of the sample counts.
     """
-    rows = vectors.where(F.size("vector") > 0).orderBy(F.xxhash64("id"), "id").limit(2 * number).select("vector").toArrow()["vector"].combine_chunks()
+    usable = F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    rows = vectors.where(usable).orderBy(F.xxhash64("id"), "id").limit(2 * number).select("vector").toArrow()["vector"].combine_chunks()
     lengths = pc.list_value_length(rows).to_numpy(zero_copy_only=False)
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 1
     pivots, count = np.zeros((number, size)), 0
@@ -94,8 +95,10 @@ def near_vectors(
     """The links and the group of every vector.
 
     Vectors are linked when their cosine is at least ``least`` and they share at
-    least ``shared`` of their ``nearest`` pivots.  There are four pivots for each
-    square root of the number of vectors, ``max_pivots`` at most.  Returns ``id``,
+    least ``shared`` of their ``nearest`` pivots, or all pivots if there are fewer.
+    There are four pivots for each square root of the number of vectors,
+    ``max_pivots`` at most, and fewer where vectors lie close together: with a
+    single one, all pairs are compared.  Returns ``id``,
     ``links`` (other vectors linked with it), ``component`` (the smallest id that
     links reach) and ``kept`` (it is that id), one row per input row.  Vectors that
     are null, zero, of another length than most, or hold null or non-finite
@@ -111,7 +114,7 @@ def near_vectors(
     entries = described.select("*", F.explode("pivots").alias("pivot")).join(F.broadcast(lists), "pivot")  # a row for each pivot
     entries = paired_blocks(entries, "id", F.ceil(F.col("members") / block)).drop("members")
     schema = keyed_schema(vectors, "id", "links long").add("other", vectors.schema["id"].dataType)
-    found = ws.save(entries.groupBy("pivot", "low", "high").applyInArrow(_list_links(len(pivots), least, shared), schema))
+    found = ws.save(entries.groupBy("pivot", "low", "high").applyInArrow(_list_links(len(pivots), least, min(shared, len(pivots))), schema))
     components = connected_components(ws, found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     component = F.coalesce("component", "id")
