@@ -149,6 +149,20 @@ def test_repeated_passages_go_wherever_they_stand(spark):
     assert "shared line 5" not in rows[9].text
 
 
+def test_short_passages_go_whole(spark):
+    """Made-up passages of 3 to 8 lines and 51 words or more, each in two surroundings."""
+    texts, expected = [], {}
+    for n in range(3, 9):
+        for k in range(6):
+            lengths = [51 // n + 1] * (n - 1) + [51 - (51 // n + 1) * (n - 1) + k] if k % 2 else [51 // n + 2] * n
+            passage = "\n".join(" ".join(f"n{n}k{k}l{i}w{j}" for j in range(max(1, size))) for i, size in enumerate(lengths))
+            first = len(texts)
+            texts += [(first, f"before {n} {k}\n{passage}\nafter {n} {k}"), (first + 1, f"other {n} {k}\n{passage}\nend {n} {k}")]
+            expected |= {first: (texts[-2][1], 0), first + 1: (f"other {n} {k}\nend {n} {k}", n)}
+    rows = {r.id: (r.text, r.removed_lines) for r in remove_repeated_chunks(table(spark, texts)).collect()}
+    assert rows == expected
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert exact_duplicates(docs).count() == near_duplicates(docs).count() == remove_repeated_chunks(docs).count() == 0

@@ -3,8 +3,11 @@
 A rolling hash over the hashes of neighbouring lines decides where a document is
 cut into chunks, so an inserted or lost line moves only the cuts next to it, and
 equal passages give equal chunks wherever they stand.  A line that alone has as
-many words as a passage is a chunk of its own.  Chunks that occur again anywhere
-are compared byte by byte with their first occurrence, and removed if equal.
+many words as a passage is a chunk of its own.  Short passages may hold no whole
+chunk, so the shortest run of lines with a passage's words from every line on,
+and back from every line, counts as a chunk too: together these cover every
+passage of whole lines.  Chunks that occur again anywhere are compared byte by
+byte with their first occurrence, and removed if equal.
 """
 
 from __future__ import annotations
@@ -35,7 +38,15 @@ def _chunks(docs: DataFrame, id_column: str, text_column: str, passage_words: in
     cut = hashed.select("*", _once(F.filter(F.sequence(F.lit(0), F.size("lines") - 1), ends)).alias("ends"))
     spans = F.transform("ends", lambda end, i: F.struct((F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 1).alias("start"), end.alias("end")))
     worth = F.filter(spans, lambda s: (s.end > s.start) | F.get("marks", s.start).long)
-    return cut.select("id", "version", "lines", F.explode(worth).alias("span")).select(
+    line_of = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))  # of each word
+    cut = cut.select("id", "version", "lines", "marks", worth.alias("worth"), _once(line_of).alias("line_of"))
+    word, reach = lambda w: F.get("line_of", w), passage_words - 1
+    places = F.sequence(F.lit(0), F.size("line_of") - passage_words)
+    onward = F.transform(F.filter(places, lambda w: ~word(w).eqNullSafe(word(w - 1))), lambda w: F.struct(word(w).alias("start"), word(w + reach).alias("end")))
+    back = F.transform(F.filter(places, lambda w: ~word(w + reach).eqNullSafe(word(w + reach + 1))), lambda w: F.struct(word(w).alias("start"), word(w + reach).alias("end")))
+    runs = F.filter(F.concat(onward, back), lambda s: (s.end > s.start) | ~F.get("marks", s.start).long)
+    every = F.when(F.size("line_of") >= passage_words, F.concat("worth", runs)).otherwise(F.col("worth"))
+    return cut.select("id", "version", "lines", F.explode(every).alias("span")).select(
         "id", "version", "span.start", "span.end", F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.end") - F.col("span.start") + 1), "\n").alias("chunk")
     )
 
@@ -47,7 +58,7 @@ def remove_repeated_chunks(
 
     A chunk of several lines, or of one line with at least ``passage_words``
     words, stays only where it occurs first: in the smallest id, and there at the
-    first line.  ``divisor`` is the mean number of lines between cuts.  Returns
+    first line.  So does every passage of whole lines with that many words.  ``divisor`` is the mean number of lines between cuts.  Returns
     ``id``, ``text`` and ``removed_lines``, one row per input row.  Null and empty
     texts come back as they are.  Rows that repeat an id and text share their
     outcome.  Other columns are not read.
@@ -59,11 +70,13 @@ def remove_repeated_chunks(
     repeated = ws.save(hashes.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash", "first"))
     texts = ws.save(join_by_key(chunks.withColumn("hash", F.xxhash64("chunk")), repeated, "hash", "inner", 500_000))
     first = texts.where(F.col("first") == place).select("hash", F.col("chunk").alias("original")).distinct()
-    copies = texts.where(F.col("first") != place).join(first, "hash").where(F.col("chunk") == F.col("original"))
-    removed = ws.save(copies.select("version", "start", "end").distinct().groupBy("version").agg(F.collect_list(F.struct("start", "end")).alias("removed")))
+    # A run that overlaps its own first occurrence would take part of that along.
+    apart = (F.col("first.version") != F.col("version")) | (F.col("start") > F.col("first.start") + F.col("end") - F.col("start"))
+    copies = texts.where((F.col("first") != place) & apart).join(first, "hash").where(F.col("chunk") == F.col("original"))
+    gone = copies.select("version", F.explode(F.sequence("start", "end")).alias("line")).distinct()
+    removed = ws.save(gone.groupBy("version").agg(F.collect_list("line").alias("removed")))
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("version"))
     rows = join_by_key(rows, removed, "version", "left", 200_000)
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("removed", lambda r: (i >= r.start) & (i <= r.end)))
-    lines = F.aggregate("removed", F.lit(0), lambda total, r: total + r.end - r.start + 1)
-    return rows.select("id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), F.coalesce(lines, F.lit(0)).alias("removed_lines"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    return rows.select("id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("removed_lines"))
