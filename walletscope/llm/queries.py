@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables, each returning a narrow digest of its full result."""
+"""Corpus jobs over a folder of tables."""
 
 from __future__ import annotations
 
@@ -88,6 +88,6 @@ def subword_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """How many lines every document loses to passages that an earlier one holds, and a digest of what stays."""
+    """Every document without the passages that an earlier one holds, and how many lines it loses."""
     found = remove_repeated_chunks(read_table(spark, tables, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "removed_lines", F.length("text").alias("kept_chars"), F.sha2("text", 256).alias("text_sha256"))
+    return found.select(F.col("id").alias("doc_id"), "text", "removed_lines")
