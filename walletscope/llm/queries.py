@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.llm.exact_duplicates import exact_duplicates
+from walletscope.llm.lexical_search import rank_documents
 from walletscope.llm.licenses import scan_licenses
 from walletscope.llm.line_chunks import remove_repeated_chunks
 from walletscope.llm.near_duplicates import near_duplicates
@@ -16,6 +17,7 @@ from walletscope.llm.packing import pack_documents
 from walletscope.llm.quality import score_quality, train_quality
 from walletscope.llm.secret_scan import RULES, scan_secrets
 from walletscope.llm.subwords import encode_subwords
+from walletscope.llm.token_counts import count_tokens
 from walletscope.llm.warc import read_archives, write_archives
 from walletscope.session import read_table, run_dir
 
@@ -91,3 +93,15 @@ def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, and how many lines it loses."""
     found = remove_repeated_chunks(read_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "text", "removed_lines")
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it has more than 512 tokens."""
+    found = count_tokens(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by the terms they share."""
+    found = rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
