@@ -9,7 +9,8 @@ import pytest
 from walletscope.operators.explorer import export_csv
 from walletscope.operators.selection import filter_regions, varying_numeric_list
 from walletscope.sources.customers import latest_customers
-from walletscope.sources.uploads import csv_scan, split_outside_quotes
+from walletscope.sources.csv_files import csv_scan
+from walletscope.sources.uploads import split_outside_quotes
 
 
 def test_latest_versions_read_only_the_columns_in_use(spark, tables_small):

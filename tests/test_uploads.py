@@ -106,7 +106,7 @@ def test_junk_age_becomes_zero_then_eighteen(spark, aliases):
 
 
 def test_csv_scan_detects_semicolons(spark, tmp_path):
-    from walletscope.sources.uploads import csv_scan
+    from walletscope.sources.csv_files import csv_scan
 
     # A made-up semicolon file with a quoted field holding the delimiter.
     path = tmp_path / "customers.csv"

@@ -59,10 +59,19 @@ class FeatureModel:
 
 
 def text_codes(customers: DataFrame, text: list[str]) -> DataFrame:
-    """feature, value and code: the ordinal codes of all values of the text features."""
+    """feature, value and code: the ordinal codes of all values of the text features.
+
+    The distinct values are sorted by range, so each task ranks its own range; a
+    row per range and feature then tells how many values come before it.
+    """
     values = F.array(*(F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)).alias("value")) for c in text))
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1
-    return customers.select(F.explode(values).alias("v")).select("v.*").distinct().withColumn("code", rank)
+    distinct = stored(customers.select(F.explode(values).alias("v")).select("v.*").distinct(), "text-values")
+    place = F.monotonically_increasing_id()  # the number of the range in the upper bits, a running number below
+    placed = stored(distinct.orderBy("feature", "value").withColumn("place", place).withColumn("range", F.shiftright("place", 33)), "text-places")
+    earlier = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("feature", "range").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    ranges = ranges.select("feature", "range", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(ranges), ["feature", "range"]).select("feature", "value", (F.col("before") + F.col("place") - F.col("first")).alias("code"))
 
 
 def fit_feature_model(customers: DataFrame, features: list[str]) -> FeatureModel:

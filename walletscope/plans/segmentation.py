@@ -30,7 +30,7 @@ from walletscope.operators import kmeans as km
 from walletscope.operators import naming, pca, selection, silhouette
 from walletscope.plans import customers as customer_sql
 from walletscope.plans.customers import cleaned_customers, geography
-from walletscope.session import run_dir, ship_package, stored
+from walletscope.session import run_dir, stored
 
 DEFAULT_SEEDS = [42 + i for i in range(10)]
 FEATURE_COLUMNS = [c for _, columns in vocab.FEATURE_GROUPS for c in columns]
@@ -101,17 +101,16 @@ def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), st
                    exact_silhouette: bool = True, parallel_ks: int = 4) -> DataFrame:
     """Cost and silhouette for each k, to choose the number of segments.
 
-    The fits for different k are independent jobs over the same stored
-    vectors, so a few run at once to overlap their scheduling latency.
+    All fits share their passes over the stored vectors.  The silhouettes are
+    independent jobs, so a few run at once.
     """
     customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
-    ship_package(spark)
+    results = km.kmeans_best_of_each(vectors, list(ks), DEFAULT_SEEDS[:starts])
 
     def evaluate(k: int) -> tuple[int, float, float]:
-        result = km.kmeans_best_of(vectors, k, DEFAULT_SEEDS[:starts], parallel_starts=max(1, 8 // parallel_ks))
-        assigned = km.assign(vectors, result.centres)
-        return int(k), float(result.cost), silhouette.silhouette_value(assigned, exact=exact_silhouette)
+        assigned = km.assign(vectors, results[k].centres)
+        return int(k), float(results[k].cost), silhouette.silhouette_value(assigned, exact=exact_silhouette)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_ks)) as pool:
         rows = list(pool.map(evaluate, ks))

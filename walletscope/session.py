@@ -34,18 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     mode may it be unset; a private folder is then made and registered as the
     checkpoint directory.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        configured = tempfile.mkdtemp(prefix="walletscope-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    if not jsc_dir:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="walletscope-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
