@@ -6,7 +6,7 @@ import pytest
 
 from walletscope.operators import uploads as up
 from walletscope.session import read_table
-from walletscope.sources.uploads import header_fields, parse_uploads
+from walletscope.sources.uploads import header_fields, parse_uploads, upload_records
 
 LINES_SCHEMA = "upload_id long, line_no long, line string"
 
@@ -42,8 +42,7 @@ def test_header_delimiter_quotes_and_quarantine(spark):
 
 def _normalise(spark, aliases, rows):
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
-    records, _ = parse_uploads(lines)
-    return up.normalize_uploads(header_fields(lines), records, aliases, as_of_year=2025)
+    return up.UploadSteps(header_fields(lines), upload_records(lines), aliases, as_of_year=2025)
 
 
 def test_marketing_style_upload(spark, aliases):
@@ -53,7 +52,7 @@ def test_marketing_style_upload(spark, aliases):
         (10, 2, "2,1990,PhD,,10,2,3,1"),
     ]
     steps = _normalise(spark, aliases, rows)
-    out = {r["line_no"]: r.asDict() for r in steps["customers"].collect()}
+    out = {r["line_no"]: r.asDict() for r in steps.customers.collect()}
     first, second = out[1], out[2]
     assert (first["age"], second["age"]) == (45.0, 35.0)
     assert first["lifestyle"] == "Graduation"
@@ -64,7 +63,7 @@ def test_marketing_style_upload(spark, aliases):
     assert (first["top_category"], second["top_category"]) == ("Wines", "Wines")
     assert (first["churn_risk"], second["churn_risk"]) == (0.0, 1.0)
     assert (first["region"], first["device"], first["app_usage_days"]) == ("Unknown", "Android", 15.0)
-    catalog = {r["field_no"]: (r["name"], r["kept"]) for r in steps["catalog"].collect()}
+    catalog = {r["field_no"]: (r["name"], r["kept"]) for r in steps.catalog.collect()}
     assert catalog[1] == ("birth_year", True) and catalog[2] == ("lifestyle", True) and catalog[3][0] == "monthly_income"
 
 
@@ -75,9 +74,9 @@ def test_annual_income_upload(spark, aliases):
         (20, 2, "300000,1,1"),
     ]
     steps = _normalise(spark, aliases, rows)
-    rescale = steps["rescale"].first()
+    rescale = steps.incomes().first()
     assert (rescale["income_median"], rescale["rescaled"]) == (270000.0, True)
-    out = {r["line_no"]: r.asDict() for r in steps["customers"].collect()}
+    out = {r["line_no"]: r.asDict() for r in steps.customers.collect()}
     assert (out[1]["monthly_income"], out[2]["monthly_income"]) == (20000.0, 25000.0)
     assert (out[1]["monthly_transactions"], out[2]["monthly_transactions"]) == (5.0, 2.0)
     assert abs(out[1]["churn_risk"] - 0.3) < 1e-12 and abs(out[2]["churn_risk"] - 0.72) < 1e-12
@@ -85,7 +84,7 @@ def test_annual_income_upload(spark, aliases):
     assert (out[1]["wallet_balance"], out[2]["wallet_balance"]) == (1600.0, 2000.0)
     assert out[1]["top_category"] == "General" and out[1]["age"] == 35.0
     report = {r["column_name"]: r["status"] for r in
-              up.schema_report(steps["customers"], steps["layout"], steps["catalog"]).collect()}
+              up.schema_report(steps.customers, steps.layout, steps.catalog).collect()}
     assert report["monthly_income"] == "renamed"
     assert report["monthly_transactions"] == "derived"
     assert report["churn_risk"] == "derived"
@@ -97,11 +96,11 @@ def test_junk_age_becomes_zero_then_eighteen(spark, aliases):
     rows = [(30, 0, "age,income,num_purchases"), (30, 1, "thirty,1000,2"), (30, 2, "45 yrs,,3"),
             (30, 3, "50,3000,1")]
     steps = _normalise(spark, aliases, rows)
-    out = {r["line_no"]: r.asDict() for r in steps["customers"].collect()}
+    out = {r["line_no"]: r.asDict() for r in steps.customers.collect()}
     assert [out[i]["age"] for i in (1, 2, 3)] == [18.0, 18.0, 50.0]
     assert out[2]["monthly_income"] == 2000.0  # the median of 1000 and 3000
     coerced = {(r["line_no"], r["column_name"]): r["field_value"]
-               for r in up.coerce_impute_long(steps["coerced"], steps["layout"]).collect()}
+               for r in steps.key_numbers().collect()}
     assert coerced[(1, "age")] == 0.0
 
 

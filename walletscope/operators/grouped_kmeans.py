@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.operators import naming
+from walletscope.operators.quantiles import exact_medians
 from walletscope.session import cut_lineage
 
 FEATURES = [c for _, cols in vocab.FEATURE_GROUPS for c in cols]
@@ -70,7 +71,7 @@ def standardized_long(customers: DataFrame, plan: DataFrame) -> DataFrame:
     ranks = values.withColumn(
         "code", (F.dense_rank().over(Window.partitionBy("upload_id", "feature").orderBy("text")) - 1).cast("double")
     )
-    medians = long.where(F.col("text").isNull()).groupBy("upload_id", "feature").agg(F.median("num").alias("med"))
+    medians = exact_medians(long.where(F.col("text").isNull()), ["upload_id", "feature"], {"num": "med"})
     raw = (
         long.join(ranks, ["upload_id", "feature", "text"], "left")
         .join(medians, ["upload_id", "feature"], "left")
@@ -85,9 +86,9 @@ def standardized_long(customers: DataFrame, plan: DataFrame) -> DataFrame:
 
 def start_centres(z: DataFrame, k: int) -> DataFrame:
     """Each upload's first k records (by line number) as centres 0..k-1."""
-    firsts = z.select(*KEY).distinct().withColumn(
-        "cluster", (F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no")) - 1).cast("int")
-    ).where(F.col("cluster") < k)
+    # Bounding the row number itself lets every task drop the later records before they are gathered.
+    place = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
+    firsts = z.select(*KEY).distinct().withColumn("place", place).where(F.col("place") <= k).withColumn("cluster", F.col("place") - 1)
     return firsts.join(z, KEY).select("upload_id", "cluster", "feature", F.col("z").alias("c"))
 
 
@@ -128,12 +129,10 @@ def segment_uploads(customers: DataFrame, rural_regions: list[str], k: int = 5,
         centres = cut_lineage(lloyd_round(z, centres))
     assigned = cut_lineage(assign(z, centres))
     clustered = customers.join(assigned, KEY)
-    medians = clustered.groupBy("upload_id", "cluster").agg(
-        F.median(F.col("age").cast("double")).alias("median_age"),
-        F.median("monthly_income").alias("median_income"),
-        F.median("monthly_transactions").alias("median_transactions"),
-        F.mode("region", deterministic=True).alias("modal_region"),
-    )
+    group = ["upload_id", "cluster"]
+    measures = {"age": "median_age", "monthly_income": "median_income", "monthly_transactions": "median_transactions"}
+    regions = clustered.groupBy(*group).agg(F.mode("region", deterministic=True).alias("modal_region"))
+    medians = regions.join(exact_medians(clustered, group, measures), group, "left")
     names = naming.dedupe_segment_names(
         naming.name_segments(medians, rural_regions, within=("upload_id",)), within=("upload_id",)
     )

@@ -65,6 +65,38 @@ def fits_with_last(series: DataFrame, keys: list[str], measures: list[str], orde
     return pos.groupBy(*keys).agg(*aggs)
 
 
+def backtest(series: DataFrame, keys: list[str], measures: list[str], holdout: int = vocab.DEFAULT_HORIZON,
+             band_scale: float = vocab.BAND_SCALE, z: float = vocab.BAND_Z, order: str = MONTH) -> DataFrame:
+    """How far forecasts miss the last ``holdout`` points of each series, when fitted on the points before them.
+
+    Per key and measure: ``n`` points fitted, the absolute error as a percentage of
+    the actual values, the same for repeating the last fitted point, and the
+    percentage of points inside the forecast's band.  Series without a point left
+    to fit give no row.
+    """
+    if not 1 <= holdout <= 12:
+        raise ValueError("holdout must be 1 to 12 points")
+    keys = list(keys)
+    placed = with_position(series, keys, order).withColumnRenamed("n", "points")
+    early = F.col("x") < F.col("points") - holdout
+    fits = fits_with_last(placed.where(early).select(series.columns), keys, measures, order)
+    entries = F.array(*(F.struct(
+        F.lit(m).alias("measure"), F.col(m).cast("double").alias("actual"), F.col(f"{m}_last").cast("double").alias("naive"),
+        forecast_value(F.col(f"{m}_intercept"), F.col(f"{m}_slope"), F.col("n"), F.col("x") - F.col("n") + 1).alias("forecast"),
+        (F.lit(z * band_scale) * F.col(f"{m}_sigma")).alias("band"),
+    ) for m in measures))
+    held = placed.where(~early).join(fits, keys).select(*keys, "n", F.inline(entries))
+
+    def error_pct(forecast: str) -> Column:
+        size = F.sum(F.abs("actual"))
+        return F.when(size > 0, 100.0 * F.sum(F.abs(F.col("actual") - F.col(forecast))) / size)
+
+    inside = F.col("actual").between(F.col("forecast") - F.col("band"), F.col("forecast") + F.col("band"))
+    return held.groupBy(*keys, "measure", "n").agg(
+        error_pct("forecast").alias("error_pct"), error_pct("naive").alias("naive_error_pct"), (100.0 * F.avg(inside.cast("int"))).alias("in_band_pct")
+    ).select(*keys, "measure", "n", "error_pct", "naive_error_pct", "in_band_pct")
+
+
 def forecast_value(intercept: Column, slope: Column, n: Column, step: Column) -> Column:
     return intercept + slope * (n - F.lit(1) + step)
 

@@ -1,11 +1,10 @@
 """Normalising uploads of any layout to the canonical customer schema.
 
-Each upload has its own header, so the work is done on the long record
-table (upload_id, line_no, field_no, column_name, field_value) and the
-per-upload decisions (which header claims which canonical column, which
-columns are numeric, medians and maxima) are small per-upload aggregates
-joined back by upload_id.  Nothing about one upload's layout is compiled
-into the plan, so any number of uploads with any headers run in one job.
+Each upload has its own header.  A record is one row with the array of its
+fields, and the layout of its upload, one small row, says which position holds
+which column, so a record is read in place: no field is spread over rows and
+joined back.  Nothing about one upload's layout is compiled into the plan, so any
+number of uploads with any headers run in one job.
 
 Steps, in the order the normaliser applies them:
 
@@ -22,12 +21,16 @@ Steps, in the order the normaliser applies them:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.functions.cleaning import clip, income_class, is_decimal_text, parse_number
-from walletscope.session import checked_broadcast
+from walletscope.operators.quantiles import exact_medians
 
 CANONICAL = [
     "age", "gender", "region", "city", "income_class", "monthly_income", "monthly_transactions",
@@ -59,16 +62,15 @@ def field_catalog(headers: DataFrame, records: DataFrame, aliases: DataFrame) ->
     ``kept`` is false for a later field repeating an earlier field's name.
     ``numeric``: every non-null trimmed value of the field is a decimal number.
     """
-    kinds = records.groupBy("upload_id", "field_no").agg(
+    fields = records.select("upload_id", F.posexplode("fields").alias("field_no", "field_value"))
+    kinds = fields.groupBy("upload_id", "field_no").agg(
         F.bool_and(F.col("field_value").isNull() | is_decimal_text(F.col("field_value"))).alias("numeric"),
     )
     fields = headers.join(kinds, ["upload_id", "field_no"], "left").select(
         "upload_id", "field_no", "header", F.coalesce(F.col("numeric"), F.lit(True)).alias("numeric")
     )
-    al = checked_broadcast(aliases.select("header_name", "target", "alias_rule"))
-    canonical = checked_broadcast(
-        aliases.where(F.col("header_name") == F.col("target")).select(F.col("target").alias("_canon"))
-    )
+    al = aliases.select("header_name", "target", "alias_rule")
+    canonical = aliases.where(F.col("header_name") == F.col("target")).select(F.col("target").alias("_canon"))
     fields = fields.withColumn("normalised", normalise_header(F.col("header")))
     fields = fields.join(al, fields["normalised"] == al["header_name"], "left").drop("header_name")
     fields = fields.join(canonical, fields["normalised"] == F.col("_canon"), "left")
@@ -94,25 +96,24 @@ def field_catalog(headers: DataFrame, records: DataFrame, aliases: DataFrame) ->
 
 
 def upload_layout(catalog: DataFrame) -> DataFrame:
-    """Per upload: which canonical names are kept and which are numeric, and derivation sources."""
+    """Per upload: where its canonical columns are, which are numeric, and what others derive from."""
     kept = catalog.where("kept")
-    aggs = [F.max(F.when(F.col("name") == c, F.lit(True))).alias(f"has_{c}") for c in CANONICAL]
+    aggs = [F.min(F.when(F.col("name") == c, F.col("field_no"))).alias(f"at_{c}") for c in CANONICAL]
     aggs += [F.max(F.when(F.col("name") == c, F.col("numeric"))).alias(f"num_{c}") for c in KEY_NUMERIC]
     aggs += [
         F.min(F.when(F.col("birth_year"), F.col("field_no"))).alias("birth_field"),
-        F.max(F.when(F.col("numeric") & (F.col("name").contains("purchase") | F.col("name").contains("num")),
-                     F.lit(True))).alias("has_purchase"),
-        F.max(F.when(spend_column(), F.lit(True))).alias("has_spend"),
+        F.array_sort(F.collect_list(F.when(F.col("numeric") & (F.col("name").contains("purchase") | F.col("name").contains("num")),
+                                           F.col("field_no")))).alias("purchases"),
+        F.collect_list(F.when(spend_column(), F.struct("field_no", spend_label(F.col("header")).alias("label")))).alias("spending"),
     ]
     # top_category counts as present if any field (kept or not) carries the name.
     any_top = catalog.groupBy("upload_id").agg(F.max(F.when(F.col("name") == "top_category", F.lit(True))).alias("any_top"))
     out = kept.groupBy("upload_id").agg(*aggs).join(any_top, "upload_id", "left")
-    flags = [F.coalesce(F.col(f"has_{c}"), F.lit(False)).alias(f"has_{c}") for c in CANONICAL]
+    flags = [F.col(f"at_{c}") for c in CANONICAL] + [F.col(f"at_{c}").isNotNull().alias(f"has_{c}") for c in CANONICAL]
     flags += [F.coalesce(F.col(f"num_{c}"), F.lit(False)).alias(f"num_{c}") for c in KEY_NUMERIC]
     flags += [
-        "birth_field",
-        F.coalesce("has_purchase", F.lit(False)).alias("has_purchase"),
-        F.coalesce("has_spend", F.lit(False)).alias("has_spend"),
+        "birth_field", "purchases", "spending",
+        (F.size("purchases") > 0).alias("has_purchase"), (F.size("spending") > 0).alias("has_spend"),
         F.coalesce("any_top", F.lit(False)).alias("any_top"),
     ]
     layout = out.select("upload_id", *flags)
@@ -138,61 +139,40 @@ def spend_label(header: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(header, "Mnt|mnt", ""), "_", " "))
 
 
-def record_keys(records: DataFrame) -> DataFrame:
-    return records.select("upload_id", "line_no").distinct()
+def record_values(records: DataFrame, layout: DataFrame, as_of_year: int = 2025) -> DataFrame:
+    """One row per record: each canonical column as its upload has it, or as derived from other fields.
 
+    Numeric columns are parsed, failures and absent columns null.  Age is
+    ``as_of_year`` less the birth year where only that is given; monthly
+    transactions are the sum of the purchase counts (null as 0); the top category
+    is the label of the largest spend column, the leftmost on ties.
+    """
+    def text(field_no: Column) -> Column:
+        return F.get("fields", field_no)
 
-def named_values(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Values of kept fields with their canonical-or-normalised name."""
-    kept = catalog.where("kept").select("upload_id", "field_no", "name", "normalised", "header", "numeric",
-                                        "is_canonical", "kept")
-    return records.join(kept, ["upload_id", "field_no"]).select(
-        "upload_id", "line_no", "field_no", "name", "normalised", "header", "numeric", "is_canonical", "kept",
-        "field_value",
-    )
+    def number(field_no: Column) -> Column:
+        return parse_number(text(field_no))
 
+    purchases = F.aggregate("purchases", F.lit(0.0), lambda total, at: total + F.coalesce(number(at), F.lit(0.0)))
+    spending = F.transform("spending", lambda s: F.struct(number(s.field_no).alias("amount"), (-s.field_no).alias("place"), s.label.alias("label")))
+    derived = {
+        "age": F.when(F.col("derive_age"), F.lit(float(as_of_year)) - number(F.col("birth_field"))),
+        "monthly_transactions": F.when(F.col("derive_transactions"), purchases),
+        "top_category": F.when(F.col("derive_top_category"), F.array_max(F.filter(spending, lambda s: s.amount.isNotNull())).label),
+    }
 
-def age_from_birth_year(records: DataFrame, catalog: DataFrame, layout: DataFrame, as_of_year: int = 2025) -> DataFrame:
-    """Age = as_of_year - birth year for uploads with no age column but a birth-year header."""
-    src = layout.where("derive_age").select("upload_id", F.col("birth_field").alias("field_no"))
-    vals = records.join(src, ["upload_id", "field_no"])
-    return vals.select("upload_id", "line_no", (F.lit(float(as_of_year)) - parse_number(F.col("field_value"))).alias("age"))
+    def column(c: str) -> Column:
+        value = F.when(F.col(f"has_{c}"), (number if c in NUMERIC_OUT else text)(F.col(f"at_{c}")))
+        return (value.otherwise(derived[c]) if c in derived else value).alias(c)
 
-
-def sum_purchase_columns(values: DataFrame, layout: DataFrame, records: DataFrame) -> DataFrame:
-    """Row sum of numeric purchase-count columns where monthly_transactions is absent (NULL as 0)."""
-    target = layout.where("derive_transactions").select("upload_id")
-    purchase = values.where(F.col("numeric") & (F.col("name").contains("purchase") | F.col("name").contains("num")))
-    sums = purchase.join(target, "upload_id").groupBy("upload_id", "line_no").agg(
-        F.sum(F.coalesce(parse_number(F.col("field_value")), F.lit(0.0))).alias("monthly_transactions")
-    )
-    keys = record_keys(records).join(target, "upload_id")
-    return keys.join(sums, ["upload_id", "line_no"], "left").select(
-        "upload_id", "line_no", F.coalesce("monthly_transactions", F.lit(0.0)).alias("monthly_transactions")
-    )
+    return records.join(layout, "upload_id").select("upload_id", "line_no", *(column(c) for c in CANONICAL))
 
 
-def rescale_annual_income(values: DataFrame, threshold: float = ANNUAL_INCOME_MEDIAN) -> DataFrame:
-    """Per upload with a monthly_income column: median of parsed values and whether it is annual."""
-    inc = values.where(F.col("name") == "monthly_income").select("upload_id", parse_number(F.col("field_value")).alias("v"))
-    uploads = values.where(F.col("name") == "monthly_income").select("upload_id").distinct()
-    med = inc.groupBy("upload_id").agg(F.median("v").alias("income_median"))
-    out = uploads.join(med, "upload_id", "left")
-    return out.select("upload_id", "income_median", F.coalesce(F.col("income_median") > threshold, F.lit(False)).alias("rescaled"))
-
-
-def top_spend_category(values: DataFrame, layout: DataFrame, records: DataFrame) -> DataFrame:
-    """Label of the largest spend column per record (leftmost on ties, NULLs ignored)."""
-    target = layout.where("derive_top_category").select("upload_id")
-    spend = values.where(spend_column()).join(target, "upload_id").select(
-        "upload_id", "line_no", "field_no", spend_label(F.col("header")).alias("label"),
-        parse_number(F.col("field_value")).alias("v"),
-    ).where(F.col("v").isNotNull())
-    best = spend.groupBy("upload_id", "line_no").agg(
-        F.max_by("label", F.struct(F.col("v"), -F.col("field_no"))).alias("top_category")
-    )
-    keys = record_keys(records).join(target, "upload_id")
-    return keys.join(best, ["upload_id", "line_no"], "left").select("upload_id", "line_no", "top_category")
+def upload_statistics(values: DataFrame, threshold: float = ANNUAL_INCOME_MEDIAN) -> DataFrame:
+    """Per upload: the medians of its numeric columns, its most transactions, and whether its income is annual."""
+    medians = exact_medians(values, ["upload_id"], {c: f"median_{c}" for c in KEY_NUMERIC})
+    most = values.groupBy("upload_id").agg(F.max("monthly_transactions").alias("most_transactions"))
+    return most.join(medians, "upload_id", "left").withColumn("rescaled", F.coalesce(F.col("median_monthly_income") > threshold, F.lit(False)))
 
 
 def fill_default_columns(layout: DataFrame) -> DataFrame:
@@ -217,151 +197,96 @@ def fill_default_columns(layout: DataFrame) -> DataFrame:
     )
 
 
-def wide_records(values: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per record with the raw text of every canonical column present."""
-    canon = values.where(F.col("name").isin(CANONICAL))
-    wide = canon.groupBy("upload_id", "line_no").agg(
-        *[F.max(F.when(F.col("name") == c, F.col("field_value"))).alias(f"raw_{c}") for c in CANONICAL]
-    )
-    return record_keys(records).join(wide, ["upload_id", "line_no"], "left")
+def normalised_customers(values: DataFrame, layout: DataFrame, statistics: DataFrame) -> DataFrame:
+    """The 14 canonical columns of every record, the age before clipping.
+
+    A column from the file is completed: if it is numeric in its upload, null
+    becomes the upload's median, otherwise what is no number becomes 0.  A column
+    that the upload lacks is derived if possible, else it holds a constant.
+    """
+    monthly = F.when(F.col("rescaled"), F.lit(12.0)).otherwise(F.lit(1.0))
+    income = F.col("monthly_income") / monthly
+    found = {c: (F.col(c), F.col(f"median_{c}")) for c in KEY_NUMERIC} | {"monthly_income": (income, F.col("median_monthly_income") / monthly)}
+    peak = F.when(F.coalesce("most_transactions", F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("most_transactions"))
+    has_transactions = F.col("has_monthly_transactions") | F.col("derive_transactions")
+    derived = {
+        "age": (F.col("derive_age"), F.coalesce("age", "median_age")),
+        "monthly_transactions": (F.col("derive_transactions"), F.col("monthly_transactions")),
+        "wallet_balance": (F.col("has_monthly_income"), F.coalesce(income, F.lit(0.0)) * 0.08),
+        "churn_risk": (has_transactions, F.lit(1.0) - F.coalesce("monthly_transactions", F.lit(0.0)) / peak * 0.7),
+        "income_class": (F.col("has_monthly_income"), income_class(income)),
+        "top_category": (F.col("derive_top_category"), F.col("top_category")),
+    }
 
+    def column(c: str) -> Column:
+        value = F.col(c)
+        if c in KEY_NUMERIC:
+            given, median = found[c]
+            value = F.when(F.col(f"num_{c}"), F.coalesce(given, median)).otherwise(F.coalesce(given, F.lit(0.0)))
+        # A repeated top_category header counts as present although only one of its fields is kept.
+        value = F.when(F.col("any_top") if c == "top_category" else F.col(f"has_{c}"), value)
+        if c in derived:
+            value = value.when(*derived[c])
+        if c in DEFAULTS:
+            value = value.otherwise(F.lit(float(DEFAULTS[c]) if c in NUMERIC_OUT else DEFAULTS[c]))
+        return value.alias(c)
 
-def normalize_uploads(headers: DataFrame, records: DataFrame, aliases: DataFrame,
-                      as_of_year: int = 2025, materialize=None) -> dict[str, DataFrame]:
-    """Run every step; returns the intermediate tables and the normalised customers.
+    return values.join(layout.join(statistics, "upload_id"), "upload_id").select("upload_id", "line_no", *(column(c) for c in CANONICAL))
 
-    ``materialize`` (for example a checkpoint) is applied to the per-field
-    catalog and the per-upload layout, which every later step reads.
-    """
-    keep = materialize or (lambda df: df)
-    catalog = keep(field_catalog(headers, records, aliases))
-    layout = keep(upload_layout(catalog))
-    values = named_values(records, catalog)
-    ages = age_from_birth_year(records, catalog, layout, as_of_year)
-    purchases = sum_purchase_columns(values, layout, records)
-    rescale = rescale_annual_income(values)
-    tops = top_spend_category(values, layout, records)
-    defaults = fill_default_columns(layout)
-
-    wide = (
-        wide_records(values, records)
-        .join(layout, "upload_id")
-        .join(rescale.select("upload_id", "rescaled"), "upload_id", "left")
-        .join(ages.withColumnRenamed("age", "derived_age"), ["upload_id", "line_no"], "left")
-        .join(purchases.withColumnRenamed("monthly_transactions", "derived_txn"), ["upload_id", "line_no"], "left")
-        .join(tops.withColumnRenamed("top_category", "derived_top"), ["upload_id", "line_no"], "left")
-    )
 
-    def num(c: str) -> Column:
-        return parse_number(F.col(f"raw_{c}"))
-
-    income_raw = F.when(F.coalesce(F.col("rescaled"), F.lit(False)), num("monthly_income") / 12.0).otherwise(num("monthly_income"))
-    txn_raw = F.when(F.col("has_monthly_transactions"), num("monthly_transactions")).when(
-        F.col("derive_transactions"), F.col("derived_txn"))
-    age_raw = F.when(F.col("has_age"), num("age")).when(F.col("derive_age"), F.col("derived_age"))
-    staged = wide.select(
-        "upload_id", "line_no", *[F.col(c) for c in layout.columns if c != "upload_id"],
-        "raw_gender", "raw_region", "raw_city", "raw_income_class", "raw_lifestyle", "raw_device", "raw_top_category",
-        "raw_avg_transaction_amount", "raw_wallet_balance", "raw_app_usage_days", "raw_churn_risk",
-        "raw_age", "raw_monthly_income", "raw_monthly_transactions", "derived_top",
-        age_raw.alias("age_v"), income_raw.alias("income_v"), txn_raw.alias("txn_v"),
-    )
-    # Per-upload statistics: medians of numeric columns and the transaction maximum.
-    per_upload = staged.groupBy("upload_id").agg(
-        F.median("age_v").alias("med_age"),
-        F.median("income_v").alias("med_income"),
-        F.median("txn_v").alias("med_txn"),
-        F.median(parse_number(F.col("raw_wallet_balance"))).alias("med_balance"),
-        F.median(parse_number(F.col("raw_app_usage_days"))).alias("med_days"),
-        F.median(parse_number(F.col("raw_churn_risk"))).alias("med_churn"),
-        F.max(F.coalesce(F.col("txn_v"), F.lit(0.0))).alias("max_txn"),
-    )
-    s = staged.join(per_upload, "upload_id")
-
-    def coerce(value: Column, is_numeric: Column, median: Column) -> Column:
-        """Numeric column: NULL takes the upload median; text column: failed parses become 0."""
-        return F.when(is_numeric, F.coalesce(value, median)).otherwise(F.coalesce(value, F.lit(0.0)))
-
-    def has(c: str) -> Column:
-        return F.col(f"has_{c}")
-
-    def num_flag(c: str) -> Column:
-        return F.col(f"num_{c}")
-
-    age = F.when(has("age"), coerce(F.col("age_v"), num_flag("age"), F.col("med_age"))).when(
-        F.col("derive_age"), F.coalesce(F.col("age_v"), F.col("med_age")))
-    income = F.when(has("monthly_income"), coerce(F.col("income_v"), num_flag("monthly_income"), F.col("med_income")))
-    income_for_rules = F.when(has("monthly_income"), F.col("income_v"))
-    txn = F.when(has("monthly_transactions"),
-                 coerce(F.col("txn_v"), num_flag("monthly_transactions"), F.col("med_txn"))).when(
-        F.col("derive_transactions"), F.coalesce(F.col("txn_v"), F.col("med_txn")))
-    balance = F.when(has("wallet_balance"), coerce(parse_number(F.col("raw_wallet_balance")),
-                                                   num_flag("wallet_balance"), F.col("med_balance"))).when(
-        has("monthly_income"), F.coalesce(income_for_rules, F.lit(0.0)) * 0.08)
-    days = F.when(has("app_usage_days"), coerce(parse_number(F.col("raw_app_usage_days")), num_flag("app_usage_days"),
-                                                F.col("med_days")))
-    peak = F.when(F.col("max_txn") == 0, F.lit(1.0)).otherwise(F.col("max_txn"))
-    churn = F.when(has("churn_risk"), coerce(parse_number(F.col("raw_churn_risk")), num_flag("churn_risk"),
-                                             F.col("med_churn"))).when(
-        has("monthly_transactions") | F.col("derive_transactions"),
-        F.lit(1.0) - F.coalesce(F.col("txn_v"), F.lit(0.0)) / peak * 0.7)
-    klass = F.when(has("income_class"), F.col("raw_income_class")).when(
-        has("monthly_income"), income_class(income_for_rules)).otherwise(F.lit(DEFAULTS["income_class"]))
-    top = F.when(F.col("any_top"), F.col("raw_top_category")).when(
-        F.col("derive_top_category"), F.col("derived_top")).otherwise(F.lit(DEFAULTS["top_category"]))
-
-    def text(c: str) -> Column:
-        return F.when(has(c), F.col(f"raw_{c}")).otherwise(F.lit(DEFAULTS[c]))
-
-    def constant(c: str) -> Column:
-        return F.lit(float(DEFAULTS[c]))
-
-    coerced = s.select(
-        "upload_id", "line_no",
-        age.alias("_pre_age"), income.alias("_pre_monthly_income"), txn.alias("_pre_monthly_transactions"),
-        balance.alias("_pre_wallet_balance"), days.alias("_pre_app_usage_days"), churn.alias("_pre_churn_risk"),
-        text("gender").alias("gender"), text("region").alias("region"), text("city").alias("city"),
-        klass.alias("income_class"), text("lifestyle").alias("lifestyle"), text("device").alias("device"),
-        top.alias("top_category"),
-        F.when(has("avg_transaction_amount"), parse_number(F.col("raw_avg_transaction_amount"))).alias(
-            "avg_transaction_amount"),
-    )
-    customers = coerced.select(
-        "upload_id", "line_no",
-        clip(F.coalesce(F.col("_pre_age"), constant("age")), vocab.AGE_MIN, vocab.AGE_MAX).alias("age"),
-        "gender", "region", "city", "income_class",
-        F.coalesce(F.col("_pre_monthly_income"), constant("monthly_income")).alias("monthly_income"),
-        F.col("_pre_monthly_transactions").alias("monthly_transactions"),
-        "avg_transaction_amount",
-        F.coalesce(F.col("_pre_wallet_balance"), constant("wallet_balance")).alias("wallet_balance"),
-        "lifestyle",
-        F.coalesce(F.col("_pre_app_usage_days"), constant("app_usage_days")).alias("app_usage_days"),
-        "device",
-        F.coalesce(F.col("_pre_churn_risk"), constant("churn_risk")).alias("churn_risk"),
-        "top_category",
-    )
-    return {
-        "catalog": catalog, "layout": layout, "values": values, "ages": ages, "purchases": purchases,
-        "rescale": rescale, "tops": tops, "defaults": defaults, "customers": customers, "coerced": coerced,
-    }
+@dataclass
+class UploadSteps:
+    """The steps over one set of uploads, each computed when first asked for.
 
+    ``headers`` has a row per header field, ``records`` (upload_id, line_no, fields)
+    a row per record.  ``keep`` stores the tables that several steps read.
+    """
 
-def coerce_impute_long(staged_customers: DataFrame, layout: DataFrame) -> DataFrame:
-    """The six key numeric columns, as present (from the file or derived), one row per record and column."""
-    present = {
-        "age": F.col("has_age") | F.col("derive_age"),
-        "monthly_income": F.col("has_monthly_income"),
-        "monthly_transactions": F.col("has_monthly_transactions") | F.col("derive_transactions"),
-        "wallet_balance": F.col("has_wallet_balance") | F.col("has_monthly_income"),
-        "app_usage_days": F.col("has_app_usage_days"),
-        "churn_risk": F.col("has_churn_risk") | F.col("has_monthly_transactions") | F.col("derive_transactions"),
-    }
-    joined = staged_customers.join(layout, "upload_id")
-    entries = [F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(f"_pre_{c}").alias("field_value")))
-               for c, cond in present.items()]
-    return joined.select("upload_id", "line_no", F.explode(F.array_compact(F.array(*entries))).alias("e")).select(
-        "upload_id", "line_no", "e.column_name", "e.field_value"
-    )
+    headers: DataFrame
+    records: DataFrame
+    aliases: DataFrame
+    as_of_year: int = 2025
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self.keep(field_catalog(self.headers, self.records, self.aliases))
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return self.keep(upload_layout(self.catalog))
+
+    @cached_property
+    def values(self) -> DataFrame:
+        return self.keep(record_values(self.records, self.layout, self.as_of_year))
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        return self.keep(upload_statistics(self.values))
+
+    @cached_property
+    def unclipped(self) -> DataFrame:
+        return normalised_customers(self.values, self.layout, self.statistics)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.unclipped.withColumn("age", clip(F.col("age"), vocab.AGE_MIN, vocab.AGE_MAX))
+
+    def derived(self, flag: str, column: str) -> DataFrame:
+        """A derived column of the records whose upload has it derived (``flag`` of the layout)."""
+        return self.values.join(self.layout.where(flag).select("upload_id"), "upload_id", "left_semi").select("upload_id", "line_no", column)
+
+    def incomes(self) -> DataFrame:
+        """Per upload with incomes: their median as given, and whether they are annual."""
+        having = self.layout.where("has_monthly_income").select("upload_id")
+        return having.join(self.statistics, "upload_id").select("upload_id", F.col("median_monthly_income").alias("income_median"), "rescaled")
+
+    def key_numbers(self) -> DataFrame:
+        """The six key numeric columns, one row per record and column that its upload has, derives or holds a constant in."""
+        absent = self.layout.where(~F.col("has_monthly_transactions") & ~F.col("derive_transactions")).select("upload_id", F.lit("monthly_transactions").alias("column_name"))
+        entries = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("field_value")) for c in KEY_NUMERIC))
+        long = self.unclipped.select("upload_id", "line_no", F.inline(entries))
+        return long.join(absent, ["upload_id", "column_name"], "left_anti").select("upload_id", "line_no", "column_name", "field_value")
 
 
 def schema_report(customers: DataFrame, layout: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -138,6 +138,13 @@ def forecast_run(spark: SparkSession, tables: str, run_date: str | None = None,
     )
 
 
+def forecast_backtest(spark: SparkSession, tables: str, holdout: int = vocab.DEFAULT_HORIZON) -> DataFrame:
+    """How far the forecasts of every city and category miss the last months, against repeating the month before them."""
+    keys = ["city", "category"]
+    series = monthly_series(current_reports(read_table(spark, tables, "category_reports")), keys)
+    return trends.backtest(series, keys, ["txn_count", "txn_amount"], holdout)
+
+
 # -- DuckDB SQL stating the same results over the same tables, for tests ------
 
 CURRENT_REPORTS_CTE = """
@@ -299,7 +306,30 @@ FROM fit, range(1, 7) t(h)"""
 CURRENT_REPORTS_SQL = CURRENT_REPORTS_CTE + """
 SELECT merchant_id, category, report_month, city, txn_count, txn_amount, reported_at, report_id FROM cur"""
 
+FORECAST_BACKTEST_SQL = CURRENT_REPORTS_CTE + """,
+long AS (
+    SELECT city, category, report_month, unnest(['txn_count', 'txn_amount']) AS measure,
+        unnest([coalesce(sum(txn_count), 0)::DOUBLE, coalesce(sum(txn_amount), 0)::DOUBLE]) AS y
+    FROM cur GROUP BY city, category, report_month
+),
+placed AS (
+    SELECT *, (row_number() OVER s - 1)::DOUBLE AS x, count(*) OVER (PARTITION BY city, category, measure) - 6 AS n
+    FROM long WINDOW s AS (PARTITION BY city, category, measure ORDER BY report_month)
+),
+fitted AS (
+    SELECT city, category, measure, n, arg_max(y, x) AS naive,
+        CASE WHEN n > 1 THEN regr_slope(y, x) ELSE 0 END AS slope, CASE WHEN n > 1 THEN regr_intercept(y, x) ELSE avg(y) END AS start,
+        CASE WHEN n > 1 THEN 1.96 * 0.4 * sqrt(greatest(regr_syy(y, x) - regr_slope(y, x) * regr_sxy(y, x), 0) / n) ELSE 0 END AS band
+    FROM placed WHERE x < n GROUP BY city, category, measure, n
+)
+SELECT city, category, measure, n,
+    CASE WHEN sum(abs(y)) > 0 THEN 100 * sum(abs(y - start - slope * x)) / sum(abs(y)) END AS error_pct,
+    CASE WHEN sum(abs(y)) > 0 THEN 100 * sum(abs(y - naive)) / sum(abs(y)) END AS naive_error_pct,
+    100 * avg((y BETWEEN start + slope * x - band AND start + slope * x + band)::INT) AS in_band_pct
+FROM placed JOIN fitted USING (city, category, measure, n) WHERE x >= n GROUP BY city, category, measure, n"""
+
 DUCKDB_SQL = {
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
     "category_series_build": CATEGORY_SERIES_BUILD_SQL,
     "category_volume_pivot": CATEGORY_VOLUME_PIVOT_SQL,
     "category_growth": CATEGORY_GROWTH_SQL,

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from walletscope.operators import uploads as up
-from walletscope.session import cut_lineage, read_table, run_dir
-from walletscope.sources.uploads import header_fields, parse_uploads
+from walletscope.session import read_table, run_dir, stored
+from walletscope.sources.uploads import header_fields, parse_uploads, upload_records
 
 RECORD_COLUMNS = ["upload_id", "line_no", "field_no", "column_name", "field_value"]
 
@@ -61,55 +61,49 @@ def upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_uploads(spark, tables, run_dir(spark, "upload-ingest")).select(*RECORD_COLUMNS)
 
 
-def _steps(spark: SparkSession, tables: str, as_of_year: int = 2025) -> dict[str, DataFrame]:
-    """Parse once, materialise the records, then run the normalisation steps on them.
+def _steps(spark: SparkSession, tables: str, as_of_year: int = 2025) -> up.UploadSteps:
+    """The normalisation steps over the stored records of all uploads."""
+    def keep(df: DataFrame) -> DataFrame:
+        return stored(df, "upload-step")
 
-    The records feed a dozen joins and aggregates; checkpointing them in the
-    shared folder means the parse runs once and lost executors recompute
-    from the stored copy rather than from the raw lines.
-    """
     lines = read_table(spark, tables, "upload_lines")
-    records, _ = parse_uploads(lines)
-    records = cut_lineage(records)
-    headers = cut_lineage(header_fields(lines))
     aliases = read_table(spark, tables, "header_aliases")
-    return up.normalize_uploads(headers, records, aliases, as_of_year, materialize=cut_lineage)
+    return up.UploadSteps(keep(header_fields(lines)), keep(upload_records(lines)), aliases, as_of_year, keep)
 
 
 def alias_columns(spark: SparkSession, tables: str) -> DataFrame:
-    return _steps(spark, tables)["catalog"].select(
+    return _steps(spark, tables).catalog.select(
         "upload_id", "field_no", "header", "normalised", "target", "name", "kept"
     )
 
 
 def age_from_birth_year(spark: SparkSession, tables: str, as_of_year: int = 2025) -> DataFrame:
-    return _steps(spark, tables, as_of_year)["ages"]
+    return _steps(spark, tables, as_of_year).derived("derive_age", "age")
 
 
 def sum_purchase_columns(spark: SparkSession, tables: str) -> DataFrame:
-    return _steps(spark, tables)["purchases"]
+    return _steps(spark, tables).derived("derive_transactions", "monthly_transactions")
 
 
 def rescale_annual_income(spark: SparkSession, tables: str) -> DataFrame:
-    return _steps(spark, tables)["rescale"]
+    return _steps(spark, tables).incomes()
 
 
 def fill_default_columns(spark: SparkSession, tables: str) -> DataFrame:
-    return _steps(spark, tables)["defaults"]
+    return up.fill_default_columns(_steps(spark, tables).layout)
 
 
 def top_spend_category(spark: SparkSession, tables: str) -> DataFrame:
-    return _steps(spark, tables)["tops"]
+    return _steps(spark, tables).derived("derive_top_category", "top_category")
 
 
 def coerce_impute_numeric(spark: SparkSession, tables: str) -> DataFrame:
-    steps = _steps(spark, tables)
-    return up.coerce_impute_long(steps["coerced"], steps["layout"])
+    return _steps(spark, tables).key_numbers()
 
 
 def schema_report(spark: SparkSession, tables: str) -> DataFrame:
     steps = _steps(spark, tables)
-    return up.schema_report(steps["customers"], steps["layout"], steps["catalog"])
+    return up.schema_report(steps.customers, steps.layout, steps.catalog)
 
 
 def normalize_upload_tables(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
@@ -119,14 +113,13 @@ def normalize_upload_tables(spark: SparkSession, tables: str, out_dir: str) -> D
     be segmented; the ``segmentable`` table says which uploads can.
     """
     steps = _steps(spark, tables)
-    customers = steps["customers"]
-    customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
-    report = up.schema_report(spark.read.parquet(f"{out_dir}/customers"), steps["layout"], steps["catalog"])
-    report.write.mode("overwrite").parquet(f"{out_dir}/schema_report")
-    steps["layout"].select(
+    steps.customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
+    customers = spark.read.parquet(f"{out_dir}/customers")
+    up.schema_report(customers, steps.layout, steps.catalog).write.mode("overwrite").parquet(f"{out_dir}/schema_report")
+    steps.layout.select(
         "upload_id", (F.col("has_monthly_transactions") | F.col("derive_transactions")).alias("segmentable")
     ).write.mode("overwrite").parquet(f"{out_dir}/segmentable")
-    return spark.read.parquet(f"{out_dir}/customers")
+    return customers
 
 
 def upload_normalize(spark: SparkSession, tables: str) -> DataFrame:

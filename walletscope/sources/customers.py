@@ -34,6 +34,13 @@ def latest_customers(versions: DataFrame, key: str = CUSTOMER_KEY, version: str
     ])
 
 
+def first_and_latest(versions: DataFrame, columns: list[str], key: str = CUSTOMER_KEY, version: str = VERSION_COLUMN) -> DataFrame:
+    """One row per customer from one aggregate: ``columns`` of its latest version, and as ``first_...`` of its earliest."""
+    return versions.groupBy(key).agg(
+        *(F.max_by(c, version).alias(c) for c in columns), *(F.min_by(c, version).alias(f"first_{c}") for c in columns)
+    )
+
+
 @dataclass(frozen=True)
 class Geography:
     """The region/city dimension, small and fixed, held as Python lists."""
