@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,13 +29,28 @@ from walletscope.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Longer runs of white space overflow the stack of the fast encoder.
+LONGEST_GAP = 100_000
+
+
 @lru_cache(maxsize=1)
-def _encoder(ranks: str):
+def _encoder(folder: str) -> Callable[[str], list[int]]:
+    """The ids of a text as the tokenizer's own library gives them, from a faster one wherever that can."""
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(ranks, "rb") as lines:
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    special = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONGEST_GAP and any(len(gap) > LONGEST_GAP for gap in re.findall(r"\s{1000,}", text)):
+            return library.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def balanced_windows(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -90,9 +106,9 @@ def pack_group(sizes: np.ndarray, capacity: int) -> np.ndarray:
 _PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-def _packer(ranks: str, capacity: int, least: int, group: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packer(folder: str, capacity: int, least: int, group: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks).encode_ordinary
+        encode = _encoder(folder)
         sequence = TaskContext.get().partitionId() << 36
         pieces: list[tuple] = []  # id, start, ids, tokens of the document
         waiting = 0
@@ -151,7 +167,7 @@ def pack_documents(
 
     A document is its byte-level BPE ids (vocabulary ``byte_bpe_50k`` in
     ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``) followed by
-    ``end_id``; strings of special tokens are ordinary text.  Full windows of a
+    ``end_id``; the string of a special token gives its id.  Full windows of a
     document are sequences of their own.  What is left is cut into ever smaller
     pieces, down to ``least`` tokens, and packed in groups of ``group`` windows.
 
@@ -162,6 +178,6 @@ def pack_documents(
     rows are packed each; other columns are not read.
     """
     ship_package(docs.sparkSession)
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     schema = keyed_schema(docs, id_column, "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
-    return docs.select(id_column, text_column).mapInArrow(_packer(ranks, capacity, least, group, end_id), schema)
+    return docs.select(id_column, text_column).mapInArrow(_packer(folder, capacity, least, group, end_id), schema)
