@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from walletscope.functions import vocab
 from walletscope.functions.cleaning import canonical_spelling, clip, income_class, parse_number
 from walletscope.operators import derive, ranking, selection
-from walletscope.sources.customers import Geography, clean_text_columns, latest_customers
+from walletscope.sources.customers import clean_text_columns, latest_customers, load_geography
 
-GEO = Geography(
-    regions=["Coast", "Hills"], cities=["Alpha", "Beta", "Gamma"], rural_regions=["Hills"],
-    city_region={"Alpha": "Coast", "Beta": "Coast", "Gamma": "Hills"},
-)
+
+def geography(spark):
+    rows = [("Alpha", "Coast", False), ("Beta", "Coast", False), ("Gamma", "Hills", True)]
+    return load_geography(spark.createDataFrame(rows, "city string, region string, rural boolean"))
 
 
 def test_income_class_bins_are_right_closed(spark):
@@ -78,7 +78,7 @@ def test_validation_reasons_sorted_and_complete(spark):
     ]
     df = spark.createDataFrame(rows, "customer_id long, age long, monthly_income double, region string, "
                                      "city string, income_class string")
-    checked = derive.validation_reasons(clean_text_columns(df, GEO), GEO)
+    checked = derive.validation_reasons(clean_text_columns(df, geography(spark)), geography(spark))
     got = {r["customer_id"]: r["reasons"] for r in checked.collect()}
     assert got[1] == []
     assert got[2] == ["age_range", "city", "income", "income_class", "region"]
@@ -120,3 +120,10 @@ def test_correlation_laws(spark):
     assert got[("a", "b")] == got[("b", "a")]
     assert 0.99 < got[("a", "b")] <= 1.0
     assert got[("a", "c")] is None  # c is constant where a is present
+
+
+def test_any_number_of_cities(spark):
+    cities = spark.range(30_000).selectExpr("concat('City ', id) AS city", "if(id % 2 = 0, 'Coast', 'Hills') AS region", "id % 2 = 1 AS rural")
+    rows = spark.createDataFrame([(1, " city 29999", "Coast"), (2, "CITY 4 ", "coast"), (3, "Nowhere ", None), (4, None, "Hills")], "customer_id long, city string, region string")
+    cleaned = clean_text_columns(rows, load_geography(cities)).orderBy("customer_id").collect()
+    assert [r.city for r in cleaned] == ["City 29999", "City 4", "Nowhere", None]

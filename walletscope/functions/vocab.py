@@ -66,12 +66,6 @@ TEXT_FEATURES = ["gender", "income_class", "region", "lifestyle", "device"]
 MIN_CUSTOMERS_TO_CLUSTER = 50
 MIN_FEATURES = 2
 
-# Numeric customer columns in table order (model columns excluded).
-NUMERIC_CUSTOMER_COLUMNS = [
-    "age", "monthly_income", "monthly_transactions", "avg_transaction_amount",
-    "wallet_balance", "app_usage_days", "churn_risk",
-]
-
 # Explorer column order: preferred columns first.
 EXPLORER_PREFERRED = [
     "age", "gender", "region", "city", "income_class", "monthly_income",

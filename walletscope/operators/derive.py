@@ -62,14 +62,11 @@ def validation_reasons(customers: DataFrame, geo: Geography) -> DataFrame:
     age = F.col("age")
     income = F.col("monthly_income")
     region = F.col("region")
-    city_key = F.lower(F.col("city"))
-    city_keys = [c.lower() for c in geo.cities]
-    home = None
-    for c, r in sorted(geo.city_region.items()):
-        cond = city_key == F.lit(c.lower())
-        home = F.when(cond, F.lit(r)) if home is None else home.when(cond, F.lit(r))
+    columns = customers.columns
+    customers = customers.join(geo.cities.select("city_key", "home_region"), F.lower("city") == F.col("city_key"), "left")
+    home = F.col("home_region")
+    known_city = home.isNotNull()
     known_region = region.isin(geo.regions)
-    known_city = city_key.isin(city_keys)
     expected_class = income_class(income)
     checks = [
         ("age_range", age.isNull() | (age < vocab.AGE_MIN) | (age > vocab.AGE_MAX)),
@@ -82,12 +79,4 @@ def validation_reasons(customers: DataFrame, geo: Geography) -> DataFrame:
     ]
     # Each check is written to be true or false, never NULL.
     flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks]
-    return customers.withColumn("reasons", F.array_compact(F.array(*flags)))
-
-
-def validate_customers(customers: DataFrame, geo: Geography) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned customers into (passing, quarantined with reasons)."""
-    checked = validation_reasons(customers, geo)
-    bad = checked.where(F.size("reasons") > 0)
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    return good, bad
+    return customers.select(*columns, F.array_compact(F.array(*flags)).alias("reasons"))

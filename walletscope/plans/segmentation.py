@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,24 +96,19 @@ def kmeans_fixed_start(spark: SparkSession, tables: str, k: int = 5, rounds: int
     return km.assign(vectors, result.centres).select("customer_id", "cluster")
 
 
-def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), starts: int = 10,
-                   exact_silhouette: bool = True, parallel_ks: int = 4) -> DataFrame:
+def kmeans_k_sweep(spark: SparkSession, tables: str, ks: range = range(2, 9), starts: int = 10) -> DataFrame:
     """Cost and silhouette for each k, to choose the number of segments.
 
-    All fits share their passes over the stored vectors.  The silhouettes are
-    independent jobs, so a few run at once.
+    All fits share their passes over the stored vectors, and one pass over the
+    customers' distances scores them all.
     """
     customers, _ = segmentation_input(spark, tables, columns=FEATURE_COLUMNS)
     _, vectors = fitted_vectors(customers)
     results = km.kmeans_best_of_each(vectors, list(ks), DEFAULT_SEEDS[:starts])
-
-    def evaluate(k: int) -> tuple[int, float, float]:
-        assigned = km.assign(vectors, results[k].centres)
-        return int(k), float(results[k].cost), silhouette.silhouette_value(assigned, exact=exact_silhouette)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_ks)) as pool:
-        rows = list(pool.map(evaluate, ks))
-    return spark.createDataFrame(rows, "k int, cost double, silhouette double")
+    clusters = F.array(*(km.nearest_centre(results[k].centres) for k in ks))
+    assigned = stored(vectors.select("customer_id", clusters.alias("clusters"), "features"), "swept-clusters")
+    scores = {r.clustering: r.silhouette for r in silhouette.silhouette_scores(assigned).collect()}
+    return spark.createDataFrame([(k, float(results[k].cost), float(scores[i])) for i, k in enumerate(ks)], "k int, cost double, silhouette double")
 
 
 def pca_project(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,9 +13,6 @@ from walletscope.functions.cleaning import canonical_spelling
 CUSTOMER_KEY = "customer_id"
 VERSION_COLUMN = "updated_at"
 
-# The city/region list is a fixed dimension; refuse to inline anything larger.
-MAX_GEO_ROWS = 10_000
-
 
 def latest_customers(versions: DataFrame, key: str = CUSTOMER_KEY, version: str = VERSION_COLUMN,
                      columns: list[str] | None = None) -> DataFrame:
@@ -43,23 +40,17 @@ def first_and_latest(versions: DataFrame, columns: list[str], key: str = CUSTOME
 
 @dataclass(frozen=True)
 class Geography:
-    """The region/city dimension, small and fixed, held as Python lists."""
+    """The regions, few by nature, as lists, and the cities, any number of them, as a table to join."""
 
     regions: list[str]
-    cities: list[str]
     rural_regions: list[str]
-    city_region: dict[str, str]
+    cities: DataFrame  # city_key (lower-case), known_city, home_region: one row per city
 
 
 def load_geography(region_cities: DataFrame) -> Geography:
-    """Collect the region/city dimension (bounded; raises if it is not small)."""
-    rows = region_cities.select("city", "region", "rural").limit(MAX_GEO_ROWS + 1).collect()
-    if len(rows) > MAX_GEO_ROWS:
-        raise ValueError(f"region_cities has more than {MAX_GEO_ROWS} rows; it is expected to be a small dimension")
-    regions = sorted({r["region"] for r in rows})
-    rural = sorted({r["region"] for r in rows if r["rural"]})
-    cities = sorted({r["city"] for r in rows})
-    return Geography(regions, cities, rural, {r["city"]: r["region"] for r in rows})
+    regions = region_cities.groupBy("region").agg(F.max("rural").alias("rural")).orderBy("region").collect()
+    cities = region_cities.groupBy(F.lower("city").alias("city_key")).agg(F.min("city").alias("known_city"), F.min_by("region", "city").alias("home_region"))
+    return Geography([r.region for r in regions], [r.region for r in regions if r.rural], cities)
 
 
 def clean_text_columns(customers: DataFrame, geo: Geography) -> DataFrame:
@@ -72,12 +63,16 @@ def clean_text_columns(customers: DataFrame, geo: Geography) -> DataFrame:
         "gender": vocab.GENDERS,
         "device": vocab.DEVICES,
         "region": geo.regions,
-        "city": geo.cities,
     }
+    fields = customers.schema.fields
+    if "city" in customers.columns:
+        customers = customers.join(geo.cities.select("city_key", "known_city"), F.lower(F.trim("city")) == F.col("city_key"), "left")
     exprs = []
-    for field in customers.schema.fields:
+    for field in fields:
         name = field.name
-        if name in canon:
+        if name == "city":
+            exprs.append(F.coalesce("known_city", F.trim("city")).alias(name))
+        elif name in canon:
             exprs.append(canonical_spelling(F.col(name), canon[name]).alias(name))
         elif field.dataType.simpleString() == "string" and name != "referral_note":
             exprs.append(F.trim(F.col(name)).alias(name))
