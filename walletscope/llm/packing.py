@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -33,21 +34,30 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONGEST_GAP = 100_000
 
 
+@lru_cache(maxsize=1)
+def _library(path: str):
+    """The tokenizer's own library, loaded only where it is needed, as it takes much memory."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=1)
 def _encoder(folder: str) -> Callable[[str], list[int]]:
     """The ids of a text as the tokenizer's own library gives them, from a faster one wherever that can."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    special = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        _, _, rest = file.read().partition('"added_tokens":')  # the large vocabulary after it is not parsed
+    special = {token["content"]: token["id"] for token in json.JSONDecoder().raw_decode(rest.lstrip())[0]}
     fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
 
     def encode(text: str) -> list[int]:
         if len(text) > LONGEST_GAP and any(len(gap) > LONGEST_GAP for gap in re.findall(r"\s{1000,}", text)):
-            return library.encode(text, add_special_tokens=False).ids
+            return _library(path).encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 
     return encode
