@@ -163,6 +163,59 @@ def test_short_passages_go_whole(spark):
     assert rows == expected
 
 
+def code_texts():
+    """Made-up code files with blank lines and indented braces; some share functions with others."""
+    rng = random.Random(8)
+    name = lambda: f"name{rng.randrange(10**6)}"
+
+    def function(lines):
+        body = [f"        {name()} = {name()} + {name()} ;" if rng.random() < 0.7 else rng.choice(["", "   ", " " * 50 + "}", "    {"]) for _ in range(lines)]
+        return [f"def {name()} ( {name()} ) {{", *body, "}", "", ""]
+
+    shared = [function(n) for n in (4, 9, 12, 15, 20, 40)]
+    files = [[line for _ in range(rng.randint(1, 5)) for line in (rng.choice(shared) if rng.random() < 0.3 else function(rng.randint(1, 15)))] for _ in range(60)]
+    return [(i, "\n".join(lines)) for i, lines in enumerate(files + files[:2])]
+
+
+def without_repeats(texts, least):
+    """Brute force: drop the lines of every run with ``least`` words that an earlier place holds; blank lines count for nothing."""
+    seen, result = {}, {}
+    for again in (False, True):
+        for i, text in texts:
+            lines = text.split("\n")
+            solid = [at for at, line in enumerate(lines) if line.strip()]
+            gone = set()
+            for a in range(len(solid)):
+                words = 0
+                for b in range(a, len(solid)):
+                    words += len(lines[solid[b]].split())
+                    if words >= least:
+                        run = "\n".join(lines[at] for at in solid[a : b + 1])
+                        first = seen.setdefault(run, (i, a, b))
+                        if again and (first[0] != i or a > first[2]):
+                            gone |= set(range(solid[a], solid[b] + 1))
+            result[i] = ("\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone))
+    return result
+
+
+@pytest.mark.parametrize("together", [500, 2])
+def test_repeated_code_goes_and_the_rest_stays_as_it_was(spark, monkeypatch, together):
+    monkeypatch.setattr("walletscope.llm.line_chunks.COPIES_TOGETHER", together)
+    texts = code_texts()
+    expected = without_repeats(texts, 50)
+    assert sum(n > 0 for _, n in expected.values()) > 10
+    rows = remove_repeated_chunks(table(spark, texts + texts[-1:]), chunk_words=50).collect()
+    assert len(rows) == len(texts) + 1
+    assert {r.id: (r.text, r.removed_lines) for r in rows} == expected
+
+
+def test_short_repeats_stay(spark):
+    """Braces, blank lines and deep indentation that many made-up files share."""
+    texts = [(i, f"call{i}(\n{' ' * 60}}}\n\n\n}}\n}}\n\nlast{i}") for i in range(30)]
+    rows = remove_repeated_chunks(table(spark, texts)).collect()
+    assert {r.id: (r.text, r.removed_lines) for r in rows} == {i: (text, 0) for i, text in texts}
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert exact_duplicates(docs).count() == near_duplicates(docs).count() == remove_repeated_chunks(docs).count() == 0

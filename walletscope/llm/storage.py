@@ -56,13 +56,15 @@ class Workspace:
         return result
 
 
-def join_by_key(df: DataFrame, keys: DataFrame, column: str, how: str, max_broadcast: int = BROADCAST_KEYS) -> DataFrame:
+def join_by_key(df: DataFrame, keys: DataFrame, column: str, how: str, max_broadcast: int = BROADCAST_KEYS, row_bytes: Column | None = None) -> DataFrame:
     """Join a wide table with a stored table of narrow rows.
 
     Up to ``max_broadcast`` of these are broadcast, so the wide rows stay where
     they are; beyond that both sides are shuffled by the key.  The result is the same.
+    Where rows differ in length, ``row_bytes`` gives it, and ``max_broadcast`` is in bytes.
     """
-    small = keys.count() <= max_broadcast
+    size = keys.count() if row_bytes is None else keys.agg(F.sum(row_bytes)).first()[0] or 0
+    small = size <= max_broadcast
     return df.join(F.broadcast(keys) if small else keys.hint("merge"), column, how)
 
 
