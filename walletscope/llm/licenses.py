@@ -2,7 +2,9 @@
 
 Texts are cut into sentences, and each normalised sentence that is known maps
 to an identifier.  Ordered rules then match runs of identifiers: a licence text
-is a sequence of its sentences, a notice a single one.
+is a sequence of its sentences, a notice a single one.  Comment marks count for
+nothing, a copyright line is a sentence of its own, and lines of an unknown sentence
+are tried together too.  An SPDX line names its licences itself.
 """
 
 from __future__ import annotations
@@ -34,6 +36,17 @@ SENTENCES = {
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl2-header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl3-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl2-header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl2-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "cc0-notice": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
     "cc-by-notice": "Licensed under CC BY 4.0",
@@ -54,6 +67,17 @@ RULES = [
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-2.0-or-later", ("gpl2-header",)),
     ("GPL-3.0-or-later", ("gpl3-header",)),
+    ("LGPL-2.1-or-later", ("lgpl2-header",)),
+    ("LGPL-3.0-or-later", ("lgpl3-header",)),
+    ("AGPL-3.0-or-later", ("agpl3-header",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL-2.0-only", ("gpl2-title",)),
+    ("GPL-3.0-only", ("gpl3-title",)),
+    ("LGPL-2.1-only", ("lgpl2-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
+    ("MPL-2.0", ("mpl-title",)),
+    ("CC0-1.0", ("cc0-notice",)),
     ("MPL-2.0", ("mpl-header",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -67,16 +91,51 @@ ANCHORS = ("permi", "licen", "warrant", "liable", "redistribut", "endorse", "pub
 GAP = 2
 
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
-_SENTENCE = re.compile(r"\S(?:(?![.!?:]\s|\n\s*\n)[\s\S])*[.!?:]?")
+_COPYRIGHT = r"(?i:copyright[ \t]+(?:\(c\)|©|\d{4}|by\b|the\b))"
+_SPDX = r"SPDX-License-Identifier:"
+# A colon within a sentence is followed by a small letter.
+_END = r"[.!?]\s|:\s(?![^\w]*[a-z])"
+_SENTENCE = re.compile(
+    rf"{_SPDX}[^\n]*|{_COPYRIGHT}(?:(?!{_END}|\n)[\s\S])*[.!?:]?"
+    rf"|\w(?:(?!{_END}|\n[^\w\n]*(?:\n|{_COPYRIGHT}|{_SPDX}))[\s\S])*[.!?:]?"
+)
+_SPDX_NAME = re.compile(r"(?<!WITH )(?<![\w.+-])(?!(?:AND|OR|WITH)\b)[A-Za-z][\w.+-]*[\w+]")
+_HOLDER = re.compile(r"(?<=^neither the name of ).{1,100}?(?= nor the names of its contributors )")
 
 
 def normalise(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-# A known sentence may itself hold a full stop or semicolon; it ends where the splitting would end it.
+# A known sentence may itself hold a full stop; it ends where the splitting would end it.
 _KNOWN = {normalise(_SENTENCE.match(text)[0]): name for name, text in SENTENCES.items()}
-_LONGEST = max(map(len, SENTENCES.values())) * 2
+_FIRST_WORDS = {sentence.split()[0] for sentence in _KNOWN}
+_LONGEST = max(map(len, _KNOWN)) + 100
+
+
+def _identify(normalised: str) -> str | None:
+    """The identifier of a sentence, whoever the named holder of the rights is."""
+    return _KNOWN.get(_HOLDER.sub("the copyright holder", normalised))
+
+
+def _known_lines(sentence: str, start: int) -> Iterator[tuple[str | None, int, int]]:
+    """Known sentences among the runs of lines of an unknown one, the longest first, and the other lines."""
+    lines = sentence.split("\n")
+    words = [normalise(line) for line in lines]
+    at = 0
+    while at < len(lines):
+        name, last, joined = None, at, ""
+        if words[at].partition(" ")[0] in _FIRST_WORDS:
+            for i in range(at, len(lines)):
+                joined = f"{joined} {words[i]}".strip()
+                if len(joined) > _LONGEST:
+                    break
+                if found := _identify(joined):
+                    name, last = found, i
+        length = sum(map(len, lines[at : last + 1])) + last - at
+        yield name, start, start + length
+        start += length + 1
+        at = last + 1
 
 
 def known_sentences(text: str) -> list[tuple[str | None, int, int]]:
@@ -84,13 +143,12 @@ def known_sentences(text: str) -> list[tuple[str | None, int, int]]:
     found: list[tuple[str | None, int, int]] = []
     for m in _SENTENCE.finditer(text):
         start, end = m.span()
-        name = _KNOWN.get(normalise(m[0])) if end - start <= _LONGEST else None
-        if name or "\n" not in m[0]:
+        if m[0].startswith(_SPDX):
+            found += [(f"{_SPDX}{name}", start, end) for name in _SPDX_NAME.findall(m[0][len(_SPDX) :])]
+        elif (name := _identify(normalise(m[0])) if end - start <= 3 * _LONGEST else None) or "\n" not in m[0]:
             found.append((name, start, end))
-            continue
-        for line in m[0].split("\n"):
-            found.append((_KNOWN.get(normalise(line)) if len(line) <= _LONGEST else None, start, start + len(line)))
-            start += len(line) + 1
+        else:
+            found += _known_lines(m[0], start)
     return found
 
 
@@ -100,6 +158,10 @@ def match_rules(sentences: list[tuple[str | None, int, int]], gap: int = GAP) ->
     rules = sorted(RULES, key=lambda rule: -len(rule[1]))
     found, at = [], 0
     while at < len(known):
+        if known[at][1].startswith(_SPDX):
+            found.append((known[at][1][len(_SPDX) :], *known[at][2:]))
+            at += 1
+            continue
         for licence, names in rules:
             run = known[at : at + len(names)]
             if tuple(s[1] for s in run) == names and all(b[0] - a[0] <= gap + 1 for a, b in zip(run, run[1:])):
