@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from walletscope.llm.storage import keyed_schema
+from walletscope.llm.storage import keyed_schema, text_slices
 from walletscope.session import ship_package
 
 #: How a byte-level BPE tokenizer splits text before it merges bytes.
@@ -139,7 +139,7 @@ def _packer(folder: str, capacity: int, least: int, group: int, end_id: int) ->
             sequence += len(first)
             return out
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             kind = batch.schema.types[0]
             full: list[tuple] = []
             size = 0
@@ -156,7 +156,7 @@ def _packer(folder: str, capacity: int, least: int, group: int, end_id: int) ->
                     pieces.append((key, start, ids[start : start + length], len(ids)))
                     start += length
                     waiting += length
-                if size >= 1 << 21:
+                if size >= 1 << 19:
                     yield rows(full, list(range(sequence, sequence + len(full))), [0] * len(full))
                     sequence += len(full)
                     full, size = [], 0
