@@ -102,8 +102,8 @@ def near_vectors(
     ``links`` (other vectors linked with it), ``component`` (the smallest id that
     links reach) and ``kept`` (it is that id), one row per input row.  Vectors that
     are null, zero, of another length than most, or hold null or non-finite
-    components, and those with a null id, are linked with nothing.  Other columns
-    are not read.
+    components, and those with a null id, are linked with nothing.  Rows that share
+    an id each have the links of all of them together.  Other columns are not read.
     """
     ws = Workspace(embeddings.sparkSession, "near-vectors")
     vectors = embeddings.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
