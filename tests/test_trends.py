@@ -72,3 +72,16 @@ def test_incremental_series_refresh_equals_full_build(spark, tables):
     late = reports.agg(F.expr("max(reported_at) - INTERVAL 60 DAYS").alias("t")).first()["t"]
     refreshed = plans.category_series_build(spark, tables, out_dir=out, since=str(late))
     assert sorted(map(tuple, refreshed.collect())) == full
+
+
+def test_reports_after_publication_revise_only_final_growth(spark):
+    """Made-up reports of one merchant: January to June in time, June restated on the day of publication, July late."""
+    from datetime import date, datetime
+
+    rows = [(m, 1, "A", date(2024, m, 1), 10 if m < 4 else 12, datetime(2024, m + 1, 2)) for m in range(1, 7)]
+    rows += [(7, 1, "A", date(2024, 6, 1), 42, datetime(2024, 7, 8)), (8, 2, "B", date(2024, 7, 1), None, datetime(2025, 1, 1))]
+    reports = spark.createDataFrame(rows, "report_id long, merchant_id long, category string, report_month date, txn_count long, reported_at timestamp")
+    found = {(r.report_month.month, r.category): tuple(r)[2:] for r in trends.growth_as_published(reports).collect()}
+    assert found[6, "A"] == (20.0, 120.0, 100.0, 1, 1) and found[5, "A"] == (0.0, 0.0, 0.0, 1, 1)
+    assert found[7, "B"] == (None, 0.0, None, None, 2) and len(found) == 8
+    assert {r.revision for r in trends.growth_as_published(reports, lag_days=400).collect()} == {0.0}

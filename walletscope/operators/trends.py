@@ -208,6 +208,77 @@ def forecast_summary(series: DataFrame, keys: list[str] = ("category",), horizon
     )
 
 
+def growth_sources(reports: DataFrame, series: DataFrame, window: int = 3, order: str = MONTH) -> DataFrame:
+    """Each category's growth split by merchants that stayed, joined or left.
+
+    ``reports`` are the current ones, ``series`` the monthly series built from
+    them.  A category's last ``window`` points are its new months, the ``window``
+    before its old ones; shorter series give no row.  A merchant that reported in
+    both has stayed.  Every source has a row, also one without merchants, and
+    ``contribution_pct`` sums to the category's growth.
+    """
+    back = F.col("n") - F.col("x")
+    months = with_position(series, ["category"], order).where((F.col("n") >= 2 * window) & (back <= 2 * window)).select("category", order, (back <= window).alias("new"))
+    count = F.coalesce("txn_count", F.lit(0))
+    merchants = reports.join(F.broadcast(months), ["category", order]).groupBy("category", "merchant_id").agg(
+        F.max("new").alias("in_new"), F.min("new").alias("only_new"),
+        F.sum(F.when(~F.col("new"), count).otherwise(0)).alias("old_count"), F.sum(F.when(F.col("new"), count).otherwise(0)).alias("new_count"),
+    )
+    source = F.when(F.col("only_new"), "joined").when(F.col("in_new"), "stayed").otherwise("left")
+    found = merchants.groupBy("category", source.alias("source")).agg(F.count("*").alias("merchants"), F.sum("old_count").alias("old_count"), F.sum("new_count").alias("new_count"))
+    every = months.select("category").distinct().select("category", F.explode(F.array(*map(F.lit, ("stayed", "joined", "left")))).alias("source"))
+    filled = every.join(found, ["category", "source"], "left").fillna(0, ["merchants", "old_count", "new_count"])
+    before = F.sum("old_count").over(Window.partitionBy("category"))
+    return filled.withColumn("contribution_pct", F.when(before > 0, 100.0 * (F.col("new_count") - F.col("old_count")) / before))
+
+
+def growth_as_published(reports: DataFrame, lag_days: int = 7, window: int = 3, order: str = MONTH) -> DataFrame:
+    """Growth of every month and category as known ``lag_days`` days after the month's end, against what all reports give.
+
+    ``reports`` are all reports with a known category, replaced ones included.  A
+    report counts from the first publication after its arrival until the first one
+    after its replacement, so one pass turns reports into changes of monthly
+    totals, and only these few sums are repeated for the months that follow.
+    """
+    versions = Window.partitionBy("merchant_id", "category", order).orderBy("reported_at", "report_id")
+
+    def published_with(arrival: str) -> Column:
+        day = F.date_from_unix_date((F.floor(F.unix_seconds(arrival) / 86400) - lag_days).cast("int"))
+        return F.greatest(F.trunc(day, "month"), order)
+
+    def change(view: str, month: Column, sign: int) -> Column:
+        return F.struct(F.lit(view).alias("view"), month.alias("known"), (sign * F.coalesce("txn_count", F.lit(0))).alias("txn_count"), F.lit(sign).alias("reports"))
+
+    replaced = F.col("replaced_at").isNotNull()
+    changes = F.array(
+        change("published", published_with("reported_at"), 1),
+        F.when(replaced, change("published", published_with("replaced_at"), -1)),
+        F.when(~replaced, change("final", F.col(order), 1)),
+    )
+    sums = (
+        reports.withColumn("replaced_at", F.lead("reported_at").over(versions))
+        .select("category", order, F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c")).select("category", order, "c.*")
+        .groupBy("view", "category", order, "known").agg(F.sum("txn_count").alias("txn_count"), F.sum("reports").alias("reports"))
+    )
+    months = reports.select(F.col(order).alias("month")).distinct()
+    last = months.agg(F.max("month").alias("last"))
+    known = (
+        sums.join(F.broadcast(last), F.col("known") <= F.col("last"))
+        .withColumn("month", F.explode(F.expr("sequence(known, last, interval 1 month)"))).join(F.broadcast(months), "month", "left_semi")
+        .groupBy("view", "month", "category", order).agg(F.sum("txn_count").alias("txn_count"), F.sum("reports").alias("reports")).where("reports > 0")
+    )
+    growth = category_growth(known, ["month", "category", "view"], window=window, order=order)
+    both = growth.groupBy("month", "category").agg(*(F.max(F.when(F.col("view") == v, F.col("growth_pct"))).alias(f"{v}_pct") for v in ("published", "final")))
+
+    def place(pct: str) -> Column:
+        return F.when(F.col(pct).isNotNull(), F.row_number().over(Window.partitionBy("month").orderBy(F.desc(pct), "category")))
+
+    return both.select(
+        F.col("month").alias(order), "category", "published_pct", "final_pct", F.round(F.col("final_pct") - F.col("published_pct"), 1).alias("revision"),
+        place("published_pct").alias("published_rank"), place("final_pct").alias("final_rank"),
+    )
+
+
 def growth_ranking(growth: DataFrame, key: str = "category") -> DataFrame:
     """Rank by growth (1 = highest, ties by key ascending) and flag growth >= 0.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.operators import trends
-from walletscope.session import read_table, run_dir
-from walletscope.sources.reports import current_reports, monthly_series
+from walletscope.session import read_table, run_dir, stored
+from walletscope.sources.reports import current_reports, monthly_series, with_canonical_category
 
 
 def category_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +43,18 @@ def city_category_growth(spark: SparkSession, tables: str) -> DataFrame:
     return growth.select(*keys, "growth_pct", F.row_number().over(place).cast("int").alias("rank_no"))
 
 
+def category_growth_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each category's growth comes from merchants that stayed, joined or left."""
+    reports = stored(current_reports(read_table(spark, tables, "category_reports")), "current-reports")
+    return trends.growth_sources(reports, monthly_series(reports))
+
+
+def growth_as_published(spark: SparkSession, tables: str, lag_days: int = 7) -> DataFrame:
+    """How late and restated reports changed the growth figures first published for each month."""
+    reports = with_canonical_category(read_table(spark, tables, "category_reports")).where("category is not null")
+    return trends.growth_as_published(reports, lag_days)
+
+
 def linear_trend_fit(spark: SparkSession, tables: str) -> DataFrame:
     return trends.linear_trend_fit(_series(spark, tables), ["category"], ["txn_count", "txn_amount"])
 
@@ -328,7 +340,45 @@ SELECT city, category, measure, n,
     100 * avg((y BETWEEN start + slope * x - band AND start + slope * x + band)::INT) AS in_band_pct
 FROM placed JOIN fitted USING (city, category, measure, n) WHERE x >= n GROUP BY city, category, measure, n"""
 
+CATEGORY_GROWTH_SOURCES_SQL = CURRENT_REPORTS_CTE + """,
+months AS (SELECT category, report_month, n - x <= 3 AS new FROM pos WHERE n >= 6 AND n - x <= 6),
+merchants AS (
+    SELECT category, merchant_id, CASE WHEN bool_and(new) THEN 'joined' WHEN bool_or(new) THEN 'stayed' ELSE 'left' END AS source,
+        coalesce(sum(txn_count) FILTER (WHERE NOT new), 0) AS old_count, coalesce(sum(txn_count) FILTER (WHERE new), 0) AS new_count
+    FROM cur JOIN months USING (category, report_month) GROUP BY category, merchant_id
+),
+filled AS (
+    SELECT c.category, s.source, count(merchant_id) AS merchants,
+        coalesce(sum(old_count), 0)::BIGINT AS old_count, coalesce(sum(new_count), 0)::BIGINT AS new_count
+    FROM (SELECT DISTINCT category FROM months) c CROSS JOIN (VALUES ('stayed'), ('joined'), ('left')) s(source)
+    LEFT JOIN merchants m ON m.category = c.category AND m.source = s.source GROUP BY c.category, s.source
+)
+SELECT *, 100.0 * (new_count - old_count) / nullif(sum(old_count) OVER (PARTITION BY category), 0) AS contribution_pct FROM filled"""
+
+GROWTH_AS_PUBLISHED_SQL = CURRENT_REPORTS_CTE + """,
+known AS (
+    SELECT m.month, v.view, c.* FROM (SELECT DISTINCT report_month AS month FROM cur) m, (VALUES ('published'), ('final')) v(view), canon c
+    WHERE c.category IS NOT NULL AND c.report_month <= m.month
+        AND (v.view = 'final' OR c.reported_at < m.month + INTERVAL 1 MONTH + INTERVAL 7 DAY)
+    QUALIFY row_number() OVER (PARTITION BY m.month, v.view, merchant_id, category, report_month ORDER BY reported_at DESC, report_id DESC) = 1
+),
+points AS (
+    SELECT month, view, category, coalesce(sum(txn_count), 0) AS y, row_number() OVER (PARTITION BY month, view, category ORDER BY report_month DESC) AS back
+    FROM known GROUP BY month, view, category, report_month
+),
+pct AS (
+    SELECT month, view, category, CASE WHEN count(*) < 6 OR avg(y) FILTER (WHERE back BETWEEN 4 AND 6) <= 0 THEN 0.0
+        ELSE round_even((avg(y) FILTER (WHERE back <= 3) / avg(y) FILTER (WHERE back BETWEEN 4 AND 6) - 1) * 100, 1) END AS growth_pct
+    FROM points GROUP BY month, view, category
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY month, view ORDER BY growth_pct DESC, category) AS place FROM pct)
+SELECT f.month AS report_month, f.category, p.growth_pct AS published_pct, f.growth_pct AS final_pct,
+    round(f.growth_pct - p.growth_pct, 1) AS revision, p.place AS published_rank, f.place AS final_rank
+FROM (FROM placed WHERE view = 'final') f LEFT JOIN (FROM placed WHERE view = 'published') p USING (month, category)"""
+
 DUCKDB_SQL = {
+    "category_growth_sources": CATEGORY_GROWTH_SOURCES_SQL,
+    "growth_as_published": GROWTH_AS_PUBLISHED_SQL,
     "forecast_backtest": FORECAST_BACKTEST_SQL,
     "category_series_build": CATEGORY_SERIES_BUILD_SQL,
     "category_volume_pivot": CATEGORY_VOLUME_PIVOT_SQL,
