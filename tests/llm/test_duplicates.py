@@ -108,14 +108,16 @@ def test_texts_that_are_four_fifths_alike_are_dropped(spark):
     assert near_duplicates(frame).where("kept").count() == 80
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("long_list", [16_384, 10])
+def test_near_vectors(spark, long_list):
+    """Made-up vectors of 16 components, some close to others, and ones that cannot be used."""
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))
     vectors = [*base.tolist(), *(base[:20] + rng.normal(scale=0.05, size=(20, 16))).tolist(), *(base[0] + rng.normal(scale=0.02, size=(60, 16))).tolist(), base[0].tolist()]
     usable = len(vectors)
     vectors += [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
     frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, links int")
-    rows = {r.id: r for r in near_vectors(frame, block=16).collect()}
+    rows = {r.id: r for r in near_vectors(frame, block=16, long_list=long_list).collect()}
     unit = np.array(vectors[:usable])
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     linked = [(a, b) for a, b in combinations(range(usable), 2) if unit[a] @ unit[b] >= 0.9]
@@ -125,6 +127,25 @@ def test_near_vectors(spark):
     assert all(rows[i].links == 0 and rows[i].kept for i in range(usable, len(vectors)))
 
 
+def test_vectors_of_every_length_and_repeated_ids(spark):
+    """Made-up vectors of three lengths, the longest rare; two ids occur twice, one with equal and one with different vectors."""
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8 if i % 2 else 12).tolist()) for i in range(200)]
+    rows += [(200 + i, [2 * x for x in rows[i][1]]) for i in range(50)] + [(300, [1.0] * 20), (301, [1.0] * 20)]
+    rows += [rows[60], (61, rows[62][1]), (None, rows[0][1])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    linked = [(a, b) for a, b in combinations(range(len(rows) - 1), 2) if len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.9]
+    place = groups(range(len(rows)), linked)
+    smallest = {}
+    for at, group in place.items():
+        smallest[group] = min(smallest.get(group, 10**6), rows[at][0] if rows[at][0] is not None else 10**6)
+    expected = [(i, sum(at in pair for pair in linked), None if i is None else smallest[place[at]]) for at, (i, _) in enumerate(rows)]
+    assert sorted((r.id or -1, r.links, r.component) for r in found if r.id is not None) == sorted((i or -1, n, c) for i, n, c in expected if i is not None)
+    assert [(r.links, r.component, r.kept) for r in found if r.id is None] == [(0, None, True)]
+
+
 def test_vectors_of_one_tight_group_are_linked(spark):
     """All vectors alike, alone and among many that cannot be used."""
     for unusable in (0, 200):
