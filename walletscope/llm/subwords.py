@@ -3,8 +3,9 @@
 Spaces become markers, and the best-scoring split of a text into pieces is found
 by the Viterbi algorithm over a double-array trie.  Markers occur only at the
 start of a piece, so each word with the markers before it can be split on its
-own: a batch's distinct words are split together, position by position.  Bytes
-that no piece covers become byte pieces.
+own: a batch's distinct words are split together, position by position.  Very long
+words, as in scripts without spaces, are split one by one.  Bytes that no piece
+covers become byte pieces.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from walletscope.llm.storage import keyed_schema, text_slices
 from walletscope.session import ship_package
 
 MARKER = "▁"
+#: Bytes beyond which a word is split by itself; few words of one text are as long, and seldom equally long.
+LONG_WORD = 256
 _WORD = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
 
 
@@ -108,8 +111,8 @@ def make_vocabulary(kept: dict[int, str], scores: np.ndarray, of_bytes: dict[int
     return Vocabulary(pieces, scores, byte_ids, *trie, max(len(piece.encode()) for piece in kept.values()))
 
 
-def _split_equal(v: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces of words of equal length (a byte matrix), end to end, and how many each word has."""
+def _matches(v: Vocabulary, words: np.ndarray) -> list[np.ndarray]:
+    """For each piece length, the piece of that length that starts at each place of a byte matrix, or -1."""
     count, length = words.shape
     state, matches = np.zeros((count, length), np.int32), []
     for depth in range(min(length, v.depth)):  # from every position at once, one byte deeper each time
@@ -124,6 +127,13 @@ def _split_equal(v: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if not matches:
         matches.append(np.full((count, length), -1))
     matches[0] = np.where(matches[0] >= 0, matches[0], v.byte_ids[words])
+    return matches
+
+
+def _split_equal(v: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of words of equal length (a byte matrix), end to end, and how many each word has."""
+    count, length = words.shape
+    matches = _matches(v, words)
     scores = np.append(v.scores, -np.inf)
     best = np.full((count, length + 1), -np.inf)
     best[:, 0] = 0
@@ -143,6 +153,30 @@ def _split_equal(v: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return piece[used], used.sum(1)
 
 
+def _split_long(v: Vocabulary, word: bytes, window: int = 1 << 16) -> np.ndarray:
+    """The pieces of one long word, as :func:`_split_equal` finds them, in one pass over the pieces that occur in it."""
+    length, scores = len(word), v.scores.tolist()
+    best, step, piece = [0.0] + [-np.inf] * length, np.zeros(length + 1, np.int32), np.zeros(length + 1, np.int32)
+    for start in range(0, length, window):
+        # Pieces that start in this window may end beyond it.
+        text = np.frombuffer(word[start : start + window + v.depth], np.uint8)[None]
+        found = [(np.flatnonzero(m[0, :window] >= 0), size, m[0]) for size, m in enumerate(_matches(v, text), 1)]
+        begins = np.concatenate([at for at, _, _ in found])
+        sizes = np.concatenate([np.full(len(at), size) for at, size, _ in found])
+        numbers = np.concatenate([m[at] for at, _, m in found])
+        order = np.argsort(begins, kind="stable")
+        for begin, size, number in zip((begins[order] + start).tolist(), sizes[order].tolist(), numbers[order].tolist()):
+            total, end = best[begin] + scores[number], begin + size
+            # Of equal scores the longest last piece wins; it began first, so it stays.
+            if total > best[end]:
+                best[end], step[end], piece[end] = total, size, number
+    pieces, at = [], length
+    while at:
+        pieces.append(piece[at])
+        at -= step[at]
+    return np.array(pieces[::-1], np.int64)
+
+
 def split_words(v: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The best pieces of each word, end to end, and where each word's begin (one more entry than words)."""
     lengths = np.array([len(w) for w in words], np.int64)
@@ -150,6 +184,12 @@ def split_words(v: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(lengths, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         length = int(lengths[group[0]]) if len(group) else 0
+        if length > LONG_WORD:
+            for i in group.tolist():
+                found = _split_long(v, words[i])
+                counts[i] = len(found)
+                parts.append((np.array([i]), found))
+            continue
         for start in range(0, len(group) if length else 0, step := max(1, (1 << 17) // max(length, 1))):
             some = group[start : start + step]
             found, counts[some] = _split_equal(v, np.frombuffer(b"".join([words[i] for i in some]), np.uint8).reshape(len(some), length))
