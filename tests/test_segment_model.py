@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows
+from walletscope.functions import vocab
 from walletscope.operators import features
+from walletscope.operators.insights import intent_of
 from walletscope.operators.profiles import segment_share_drift
 from walletscope.plans import segment_model, segmentation
 from walletscope.plans.customers import geography
+from walletscope.plans.trends import city_category_growth
 from walletscope.session import read_table
-from walletscope.sources.customers import clean_text_columns
+from walletscope.sources.customers import clean_text_columns, latest_customers
 
 
 def nearest_segment(spark, model_dir):
@@ -73,6 +77,43 @@ def test_segmentation_to_answers(spark, tables_small, tmp_path):
     assert spark.read.text(f"{tmp_path}/explorer").count() >= len(segments) and spark.read.parquet(f"{tmp_path}/brief").count() > 3
 
 
+def test_question_mix(spark, tables_small, tmp_path):
+    rows = segment_model.segment_question_mix(spark, tables_small, str(tmp_path)).collect()
+    place = nearest_segment(spark, f"{tmp_path}/model")
+    versions = defaultdict(list)
+    for r in sorted(clean_text_columns(read_table(spark, tables_small, "wallet_customers"), geography(spark, tables_small)).collect(), key=lambda r: r.updated_at):
+        versions[r.customer_id].append(r)
+    questions, askers = Counter(), defaultdict(set)
+    for q in read_table(spark, tables_small, "advisor_questions").select("*", intent_of(F.col("text")).alias("intent")).collect():
+        records = versions.get(q.customer_id)
+        valid = records and ([r for r in records if r.updated_at <= q.asked_at] or records[:1])[-1]
+        key = place(valid) if records else "Unknown", q.intent
+        questions[key] += 1
+        askers[key] |= {q.customer_id} - {None}
+    totals = Counter()
+    for (segment, _), n in questions.items():
+        totals[segment] += n
+    assert {(r.segment_name, r.intent): (r.questions, r.askers) for r in rows} == {k: (n, len(askers[k])) for k, n in questions.items()}
+    assert all(r.pct == pytest.approx(100 * r.questions / totals[r.segment_name]) for r in rows) and len(totals) > 3
+
+
+def test_campaign_audience(spark, tables_small, tmp_path):
+    rows = segment_model.campaign_audience(spark, tables_small, str(tmp_path)).collect()
+    place = nearest_segment(spark, f"{tmp_path}/model")
+    customers = {r.customer_id: r for r in clean_text_columns(latest_customers(read_table(spark, tables_small, "wallet_customers")), geography(spark, tables_small)).collect()}
+    growth = {(r.city, r.category): r.growth_pct for r in city_category_growth(spark, tables_small).collect()}
+    categories = {c.lower(): c for c in vocab.SPEND_CATEGORIES}
+    expected = {}
+    for i, r in customers.items():
+        category = categories.get((r.top_category or "").strip().lower())
+        expected[i] = (place(r), category, growth.get((r.city, category)))
+    assert len(rows) == len(customers) and {r.customer_id: (r.segment_name, r.category, r.city_growth_pct) for r in rows} == expected
+    campaigns = {r.segment: (r.channel, r.message, r.cta) for r in read_table(spark, tables_small, "campaign_catalogue").collect()}
+    assert all((r.channel, r.message, r.cta) == campaigns[r.segment_name.split(" #")[0]] for r in rows)
+    counts = spark.read.parquet(f"{tmp_path}/contact_counts").collect()
+    assert {(r.channel, r.segment_name): r.contacts for r in counts} == Counter((r.channel, r.segment_name) for r in rows)
+
+
 def test_share_drift(spark):
     columns = "segment_name string, age int, monthly_income double, monthly_transactions int, wallet_balance double, churn_risk double"
     before = spark.createDataFrame([("a", 20, 1.0, 1, 1.0, 0.5), ("a", None, 3.0, 1, 1.0, 0.5), ("b", 50, 5.0, 1, 1.0, None)], columns)
