@@ -24,17 +24,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
+from walletscope.functions.cleaning import parse_number
 from walletscope.operators import naming
 from walletscope.operators.quantiles import exact_medians
-from walletscope.session import cut_lineage
+from walletscope.operators.uploads import KEY_NUMERIC
+from walletscope.session import cut_lineage, stored
 
 FEATURES = [c for _, cols in vocab.FEATURE_GROUPS for c in cols]
 BROADCAST_CENTRE_ROWS = 2_000_000
 KEY = ["upload_id", "line_no"]
+AFTER_FIELDS = 1 << 30  # places of derived columns, behind those of any file
 
 
 def upload_features(customers: DataFrame, min_customers: int = vocab.MIN_CUSTOMERS_TO_CLUSTER,
-                    min_features: int = vocab.MIN_FEATURES) -> DataFrame:
+                    min_features: int = vocab.MIN_FEATURES, columns: list[str] = FEATURES) -> DataFrame:
     """Per upload: the chosen features (ordered) or the reason the upload is not segmented."""
     stats = customers.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -43,7 +46,7 @@ def upload_features(customers: DataFrame, min_customers: int = vocab.MIN_CUSTOME
     )
     usable = [
         F.when((F.col(f"n_{c}") > 0) & (F.col(f"v_{c}") if c in vocab.MUST_VARY else F.lit(True)), F.lit(c))
-        for c in FEATURES
+        for c in columns
     ]
     chosen = stats.select("upload_id", "records", F.col("n_monthly_transactions").alias("txn_known"),
                           F.array_compact(F.array(*usable)).alias("features"))
@@ -77,6 +80,11 @@ def standardized_long(customers: DataFrame, plan: DataFrame) -> DataFrame:
         .join(medians, ["upload_id", "feature"], "left")
         .select(*KEY, "feature", F.coalesce(F.col("code"), F.col("num"), F.col("med")).alias("x"))
     )
+    return standardized(raw)
+
+
+def standardized(raw: DataFrame) -> DataFrame:
+    """(upload_id, line_no, feature, z): each feature ``x`` with mean 0 and standard deviation 1 in its upload, a constant one 0."""
     moments = raw.groupBy("upload_id", "feature").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
     return raw.join(moments, ["upload_id", "feature"]).select(
         *KEY, "feature",
@@ -119,15 +127,82 @@ def lloyd_round(z: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def segment_uploads(customers: DataFrame, rural_regions: list[str], k: int = 5, rounds: int = 20) -> dict[str, DataFrame]:
-    """Segment every accepted upload; returns the plan (with refusals) and the segmented records."""
-    plan = cut_lineage(upload_features(customers))
-    z = cut_lineage(standardized_long(customers, plan))
+def own_numeric_columns(catalog: DataFrame, layout: DataFrame) -> DataFrame:
+    """Per upload its numeric columns in order: upload_id, place, name.
+
+    First come the columns of the file, by position, then those derived from
+    others.  The six key columns count whatever their text, as they are made numeric.
+    """
+    own = catalog.where(F.col("kept") & (F.col("numeric") | F.col("name").isin(KEY_NUMERIC))).select("upload_id", F.col("field_no").alias("place"), "name")
+    derived = {
+        "age": F.col("derive_age"), "monthly_transactions": F.col("derive_transactions"),
+        "wallet_balance": ~F.col("has_wallet_balance") & F.col("has_monthly_income"),
+        "churn_risk": ~F.col("has_churn_risk") & (F.col("has_monthly_transactions") | F.col("derive_transactions")),
+    }
+    after = F.array(*(F.when(is_derived, F.struct(F.lit(AFTER_FIELDS + i).alias("place"), F.lit(c).alias("name"))) for i, (c, is_derived) in enumerate(derived.items())))
+    return own.unionByName(layout.select("upload_id", F.inline(F.array_compact(after))))
+
+
+def numeric_values(records: DataFrame, customers: DataFrame, columns: DataFrame) -> DataFrame:
+    """(upload_id, line_no, feature, x): every value of the numeric columns, complete; the feature is the column's place.
+
+    The key columns come from the normalised ``customers``; the others are read from
+    the fields, where a null takes the column's median.
+    """
+    is_key = F.col("name").isin(KEY_NUMERIC)
+    places = columns.groupBy("upload_id").agg(
+        F.collect_list(F.when(~is_key, F.col("place"))).alias("fields_at"), F.map_from_entries(F.collect_list(F.when(is_key, F.struct("name", "place")))).alias("keys_at")
+    )
+    number = F.transform("fields_at", lambda at: F.struct(at.alias("feature"), parse_number(F.get("fields", at)).alias("x")))
+    others = records.join(places, "upload_id").select(*KEY, F.inline(number))
+    medians = exact_medians(others, ["upload_id", "feature"], {"x": "median"})
+    others = others.join(medians, ["upload_id", "feature"]).select(*KEY, "feature", F.coalesce("x", "median").alias("x"))
+    keys = F.array(*(F.struct(F.element_at("keys_at", F.lit(c)).alias("feature"), F.col(c).alias("x")) for c in KEY_NUMERIC))
+    return others.unionByName(customers.join(places, "upload_id").select(*KEY, F.inline(keys)).where("feature is not null"))
+
+
+def segment_by_own_columns(
+    records: DataFrame, customers: DataFrame, catalog: DataFrame, layout: DataFrame, rural_regions: list[str], groups: list[str],
+    k: int = 5, rounds: int = 20, max_features: int = 10,
+) -> dict[str, DataFrame]:
+    """Segment uploads by whatever numeric columns they have, where the feature ``groups`` leave fewer than two features.
+
+    The first ``max_features`` columns with two or more values are the features.
+    Returns ``features`` (upload_id, ordinal, feature), ``left_out`` (upload_id,
+    reason) and ``segmented``.
+    """
+    chosen = upload_features(customers, columns=[c for name, columns in vocab.FEATURE_GROUPS if name in groups for c in columns])
+    has_transactions = F.col("has_monthly_transactions") | F.col("derive_transactions")
+    plan = layout.select("upload_id", has_transactions.alias("segmentable")).join(chosen, "upload_id", "left").select("upload_id", (
+        F.when(F.coalesce("records", F.lit(0)) < vocab.MIN_CUSTOMERS_TO_CLUSTER, "too_few_customers").when(~F.col("segmentable"), "no_monthly_transactions")
+        .when(F.size("features") >= vocab.MIN_FEATURES, "enough_chosen_features")
+    ).alias("reason"))
+    plan = cut_lineage(plan)
+    columns = cut_lineage(own_numeric_columns(catalog, layout).join(plan.where("reason is null"), "upload_id", "left_semi"))
+    values = stored(numeric_values(records, customers, columns), "upload-numbers")
+    varying = values.groupBy("upload_id", F.col("feature").alias("place")).agg((F.min("x") < F.max("x")).alias("varies")).where("varies")
+    ordinal = F.row_number().over(Window.partitionBy("upload_id").orderBy("place"))
+    features = columns.join(varying, ["upload_id", "place"]).withColumn("ordinal", ordinal).where(F.col("ordinal") <= max_features)
+    enough = F.count("*").over(Window.partitionBy("upload_id")) >= vocab.MIN_FEATURES
+    features = cut_lineage(features.withColumn("enough", enough).where("enough").select("upload_id", "place", "ordinal", F.col("name").alias("feature")))
+    used = features.select("upload_id", F.col("place").alias("feature"))
+    left_out = plan.join(features.select("upload_id").distinct(), "upload_id", "left_anti").select("upload_id", F.coalesce("reason", F.lit("too_few_features")).alias("reason"))
+    z = stored(standardized(values.join(used, ["upload_id", "feature"], "left_semi")), "upload-vectors")
+    segmented = named_clusters(customers, cluster_records(z, k, rounds)[0], rural_regions)
+    return {"features": features.drop("place"), "left_out": left_out, "segmented": segmented}
+
+
+def cluster_records(z: DataFrame, k: int, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """The cluster of every record after ``rounds`` rounds of k-means in each upload, and the centres."""
     centres = cut_lineage(start_centres(z, k))
     for _ in range(rounds):
         # Centres are small; checkpointing them each round keeps the plan from growing.
         centres = cut_lineage(lloyd_round(z, centres))
-    assigned = cut_lineage(assign(z, centres))
+    return cut_lineage(assign(z, centres)), centres
+
+
+def named_clusters(customers: DataFrame, assigned: DataFrame, rural_regions: list[str]) -> DataFrame:
+    """The cluster of every record with its name, by the rules for segments applied within each upload."""
     clustered = customers.join(assigned, KEY)
     group = ["upload_id", "cluster"]
     measures = {"age": "median_age", "monthly_income": "median_income", "monthly_transactions": "median_transactions"}
@@ -136,5 +211,11 @@ def segment_uploads(customers: DataFrame, rural_regions: list[str], k: int = 5,
     names = naming.dedupe_segment_names(
         naming.name_segments(medians, rural_regions, within=("upload_id",)), within=("upload_id",)
     )
-    segmented = assigned.join(names, ["upload_id", "cluster"], "left").select(*KEY, "cluster", "segment_name")
-    return {"plan": plan, "segmented": segmented, "centres": centres}
+    return assigned.join(names, ["upload_id", "cluster"], "left").select(*KEY, "cluster", "segment_name")
+
+
+def segment_uploads(customers: DataFrame, rural_regions: list[str], k: int = 5, rounds: int = 20) -> dict[str, DataFrame]:
+    """Segment every accepted upload; returns the plan (with refusals) and the segmented records."""
+    plan = cut_lineage(upload_features(customers))
+    assigned, centres = cluster_records(cut_lineage(standardized_long(customers, plan)), k, rounds)
+    return {"plan": plan, "segmented": named_clusters(customers, assigned, rural_regions), "centres": centres}

@@ -145,3 +145,24 @@ def segment_upload_customers(spark: SparkSession, tables: str, out_dir: str, k:
 
 def upload_segmentation(spark: SparkSession, tables: str) -> DataFrame:
     return segment_upload_customers(spark, tables, run_dir(spark, "upload-segmentation"))
+
+
+def segment_uploads_by_own_columns(spark: SparkSession, tables: str, out_dir: str, groups: tuple[str, ...] = ("geographic",)) -> DataFrame:
+    """Segment uploads by their own numeric columns where the feature ``groups`` leave fewer than two features.
+
+    Writes ``segmented``, the ``features`` used per upload, and the uploads
+    ``left_out`` with the reason, under ``out_dir``.
+    """
+    from walletscope.operators import grouped_kmeans
+    from walletscope.plans.customers import geography
+
+    steps = _steps(spark, tables)
+    customers = stored(steps.customers, "upload-customers")
+    result = grouped_kmeans.segment_by_own_columns(steps.records, customers, steps.catalog, steps.layout, geography(spark, tables).rural_regions, list(groups))
+    for name, table in result.items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/segmented")
+
+
+def upload_fallback_segmentation(spark: SparkSession, tables: str) -> DataFrame:
+    return segment_uploads_by_own_columns(spark, tables, run_dir(spark, "upload-fallback-segmentation"))
