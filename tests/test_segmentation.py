@@ -48,6 +48,21 @@ def test_tiled_silhouette_matches_brute_force(spark):
     assert abs(got - brute_silhouette(pts, lab)) < 1e-9
 
 
+def test_exact_silhouette_does_not_copy_customers_through_a_shuffle(spark):
+    """With 100 blocks, one copy of each customer per other block would be a million rows."""
+    def on_disk():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle"))
+
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(10_000, 4))
+    df = vectors_frame(spark, pts, pts[:, 0] > 0).select("customer_id", F.array("cluster", F.col("cluster") * 2).alias("clusters"), "features")
+    before = on_disk()
+    first, second = silhouette.silhouette_scores(df, block_rows=100).orderBy("clustering").collect()
+    assert abs(first.silhouette - second.silhouette) < 1e-12
+    assert on_disk() - before < 25e6
+
+
 def test_sampled_silhouette_goes_on_beyond_the_broadcast(spark):
     """Clusters that hardly differ need nearly all customers as anchors."""
     rng = np.random.default_rng(8)
