@@ -63,6 +63,18 @@ def test_exact_silhouette_does_not_copy_customers_through_a_shuffle(spark):
     assert on_disk() - before < 25e6
 
 
+def test_sampled_silhouette_needs_few_anchors_for_weak_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    pts = rng.normal(size=(4_000, 3))
+    lab = (pts[:, 0] + 2 * rng.normal(size=4_000) > 0).astype(int)
+    df, asked, sample = vectors_frame(spark, pts, lab), [], silhouette.anchor_sample
+    monkeypatch.setattr(silhouette, "anchor_sample", lambda rows, number, seed: asked.append(number) or sample(rows, number, seed))
+    exact = brute_silhouette(pts, lab)
+    got = silhouette.silhouette_sampled(df, pilot=500).first()["silhouette"]
+    assert abs(got - exact) <= 0.05 * abs(exact)
+    assert max(asked) <= 2_000
+
+
 def test_sampled_silhouette_goes_on_beyond_the_broadcast(spark):
     """Clusters that hardly differ need nearly all customers as anchors."""
     rng = np.random.default_rng(8)
