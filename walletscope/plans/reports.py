@@ -1,8 +1,8 @@
 """The full set of segment report tables for one segmentation run.
 
 Every table is one small aggregate over the clustered customers.  The
-clustered customers are materialised once (checkpointed in the shared
-folder) so the many aggregates read them instead of re-running the
+clustered customers are stored once in the shared folder, so the many
+aggregates read just their columns of them instead of re-running the
 clustering lineage, and each report is written as its own Parquet table.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscope.operators import crosstabs, naming, profiles, ranking
-from walletscope.session import cut_lineage
+from walletscope.session import stored
 
 
 def report_tables(clustered: DataFrame, names: DataFrame, catalogue: DataFrame,
@@ -51,7 +51,7 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 def write_segment_report(spark: SparkSession, clustered: DataFrame, names: DataFrame, catalogue: DataFrame,
                          silhouette: float | None, out_dir: str) -> DataFrame:
     """Write every report table under ``out_dir``; returns (table_name, rows, path) per table."""
-    clustered = cut_lineage(clustered)
+    clustered = stored(clustered, "clustered-customers")
     index = []
     for name, df in report_tables(clustered, names, catalogue, silhouette).items():
         path = f"{out_dir}/{name}"
