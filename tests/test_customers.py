@@ -122,6 +122,15 @@ def test_correlation_laws(spark):
     assert got[("a", "c")] is None  # c is constant where a is present
 
 
+def test_correlation_of_large_values_and_many_columns(spark):
+    columns = [f"c{i}" for i in range(12)]
+    df = spark.range(500).selectExpr("id", *(f"if(id % {i + 7} = 0, null, 1e9 + id % {2 * i + 3}) AS c{i}" for i in range(12)))
+    expected = df.toPandas()[columns].corr()
+    got = {(r.col_a, r.col_b): r.r for r in selection.correlation_matrix(df, columns).collect()}
+    assert len(got) == 144
+    assert all(abs(got[a, b] - expected.loc[a, b]) < 1e-6 for a in columns for b in columns)
+
+
 def test_any_number_of_cities(spark):
     cities = spark.range(30_000).selectExpr("concat('City ', id) AS city", "if(id % 2 = 0, 'Coast', 'Hills') AS region", "id % 2 = 1 AS rural")
     rows = spark.createDataFrame([(1, " city 29999", "Coast"), (2, "CITY 4 ", "coast"), (3, "Nowhere ", None), (4, None, "Hills")], "customer_id long, city string, region string")

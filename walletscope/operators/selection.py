@@ -8,11 +8,20 @@ aggregate whatever the table size.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from walletscope.functions import vocab
+from walletscope.session import ship_package
+
+MOMENTS = T.StructType([T.StructField("col_a", T.StringType()), T.StructField("col_b", T.StringType()), T.StructField("n", T.LongType())])
+for _name in ("x", "y", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max"):
+    MOMENTS.add(_name, T.DoubleType())
 
 
 class SegmentationRefused(ValueError):
@@ -111,25 +120,43 @@ def varying_numeric_columns(df: DataFrame, cap: int = 12) -> DataFrame:
     return names_frame(df.sparkSession, varying_numeric_list(df, cap), "column_name")
 
 
+def _pair_moments(columns: list[str], centres: list[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over a task's rows for every two columns, of the rows where both have a value; values are taken from their column's centre."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [batch.column(i).is_valid().to_numpy(zero_copy_only=False) for i in range(len(columns))]
+            values = [batch.column(i).to_numpy(zero_copy_only=False) - centre for i, centre in enumerate(centres)]
+            found = []
+            for i, j in pairs:
+                both = known[i] & known[j]
+                x, y = values[i][both], values[j][both]
+                if len(x):
+                    found.append((columns[i], columns[j], len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y, x.min(), x.max(), y.min(), y.max()))
+            yield pa.RecordBatch.from_pylist([dict(zip(MOMENTS.names, row)) for row in found], to_arrow_schema(MOMENTS))
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over pairwise non-null rows.
 
-    One aggregate computes the co-moments of all pairs (``regr_sxy`` and
-    friends skip rows where either side is NULL); r is NULL with fewer than
-    two rows or zero variance on either side.
+    One pass sums up the products of all pairs; r is NULL with fewer than two rows
+    or a single value on either side.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        aggs.append(F.when(F.regr_count(y, x) >= 2, r).alias(f"r{i}"))
-    stats = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{i}").alias("r")))
+    ship_package(df.sparkSession)
+    numbers = df.select(*(F.col(c).cast("double").alias(c) for c in columns))
+    # Products of values near 0 keep their digits when the means are taken off.
+    centres = [float(m or 0.0) for m in numbers.agg(*(F.avg(c) for c in columns)).first()]
+    sums = [F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")]
+    ends = [F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"), F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max")]
+    pairs = numbers.mapInArrow(_pair_moments(columns, centres), MOMENTS).groupBy("col_a", "col_b").agg(*sums, *ends)
+    varies = (F.col("n") >= 2) & (F.col("x_min") != F.col("x_max")) & (F.col("y_min") != F.col("y_max"))
+    spread = F.sqrt((F.col("xx") - F.col("x") * F.col("x") / F.col("n")) * (F.col("yy") - F.col("y") * F.col("y") / F.col("n")))
+    r = F.when(varies, F.try_divide(F.col("xy") - F.col("x") * F.col("y") / F.col("n"), spread))
     # r of a column with itself is 1 where defined; clamp rounding noise to [-1, 1].
-    out = stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
-    return out.withColumn("r", F.when(F.col("r").isNull(), None).otherwise(F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0))))
+    known = pairs.select("col_a", "col_b", F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
+    order = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for i, a in enumerate(columns) for b in columns[i:]]
+    every = df.sparkSession.range(1).select(F.inline(F.array(*order))).join(known, ["col_a", "col_b"], "left")
+    return every.unionByName(every.where("col_a != col_b").select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from walletscope.operators import crosstabs, derive, ranking, selection
-from walletscope.session import cut_lineage, read_table, run_dir
+from walletscope.session import cut_lineage, read_table, run_dir, stored
 from walletscope.sources.customers import Geography, clean_text_columns, latest_customers, load_geography
 
 
@@ -91,6 +92,8 @@ def varying_numeric_columns(spark: SparkSession, tables: str, cap: int = 12) ->
 
 def correlation_matrix(spark: SparkSession, tables: str, cap: int = 12) -> DataFrame:
     customers = current_customers(spark, tables)
+    numeric = [f.name for f in customers.schema.fields if isinstance(f.dataType, NumericType)]
+    customers = stored(customers.select(*numeric), "customer-numbers")  # read by every pass below
     return selection.correlation_matrix(customers, selection.varying_numeric_list(customers, cap))
 
 
