@@ -45,3 +45,11 @@ def test_selection(spark):
     rows = spark.createDataFrame([(1, 1, 5, "Southern Reach"), (1, 1, 6, "Capital Coast")], "a int, b int, c int, region string")
     assert varying_numeric_list(rows, cap=2) == ["c"]
     assert filter_regions(rows, [" southern reach"]).count() == 1
+
+
+def test_export_computes_the_view_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(range(50), 4).map(lambda i: computed.add(1) or (i, f"name {i}"))
+    view = spark.createDataFrame(rows, "customer_id long, city string")
+    assert export_csv(view, f"{tmp_path}/once").count() == 50
+    assert computed.value == 50
