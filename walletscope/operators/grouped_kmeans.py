@@ -1,17 +1,16 @@
-"""Segmenting every upload separately, all uploads in one relational k-means.
+"""Segmenting every upload separately.
 
 An analyst who uploads a customer file gets that file segmented on its own:
 features are chosen, encoded and standardised within the upload, and
-k-means runs on the upload's records only.  Running one MLlib fit per
-upload would be a driver loop over files, so instead every step is keyed by
-``upload_id`` and all uploads advance together:
+k-means runs on the upload's records only.  Every step is keyed by
+``upload_id``, so all uploads advance together:
 
-* records are held long, one row per (upload, record, feature) z-score;
-* centres are a table (upload, cluster, feature, value);
-* a Lloyd round joins records to their upload's centres, sums squared
-  differences per (record, cluster), keeps the nearest cluster (lowest id on
-  ties) and averages the members' z-scores into new centres, keeping a
-  centre that lost all members where it was.
+* features are chosen, encoded and standardised in long form, one row per
+  (upload, record, feature) z-score;
+* the z-scores of a record become one vector, and the vectors of an upload meet
+  in one task, which runs all k-means rounds on them; they are shuffled once;
+* the few uploads with more than ``WHOLE`` records get distributed rounds,
+  which move only sums (:func:`walletscope.operators.kmeans.lloyd`).
 
 Start centres are each upload's first k records by line number, so a run is
 reproducible.  Names come from the same rules as the main segmentation,
@@ -20,18 +19,20 @@ over per-(upload, cluster) medians.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
 from walletscope.functions.cleaning import parse_number
-from walletscope.operators import naming
+from walletscope.operators import kmeans, naming
 from walletscope.operators.quantiles import exact_medians
 from walletscope.operators.uploads import KEY_NUMERIC
-from walletscope.session import cut_lineage, stored
+from walletscope.session import cut_lineage, ship_package, stored
 
 FEATURES = [c for _, cols in vocab.FEATURE_GROUPS for c in cols]
-BROADCAST_CENTRE_ROWS = 2_000_000
+WHOLE = 200_000  # records of an upload that one task takes
 KEY = ["upload_id", "line_no"]
 AFTER_FIELDS = 1 << 30  # places of derived columns, behind those of any file
 
@@ -92,39 +93,23 @@ def standardized(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_centres(z: DataFrame, k: int) -> DataFrame:
-    """Each upload's first k records (by line number) as centres 0..k-1."""
-    # Bounding the row number itself lets every task drop the later records before they are gathered.
-    place = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    firsts = z.select(*KEY).distinct().withColumn("place", place).where(F.col("place") <= k).withColumn("cluster", F.col("place") - 1)
-    return firsts.join(z, KEY).select("upload_id", "cluster", "feature", F.col("z").alias("c"))
+def lloyd(points: np.ndarray, k: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cluster of each point (the lowest id on ties) after ``rounds`` rounds from the first ``k`` points, and the centres.
 
-
-def _small(centres: DataFrame, max_rows: int = BROADCAST_CENTRE_ROWS) -> DataFrame:
-    """Broadcast the centre table when its (checked) size allows.
-
-    Centres are uploads x k x features rows.  Broadcasting them keeps a hot
-    upload's records spread over all tasks instead of landing on the few
-    tasks that own its (upload, feature) keys; past the bound the join is an
-    ordinary shuffle join, which adaptive execution splits if skewed.
+    A centre that lost all its points stays where it was.
     """
-    return F.broadcast(centres) if centres.limit(max_rows + 1).count() <= max_rows else centres
-
-
-def assign(z: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre per record (lowest cluster id on ties)."""
-    d2 = z.join(_small(centres), ["upload_id", "feature"]).groupBy(*KEY, "cluster").agg(
-        F.sum((F.col("z") - F.col("c")) * (F.col("z") - F.col("c"))).alias("d2")
-    )
-    return d2.groupBy(*KEY).agg(F.min(F.struct("d2", "cluster"))["cluster"].alias("cluster"))
+    def nearest() -> np.ndarray:
+        return np.stack([((points - centre) ** 2).sum(1) for centre in centres], 1).argmin(1)
 
-
-def lloyd_round(z: DataFrame, centres: DataFrame) -> DataFrame:
-    members = assign(z, centres).join(z, KEY)
-    moved = members.groupBy("upload_id", "cluster", "feature").agg(F.avg("z").alias("new_c"))
-    return centres.join(moved, ["upload_id", "cluster", "feature"], "left").select(
-        "upload_id", "cluster", "feature", F.coalesce(F.col("new_c"), F.col("c")).alias("c")
-    )
+    centres = points[:k].copy()
+    clusters = nearest()
+    for _ in range(rounds):
+        for c in np.unique(clusters):
+            centres[c] = points[clusters == c].mean(0)
+        before, clusters = clusters, nearest()
+        if (before == clusters).all():
+            break
+    return clusters, centres
 
 
 def own_numeric_columns(catalog: DataFrame, layout: DataFrame) -> DataFrame:
@@ -192,13 +177,33 @@ def segment_by_own_columns(
     return {"features": features.drop("place"), "left_out": left_out, "segmented": segmented}
 
 
-def cluster_records(z: DataFrame, k: int, rounds: int) -> tuple[DataFrame, DataFrame]:
-    """The cluster of every record after ``rounds`` rounds of k-means in each upload, and the centres."""
-    centres = cut_lineage(start_centres(z, k))
-    for _ in range(rounds):
-        # Centres are small; checkpointing them each round keeps the plan from growing.
-        centres = cut_lineage(lloyd_round(z, centres))
-    return cut_lineage(assign(z, centres)), centres
+def cluster_records(z: DataFrame, k: int, rounds: int, whole: int = WHOLE) -> tuple[DataFrame, DataFrame]:
+    """The cluster of every record after ``rounds`` rounds of k-means in each upload, and the centres (upload_id, cluster, feature, c)."""
+    spark = z.sparkSession
+    ordered = F.sort_array(F.collect_set(F.struct("feature", "z")))
+    vectors = stored(z.groupBy(*KEY).agg(ordered.alias("v")).select(*KEY, F.col("v.feature").alias("names"), F.col("v.z").alias("features")), "upload-points")
+    large = [r["upload_id"] for r in vectors.groupBy("upload_id").count().where(F.col("count") > whole).collect()]
+
+    def fit(upload: pd.DataFrame) -> pd.DataFrame:
+        upload = upload.sort_values("line_no")
+        clusters, centres = lloyd(np.stack(upload["features"]), k, rounds)
+        members = pd.DataFrame({"upload_id": upload["upload_id"], "line_no": upload["line_no"].astype("Int64"), "cluster": clusters, "centre": None})
+        middle = pd.DataFrame({"upload_id": upload["upload_id"].iloc[0], "line_no": pd.array([None] * len(centres), "Int64"), "cluster": range(len(centres)), "centre": list(centres)})
+        return pd.concat([members, middle])
+
+    schema = f"upload_id {z.schema['upload_id'].dataType.simpleString()}, line_no {z.schema['line_no'].dataType.simpleString()}, cluster int, centre array<double>"
+    ship_package(spark)
+    fits = stored(vectors.where(~F.col("upload_id").isin(large)).select(*KEY, "features").groupBy("upload_id").applyInPandas(fit, schema), "upload-clusters")
+    assigned, centres = fits.where("line_no is not null").select(*KEY, "cluster"), fits.where("line_no is null").select("upload_id", "cluster", "centre")
+    for upload in large:
+        own = vectors.where(F.col("upload_id") == upload)
+        first = [r["features"] for r in own.orderBy("line_no").limit(k).collect()]
+        found = kmeans.lloyd(own, first, rounds, until_stable=True, with_cost=False).centres
+        assigned = assigned.unionByName(kmeans.assign(own, found).select(*KEY, "cluster"))
+        centres = centres.unionByName(spark.createDataFrame([(upload, c, centre) for c, centre in enumerate(found)], centres.schema))
+    names = vectors.groupBy("upload_id").agg(F.first("names").alias("feature"))
+    each = F.inline(F.arrays_zip("feature", F.col("centre").alias("c")))
+    return assigned, centres.join(names, "upload_id").select("upload_id", "cluster", each)
 
 
 def named_clusters(customers: DataFrame, assigned: DataFrame, rural_regions: list[str]) -> DataFrame:
