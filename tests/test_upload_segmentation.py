@@ -44,6 +44,24 @@ def test_each_upload_is_segmented_separately(spark):
     assert "High-Value Digital Natives" in names and "Senior Savers" in names
 
 
+def test_rounds_of_k_means_do_not_shuffle_the_records_again(spark):
+    """More rounds move no more data, and an upload too large for one task gets the same clusters."""
+    def on_disk():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle"))
+
+    z = spark.range(60_000).selectExpr("id % 20 AS upload_id", "id div 20 AS line_no", "inline(transform(sequence(0, 3), f -> struct(f AS feature, hash(id, f) / 1e9 AS z)))")
+    before = on_disk()
+    whole, centres = grouped_kmeans.cluster_records(z, 4, 15)
+    whole = {tuple(r[:2]): r.cluster for r in whole.collect()}
+    assert on_disk() - before < 15e6
+    assert len(whole) == 60_000 and centres.count() == 20 * 4 * 4
+    few = z.where("upload_id < 2")
+    divided, centres = grouped_kmeans.cluster_records(few, 4, 15, whole=100)
+    assert all(whole[r.upload_id, r.line_no] == r.cluster for r in divided.collect())
+    assert centres.count() == 2 * 4 * 4
+
+
 def test_uploads_are_segmented_by_their_own_columns(spark, tables_small, tmp_path):
     """Features, standardisation and k-means of every upload again in NumPy, from the parsed fields."""
     rows = uploads.segment_uploads_by_own_columns(spark, tables_small, str(tmp_path)).collect()
