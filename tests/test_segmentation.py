@@ -183,3 +183,25 @@ def test_campaign_falls_back_to_catalogue_position(spark):
     got = {r["cluster"]: r["channel"] for r in naming.campaign_lookup(names, catalogue).collect()}
     assert got == {0: "ch3", 7: "ch2"}
     assert naming.campaign_lookup(names, catalogue).where(F.col("budget_pct").isNull()).count() == 0
+
+
+def test_vector_between_equal_centres_counts_once():
+    """Points and centres made up for the test."""
+    points, centres = np.array([[0.0, 1.0, 9.0], [0.0, 1.0, 9.0]]), np.array([[1.0, 1.0], [1.0, 1.0], [8.0, 8.0]])
+    nearest = km._nearest(points, centres)
+    assert nearest.tolist() == [[1, 1, 0], [0, 0, 0], [0, 0, 1]]
+    assert km._nearest_of_all(points, [centres, centres[1:]]).tolist() == [*nearest.tolist(), [1, 1, 0], [0, 0, 1]]
+
+
+def test_kmeans_converts_the_vectors_once(spark):
+    """Every pass after the first reads packed vectors (points made up for the test)."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    points = spark.range(500).select(F.array(F.rand(1), F.rand(2)).alias("features")).mapInArrow(count, "features array<double>")
+    assert km.lloyd(points, [[0.0, 0.0], [1.0, 1.0]], 6).iterations == 6
+    assert seen.value == 500
