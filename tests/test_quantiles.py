@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from walletscope.operators import quantiles
 from walletscope.operators.crosstabs import lifestyle_segment_matrix
 from walletscope.operators.quantiles import exact_medians, exact_quantiles
 
@@ -28,6 +29,13 @@ def test_medians_of_a_whole_table(spark):
     assert exact_medians(df.limit(0), [], {"a": "x"}).first().x is None
 
 
+def test_quantiles_of_a_whole_table_group_few_values(spark):
+    df, probs = spark.range(50_000).select((F.col("id") % 977).alias("tied"), F.when(F.col("id") % 7 > 0, F.rand(1)).alias("gaps")), [0.0, 0.25, 0.5, 1.0]
+    expected = df.agg(F.percentile("tied", probs), F.percentile("gaps", probs)).first()
+    assert exact_quantiles(df, [], ["tied", "gaps"], probs, accuracy=1000).first() == expected
+    assert quantiles._near_overall(df, ["gaps"], [0.5], [0.497, 0.503], 1000).count() < 1000
+
+
 def test_matrix_of_very_many_values_is_whole(spark):
     n = F.col("id")
     df = spark.range(12_000).select((n % 2).cast("int").alias("cluster"), F.concat(F.lit("style "), n).alias("lifestyle"))
