@@ -205,3 +205,12 @@ def test_kmeans_converts_the_vectors_once(spark):
     points = spark.range(500).select(F.array(F.rand(1), F.rand(2)).alias("features")).mapInArrow(count, "features array<double>")
     assert km.lloyd(points, [[0.0, 0.0], [1.0, 1.0]], 6).iterations == 6
     assert seen.value == 500
+
+
+def test_nearest_centre_is_not_a_long_expression(spark):
+    df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [5.0, 1.0])], "customer_id long, features array<double>")
+    assigned = km.assign(df, [[0.0, 0.0], [2.0, 0.0], [2.0, 0.0]])
+    assert {r.customer_id: r.cluster for r in assigned.collect()} == {1: 0, 2: 0, 3: 1, 4: 1}
+    few, many = (len(km.assign(df, [[float(i), 0.0] for i in range(k)])._jdf.queryExecution().optimizedPlan().toString()) for k in (2, 50))
+    assert many == few
+    assert km.assign(df.where("customer_id > 9"), [[0.0, 0.0]]).collect() == []
