@@ -17,7 +17,7 @@ from walletscope.plans import segment_model, segmentation
 from walletscope.plans.customers import geography
 from walletscope.plans.trends import city_category_growth
 from walletscope.session import read_table
-from walletscope.sources.customers import clean_text_columns, latest_customers
+from walletscope.sources.customers import clean_text_columns, first_and_latest, latest_customers
 
 
 def nearest_segment(spark, model_dir):
@@ -123,3 +123,10 @@ def test_share_drift(spark):
     assert found["a", "customers"] == (2, 1, -1) and found["b", "customers"] == (1, 0, -1) and found["c", "share"] == (0, 50, 50)
     assert found["a", "avg_age"] == (20, 30, 10) and found["b", "avg_churn"] == (None, None, None) and found["c", "avg_age"] == (None, 1, None)
     assert {r.change for r in segment_share_drift(before, before).collect()} == {0.0, None}
+
+
+def test_first_and_latest_versions_are_kept_as_one_value_each(spark):
+    versions = spark.createDataFrame([(1, 10, "a", 5), (1, 30, None, 7), (1, 20, "b", None), (2, 10, "c", 1)], "customer_id long, updated_at long, device string, age int")
+    found = first_and_latest(versions, ["device", "age"])
+    assert {tuple(r) for r in found.collect()} == {(1, None, 7, "a", 5), (2, "c", 1, "c", 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
