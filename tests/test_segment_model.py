@@ -130,3 +130,11 @@ def test_first_and_latest_versions_are_kept_as_one_value_each(spark):
     found = first_and_latest(versions, ["device", "age"])
     assert {tuple(r) for r in found.collect()} == {(1, None, 7, "a", 5), (2, "c", 1, "c", 1)}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
+def test_fitted_customers_keep_the_clusters_of_the_fit(spark, tables_small, tmp_path):
+    geo = geography(spark, tables_small)
+    customers = clean_text_columns(latest_customers(read_table(spark, tables_small, "wallet_customers")), geo)
+    model = segment_model.fit_segment_model(spark, customers, geo.rural_regions, str(tmp_path))
+    assert sorted(model.segments().collect()) == sorted(model.place(customers, "customer_id").collect())
+    assert "arrow" not in model.segments()._jdf.queryExecution().optimizedPlan().toString().lower()
