@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from walletscope.functions import vocab
@@ -214,3 +215,15 @@ def test_nearest_centre_is_not_a_long_expression(spark):
     few, many = (len(km.assign(df, [[float(i), 0.0] for i in range(k)])._jdf.queryExecution().optimizedPlan().toString()) for k in (2, 50))
     assert many == few
     assert km.assign(df.where("customer_id > 9"), [[0.0, 0.0]]).collect() == []
+
+
+def test_late_rounds_of_kmeans_skip_vectors_far_from_any_border(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(m, 1.0, (400, 2)) for m in (0.0, 3.0, 6.0)])
+    packed = km._packed(vectors_frame(spark, x, [0] * len(x)), "features")
+    start = np.array([[0.2, 0.0], [3.0, 2.8], [6.1, 6.0]])
+    left = km._divided(packed, [start], 0.05).map(lambda block: len(block[1][0]) // 16).sum()
+    assert 0 < left < len(x) / 5
+    [(cost, centres)], rounds = km.settled_nearby(packed, [start], 100, 1e-9, 0.05)
+    full = km._lloyd(packed, start, 100, until_stable=True)
+    assert np.allclose(centres, full.centres) and cost == pytest.approx(full.cost) and rounds == full.iterations
