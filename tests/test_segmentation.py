@@ -227,3 +227,14 @@ def test_late_rounds_of_kmeans_skip_vectors_far_from_any_border(spark):
     [(cost, centres)], rounds = km.settled_nearby(packed, [start], 100, 1e-9, 0.05)
     full = km._lloyd(packed, start, 100, until_stable=True)
     assert np.allclose(centres, full.centres) and cost == pytest.approx(full.cost) and rounds == full.iterations
+
+
+def test_estimated_silhouette_uses_single_precision(spark, monkeypatch):
+    kinds = set()
+    monkeypatch.setattr(silhouette, "_distances", lambda a, m, of=silhouette._distances: (kinds.add(a.dtype.name), of(a, m))[1])
+    x = np.random.default_rng(6).normal(size=(300, 3))
+    df = vectors_frame(spark, x, [int(v > 0) for v in x[:, 0]])
+    exact = silhouette.silhouette_score(df).first()[0]
+    assert silhouette.silhouette_sampled(df).first()[0] == pytest.approx(exact, rel=1e-4)
+    silhouette.silhouette_sampled(df, pilot=100)
+    assert kinds == {"float32"}
