@@ -64,6 +64,24 @@ def test_exact_silhouette_does_not_copy_customers_through_a_shuffle(spark):
     assert on_disk() - before < 25e6
 
 
+def test_single_precision_keeps_the_digits_of_near_vectors():
+    rng = np.random.default_rng(3)
+    x = (100 + np.repeat(rng.normal(size=(200, 3)), 2, 0)).astype(np.float32)  # pairs of equal vectors, far from the origin
+    found = np.zeros((len(x), len(x)))
+    for row, column, part in silhouette._distances(x, x):
+        found[row:row + part.shape[0], column:column + part.shape[1]] = part
+    true = np.sqrt(((x[:, None].astype(float) - x[None]) ** 2).sum(2))
+    assert (found[true == 0] == 0).all() and np.allclose(found, true, rtol=1e-4)
+
+
+def test_silhouette_of_many_customers_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "MANY", 10)
+    rng = np.random.default_rng(8)
+    pts, lab = rng.normal(size=(400, 3)), rng.integers(0, 3, size=400)
+    score = silhouette.silhouette_score(vectors_frame(spark, pts, lab), block_rows=50).first()["silhouette"]
+    assert abs(score - brute_silhouette(pts, lab)) < 1e-7
+
+
 def test_sampled_silhouette_needs_few_anchors_for_weak_clusters(spark, monkeypatch):
     rng = np.random.default_rng(10)
     pts = rng.normal(size=(4_000, 3))
