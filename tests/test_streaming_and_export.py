@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import tempfile
 
+from pyspark.sql import functions as F
+
 from walletscope.operators import explorer
-from walletscope.streaming import category_reports_stream, customer_upsert
+from walletscope.streaming import category_reports_stream, customer_upsert, upsert
 from walletscope.streaming.upsert import MergeOnReadTable
 
 T = datetime.datetime
@@ -29,6 +31,17 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     assert sorted((r["k"], r["v"]) for r in table.read(spark).collect()) == got
 
 
+def test_large_tables_are_merged_by_more_tasks(spark, monkeypatch):
+    """No task gets much more than its share of the rows, whatever number of partitions the session's shuffles have."""
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 100)
+    table = MergeOnReadTable(tempfile.mkdtemp(prefix="upsert-") + "/t", ["k"], ["v"])
+    for batch_id in (0, 1):
+        table.upsert(spark.range(4000).selectExpr("id AS k", f"id + {batch_id} AS v"), batch_id)
+    merged = table.read(spark)
+    sizes = merged.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 150 and merged.where("v = k + 1").count() == 4000
+
+
 def _write_files(spark, rows_per_file, schema, folder):
     for i, rows in enumerate(rows_per_file):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/f={i:03d}")

@@ -19,10 +19,15 @@ replays and restarts give the same table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 500_000
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the largest ``order`` tuple (partially aggregated map-side)."""
     others = [c for c in df.columns if c not in keys]
@@ -31,6 +36,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     ).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def spread(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df`` dealt out by key to as many tasks as its number of ``rows`` needs, if the session's shuffles have fewer.
+
+    Streams neither split nor merge the partitions of a shuffle, so with a fixed number of them a task's share would grow with the table.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,13 +82,16 @@ class MergeOnReadTable:
                 [f"{self.path}/deltas/batch={d}" for d in deltas]
         if not paths:
             return None
-        return latest_per_key(spark.read.parquet(*paths), self.keys, self.order)
+        return self._latest(spark.read.parquet(*paths))
+
+    def _latest(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        return latest_per_key(spread(rows, self.keys, rows.count() if number is None else number), self.keys, self.order)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch; compact every ``compact_every`` batches."""
         spark = batch.sparkSession
-        if not batch.isEmpty():
-            latest_per_key(batch, self.keys, self.order).write.mode("overwrite").parquet(
+        if number := batch.count():
+            self._latest(batch, number).write.mode("overwrite").parquet(
                 f"{self.path}/deltas/batch={batch_id}"
             )
         if (batch_id + 1) % self.compact_every == 0:
